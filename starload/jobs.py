@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
-from starload.plans import stores
+from starload.plans import stores, warehouse
+from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
 from starload.sources.tables import Sources, as_date, snapshot_in_force
 
@@ -368,17 +369,65 @@ def check_partition_range(spark: SparkSession, root: str, ranges=None) -> DataFr
 def check_nonempty(spark: SparkSession, root: str, batch_date=spec.SAMPLE_BATCH,
                    fail: bool = False) -> DataFrame:
     """Row counts of each transform of one batch, flagging empty ones."""
+    return nonempty(warehouse.batch_inputs(sources(spark, root), batch_date), fail=fail)
+
+
+# ---------------------------------------------------------------- warehouse
+
+def _warehouse(spark: SparkSession, warehouse_root: str | None) -> warehouse.Warehouse:
+    return warehouse.Warehouse(spark, warehouse_root or work_dir(spark, "warehouse"))
+
+
+def run_daily_batch(spark: SparkSession, root: str, batch_date=spec.SAMPLE_SNAPSHOT_BATCH,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Load one day end to end after every earlier feed day, and report per table.
+
+    Earlier days are loaded first as one range (the state the daily run
+    expects), then batch B runs through validation, staging, checks and the
+    loads.
+    """
+    src = sources(spark, root)
+    wh = _warehouse(spark, warehouse_root)
+    b = as_date(batch_date)
+    first, _ = feed_span(src)
+    if b > first:
+        warehouse.backfill(wh, src, first, b - dt.timedelta(days=1))
+    return warehouse.run_daily_batch(wh, src, b, f"{wh.root}/_staging")
+
+
+def backfill_warehouse(spark: SparkSession, root: str, warehouse_root: str | None = None
+                       ) -> DataFrame:
+    """Load every feed day in date order and report rows written per day and table."""
+    src = sources(spark, root)
+    first, last = feed_span(src)
+    return warehouse.backfill(_warehouse(spark, warehouse_root), src, first, last)
+
+
+def fact_half_year_partitions(spark: SparkSession, root: str, path: str | None = None
+                              ) -> DataFrame:
+    """Write the facts partitioned by payment half-year and read the table back."""
+    path = path or work_dir(spark, "fact_sale_by_period")
+    warehouse.write_fact_periods(all_facts(sources(spark, root)), path)
+    return warehouse.read_fact_periods(spark, path)
+
+
+def validate_payment_feed(spark: SparkSession, root: str, batch_date=spec.SAMPLE_BATCH,
+                          stage_root: str | None = None) -> DataFrame:
+    """Stage one day's payment drop without rows missing a required value."""
+    return _validate(spark, root, "payment_feed", batch_date, stage_root)
+
+
+def validate_rental_feed(spark: SparkSession, root: str, batch_date=spec.SAMPLE_BATCH,
+                         stage_root: str | None = None) -> DataFrame:
+    """Stage one day's rental drop; open rentals without a return date are valid."""
+    return _validate(spark, root, "rental_feed", batch_date, stage_root)
+
+
+def _validate(spark, root, feed, batch_date, stage_root):
     src = sources(spark, root)
+    stage_root = stage_root or work_dir(spark, "staging")
     b = as_date(batch_date)
-    drop_p = src.payment_feed().where(F.col("batch_date") == F.lit(b))
-    drop_r = src.rental_feed().where(F.col("batch_date") == F.lit(b))
-    dates = calendar.candidate_dates(drop_p, drop_r).select("date").distinct()
-    film_rows = snapshot_in_force(films.built_film_rows(
-        src.film(), src.film_language(), src.film_category(), src.category()), b)
-    store_rows = stores.built_stores(src.store(), src.address(), src.city())
-    customer_rows = snapshot_in_force(built_customer_rows(src), b)
-    attempts = facts.fact_attempts(src.payment_feed(), src.rental_feed(), src.inventory(),
-                                   src.staff(), None, b)
-    joined = attempts.where((F.col("batch_date") == F.lit(b)) & F.col("reason").isNull())
-    return nonempty({"dim_date": dates, "dim_film": film_rows, "dim_store": store_rows,
-                     "dim_customer": customer_rows, "fact_sale": joined}, fail=fail)
+    warehouse.validate_and_stage(src, b, stage_root)
+    staged = spark.read.parquet(f"{stage_root}/{feed}_cleaned/batch_date={b}")
+    return staged.select(*[c for c in spec.SOURCE_COLUMNS[feed] if c != "batch_date"],
+                         F.lit(b).alias("batch_date"))

@@ -28,8 +28,8 @@ from starload.plans.payments import batch_candidates, conform_payment_types, qua
 from starload.plans.rentals import rental_version
 from starload.sources.tables import as_date, batches_between
 
-# Stands for "loaded before the range" when ids already in the warehouse are given.
-_BEFORE_ALL = dt.date(1, 1, 1)
+# Stands for "loaded before the range" when no range start is given.
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def fact_attempts(payments: DataFrame, rentals: DataFrame, inventory: DataFrame,
@@ -76,7 +76,8 @@ def fact_attempts(payments: DataFrame, rentals: DataFrame, inventory: DataFrame,
     if loaded_before is not None:
         seen = loaded_before.select("payment_id").distinct().withColumn("_seen", F.lit(True))
         attempts = attempts.join(seen, "payment_id", "left")
-        earlier = F.when(F.col("_seen"), F.lit(_BEFORE_ALL))
+        before = first - dt.timedelta(days=1) if first is not None else _EPOCH
+        earlier = F.when(F.col("_seen"), F.lit(before))
     else:
         attempts = attempts.withColumn("_seen", F.lit(None).cast("boolean"))
         earlier = F.lit(None).cast("date")
