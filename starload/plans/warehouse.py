@@ -128,37 +128,45 @@ class Warehouse:
 
 # ------------------------------------------------------------------ range loads
 
-def table_deltas(wh: Warehouse, src: Sources, first, last) -> dict[str, DataFrame]:
-    """Rows each table receives from batches ``first..last``, given what is stored before."""
-    first, last = as_date(first), as_date(last)
-    pay, ren = src.payment_feed(), src.rental_feed()
-
-    upto_p = pay.where(F.col("batch_date").between(first, last))
-    upto_r = ren.where(F.col("batch_date").between(first, last))
-    new_dates = calendar.first_seen_dates(upto_p, upto_r, stored=wh.read("dim_date", before=first))
-    dim_date = new_dates.select(*calendar_columns("date"), "insert_date")
-
-    built_f = films.built_films(src.film(), src.film_language(), src.film_category(),
-                                src.category())
-    in_range = built_f.where(F.col("snapshot_date").between(first, last))
-    dim_film = films.film_versions(in_range, seed=wh.read("dim_film", before=first))
-
-    built_s = stores.built_stores(src.store(), src.address(), src.city())
-    dim_store = stores.load_dim_store(built_s, first, stored=wh.read("dim_store", before=first))
+def table_deltas(wh: Warehouse, src: Sources, first, last,
+                 tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """Rows each table receives from batches ``first..last``, given what is stored before.
 
-    built_c = customers.built_customers(src.renter(), src.address(), src.city())
-    in_range_c = built_c.where(F.col("snapshot_date").between(first, last))
-    dim_customer = customers.customer_versions(in_range_c,
-                                               seed=wh.read("dim_customer", before=first))
-
-    loaded = wh.read("fact_sale", before=first).select("payment_id")
-    fact_sale = facts.build_facts(pay, ren, src.inventory(), src.staff(), first, last,
-                                  loaded_before=loaded)
-    return {"dim_date": dim_date, "dim_film": dim_film, "dim_store": dim_store,
-            "dim_customer": dim_customer, "fact_sale": fact_sale}
-
-
-def load_range(wh: Warehouse, src: Sources, first, last) -> dict[str, dict[dt.date, int]]:
+    Only the requested tables are planned, so a fact-only load needs no
+    dimension sources.
+    """
+    first, last = as_date(first), as_date(last)
+    tables = tables or spec.WAREHOUSE_TABLES
+    out: dict[str, DataFrame] = {}
+    if "dim_date" in tables:
+        pay = src.payment_feed().where(F.col("batch_date").between(first, last))
+        ren = src.rental_feed().where(F.col("batch_date").between(first, last))
+        new_dates = calendar.first_seen_dates(pay, ren, stored=wh.read("dim_date", before=first))
+        out["dim_date"] = new_dates.select(*calendar_columns("date"), "insert_date")
+    if "dim_film" in tables:
+        built = films.built_films(src.film(), src.film_language(), src.film_category(),
+                                  src.category())
+        in_range = built.where(F.col("snapshot_date").between(first, last))
+        out["dim_film"] = films.film_versions(in_range, seed=wh.read("dim_film", before=first))
+    if "dim_store" in tables:
+        built = stores.built_stores(src.store(), src.address(), src.city())
+        out["dim_store"] = stores.load_dim_store(built, first,
+                                                 stored=wh.read("dim_store", before=first))
+    if "dim_customer" in tables:
+        built = customers.built_customers(src.renter(), src.address(), src.city())
+        in_range = built.where(F.col("snapshot_date").between(first, last))
+        out["dim_customer"] = customers.customer_versions(
+            in_range, seed=wh.read("dim_customer", before=first))
+    if "fact_sale" in tables:
+        loaded = wh.read("fact_sale", before=first).select("payment_id")
+        out["fact_sale"] = facts.build_facts(src.payment_feed(), src.rental_feed(),
+                                             src.inventory(), src.staff(), first, last,
+                                             loaded_before=loaded)
+    return out
+
+
+def load_range(wh: Warehouse, src: Sources, first, last,
+               tables: list[str] | None = None) -> dict[str, dict[dt.date, int]]:
     """Load batches ``first..last`` (dimensions before the fact) and log them complete.
 
     Each table's rows for the range are written with one dynamic-partition
@@ -168,16 +176,17 @@ def load_range(wh: Warehouse, src: Sources, first, last) -> dict[str, dict[dt.da
     is then not written and the range does not count as loaded.
     """
     first, last = as_date(first), as_date(last)
+    tables = tables or spec.WAREHOUSE_TABLES
     previous = wh.logged_counts(first, last)
-    deltas = table_deltas(wh, src, first, last)
-    for table in spec.WAREHOUSE_TABLES:
+    deltas = table_deltas(wh, src, first, last, tables)
+    for table in tables:
         wh.write_batches(table, deltas[table])
-    stored = wh.stored_counts(spec.WAREHOUSE_TABLES, first, last)
-    for table in spec.WAREHOUSE_TABLES:
+    stored = wh.stored_counts(tables, first, last)
+    for table in tables:
         stale = [d for d, n in previous.get(table, {}).items() if n and not stored[table].get(d)]
         wh.clear_batches(table, stale)
     report = {t: {d: int(stored[t].get(d, 0)) for d in day_range(first, last)}
-              for t in spec.WAREHOUSE_TABLES}
+              for t in tables}
     wh.mark_complete(report, first, last)
     return report
 
