@@ -124,26 +124,37 @@ def column_domain_violations(src: Sources) -> DataFrame:
 
 def fact_reference_violations(facts: DataFrame, customers: DataFrame, films: DataFrame,
                               stores: DataFrame, dates: DataFrame) -> DataFrame:
-    """Facts whose customer, film, store or calendar days have no dimension row."""
-    refs = [
-        ("customer", F.col("customer_id"), customers.select(F.col("customer_id").alias("_k")),
-         lambda c: c.cast("string")),
-        ("film", F.col("film_id"), films.select(F.col("film_id").alias("_k")),
-         lambda c: c.cast("string")),
-        ("store", F.col("store_id"), stores.select(F.col("store_id").alias("_k")),
-         lambda c: c.cast("string")),
-    ]
-    day_keys = dates.select(F.col("date").alias("_k"))
+    """Facts whose customer, film, store or calendar days have no dimension row.
+
+    The facts are scanned once: each fact becomes one (reference, value) row
+    per non-NULL reference, and a single anti-join against the union of the
+    dimensions' keys (tagged with the same reference names) finds the orphans.
+    """
+    def day(c: str):
+        return F.date_format(F.to_date(c), "yyyy-MM-dd")
+
+    refs = F.array(
+        F.struct(F.lit("customer").alias("reference"),
+                 F.col("customer_id").cast("string").alias("value")),
+        F.struct(F.lit("film").alias("reference"), F.col("film_id").cast("string").alias("value")),
+        F.struct(F.lit("store").alias("reference"), F.col("store_id").cast("string").alias("value")),
+        F.struct(F.lit("payment_date").alias("reference"), day("payment_date").alias("value")),
+        F.struct(F.lit("rental_date").alias("reference"), day("rental_date").alias("value")),
+        F.struct(F.lit("return_date").alias("reference"), day("return_date").alias("value")))
+    used = (facts.select("payment_id", F.explode(refs).alias("r"))
+            .select("payment_id", "r.reference", "r.value")
+            .where(F.col("value").isNotNull()))
+    keys = (customers.select(F.lit("customer").alias("reference"),
+                             F.col("customer_id").cast("string").alias("value"))
+            .unionByName(films.select(F.lit("film").alias("reference"),
+                                      F.col("film_id").cast("string").alias("value")))
+            .unionByName(stores.select(F.lit("store").alias("reference"),
+                                       F.col("store_id").cast("string").alias("value"))))
+    day_keys = dates.select(F.date_format("date", "yyyy-MM-dd").alias("value"))
     for ts in ("payment_date", "rental_date", "return_date"):
-        refs.append((ts, F.to_date(ts), day_keys, lambda c: F.date_format(c, "yyyy-MM-dd")))
-    out = None
-    for name, expr, parent, render in refs:
-        orphans = checks.check_foreign_key(facts.select("payment_id", expr.alias("_v")),
-                                           parent, F.col("_v"), "_k")
-        res = orphans.select("payment_id", F.lit(name).alias("reference"),
-                             render(F.col("_ref")).alias("value"))
-        out = res if out is None else out.unionByName(res)
-    return out
+        keys = keys.unionByName(day_keys.select(F.lit(ts).alias("reference"), "value"))
+    return used.join(keys.distinct(), ["reference", "value"], "left_anti").select(
+        "payment_id", "reference", "value")
 
 
 def facts_outside_ranges(facts: DataFrame, ranges=None) -> DataFrame:
