@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -85,12 +85,20 @@ class Warehouse:
             out.setdefault(r["table_name"], {})[r["batch_date"]] = r["n"]
         return out
 
-    def write_batches(self, table: str, rows: DataFrame) -> None:
-        """Overwrite the batches present in ``rows`` (dynamic partition overwrite)."""
+    def write_batches(self, table: str, rows: DataFrame) -> set[dt.date]:
+        """Overwrite the batches present in ``rows`` (dynamic partition overwrite).
+
+        Returns the batches written, observed during the write itself (a set
+        bounded by the number of days in the range), so no second pass over
+        the rows is needed.
+        """
         ddl_cols = [c.split(" ")[0] for c in spec.WAREHOUSE_DDL[table].split(", ")]
-        (rows.select(*ddl_cols).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        seen = Observation(f"written_{table}")
+        observed = rows.select(*ddl_cols).observe(
+            seen, F.collect_set("insert_date").alias("days"))
+        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("insert_date").parquet(self.path(table)))
+        return set(seen.get.get("days") or [])
 
     def stored_counts(self, tables: list[str], first: dt.date, last: dt.date
                       ) -> dict[str, dict[dt.date, int]]:
@@ -179,12 +187,11 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     tables = tables or spec.WAREHOUSE_TABLES
     previous = wh.logged_counts(first, last)
     deltas = table_deltas(wh, src, first, last, tables)
+    written = {table: wh.write_batches(table, deltas[table]) for table in tables}
     for table in tables:
-        wh.write_batches(table, deltas[table])
-    stored = wh.stored_counts(tables, first, last)
-    for table in tables:
-        stale = [d for d, n in previous.get(table, {}).items() if n and not stored[table].get(d)]
+        stale = [d for d, n in previous.get(table, {}).items() if n and d not in written[table]]
         wh.clear_batches(table, stale)
+    stored = wh.stored_counts(tables, first, last)
     report = {t: {d: int(stored[t].get(d, 0)) for d in day_range(first, last)}
               for t in tables}
     wh.mark_complete(report, first, last)
