@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
 from starload.plans import stores, warehouse
+from starload.plans.star import star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
 from starload.sources.tables import Sources, as_date, snapshot_in_force
@@ -431,3 +432,20 @@ def _validate(spark, root, feed, batch_date, stage_root):
     staged = spark.read.parquet(f"{stage_root}/{feed}_cleaned/batch_date={b}")
     return staged.select(*[c for c in spec.SOURCE_COLUMNS[feed] if c != "batch_date"],
                          F.lit(b).alias("batch_date"))
+
+
+def sales_by_category_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by the film's category and the customer's country in force on the payment
+    day, per month: both dimensions attached as of the payment, as an analyst's star
+    query would."""
+    src = sources(spark, root)
+    measures = [F.count(F.lit(1)).alias("n_sales"),
+                F.count_distinct("customer_id").alias("n_customers"),
+                F.sum("sale_amount").cast(reports.REVENUE).alias("revenue")]
+    out = star_query(all_facts(src),
+                     {"film_": (film_versions_all(src), "film_id", ["category"]),
+                      "customer_": (customer_versions_all(src), "customer_id", ["country"])},
+                     ["film_category", "customer_country", F.year("payment_date").alias("year"),
+                      F.month("payment_date").alias("month")], measures)
+    return out.withColumnRenamed("film_category", "category").withColumnRenamed(
+        "customer_country", "country")
