@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional minus, digits, and optionally a point with one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Amounts must stay below this in absolute value to fit decimal(10,2).
 AMOUNT_LIMIT = 10 ** 8
 

@@ -44,3 +44,29 @@ def load_dim_date(payments: DataFrame, rentals: DataFrame, batch_date) -> DataFr
     upto_r = rentals.where(F.col("batch_date") <= F.lit(b))
     firsts = first_seen_dates(upto_p, upto_r)
     return firsts.where(F.col("insert_date") == F.lit(b)).select(*calendar_columns("date"))
+
+
+# Reference SQL (DuckDB dialect); DuckDB numbers weekdays from 0 = Sunday.
+
+CANDIDATE_DATES_SQL = """
+SELECT DISTINCT d AS date, batch_date FROM (
+  SELECT CAST(rental_date AS DATE) AS d, batch_date FROM rental_feed
+  UNION ALL SELECT CAST(return_date AS DATE), batch_date FROM rental_feed
+  UNION ALL SELECT CAST(payment_date AS DATE), batch_date FROM payment_feed) x
+WHERE d IS NOT NULL
+"""
+
+_CALENDAR_COLUMNS_SQL = """date, CAST(date - DATE '1970-01-01' AS BIGINT) * 86400 AS datekey,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter,
+       CAST(dayofweek(date) + 1 AS INTEGER) AS dayofweek"""
+
+BUILD_DIM_DATE_SQL = f"""
+SELECT {_CALENDAR_COLUMNS_SQL} FROM (SELECT DISTINCT date FROM ({CANDIDATE_DATES_SQL}) c) d
+"""
+
+LOAD_DIM_DATE_SQL = f"""
+SELECT {_CALENDAR_COLUMNS_SQL}
+FROM (SELECT date FROM ({CANDIDATE_DATES_SQL}) c GROUP BY date
+      HAVING min(batch_date) = DATE '2026-03-20') d
+"""

@@ -187,3 +187,46 @@ def renter_snapshot_diff(renter: DataFrame) -> DataFrame:
                            F.explode(entries[0]).alias("e"))
     return exploded.select("snapshot_date", "customer_id", "e.change", "e.column_name",
                            "e.old_value", "e.new_value")
+
+
+# Reference SQL (DuckDB dialect) for the customer dimension.
+
+BUILT_CUSTOMERS_SQL = """
+SELECT r.customer_id, trim(r.first_name) AS first_name, trim(r.last_name) AS last_name,
+       CAST(r.active AS SMALLINT) AS active, trim(a.address) AS address,
+       trim(a.district) AS district, trim(c.city) AS city, trim(c.country) AS country,
+       r.snapshot_date
+FROM (SELECT DISTINCT customer_id, first_name, last_name, active, address_id, snapshot_date
+      FROM renter) r
+JOIN address a ON a.address_id = r.address_id
+JOIN city c ON c.city_id = a.city_id
+"""
+
+_ATTRS = ["first_name", "last_name", "active", "address", "district", "city", "country"]
+_CHANGED = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in _ATTRS)
+
+SCD2_REBUILD_FROM_SNAPSHOTS_SQL = f"""
+SELECT customer_id, {", ".join(_ATTRS)}, snapshot_date AS insert_date FROM (
+  SELECT *, row_number() OVER w = 1 OR {_CHANGED} AS changed
+  FROM ({BUILT_CUSTOMERS_SQL}) b
+  WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)) x
+WHERE changed
+"""
+
+LOAD_DIM_CUSTOMER_SQL = f"""
+SELECT * FROM ({SCD2_REBUILD_FROM_SNAPSHOTS_SQL}) v WHERE insert_date = DATE '2026-03-15'
+"""
+
+DIM_CUSTOMER_HISTORY_SQL = f"""
+SELECT customer_id, {", ".join(_ATTRS)}, insert_date AS valid_from,
+       lead(insert_date) OVER (PARTITION BY customer_id ORDER BY insert_date) AS valid_to,
+       lead(insert_date) OVER (PARTITION BY customer_id ORDER BY insert_date) IS NULL
+         AS is_current
+FROM ({SCD2_REBUILD_FROM_SNAPSHOTS_SQL}) v
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT DISTINCT * FROM renter
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM renter
+                       WHERE snapshot_date <= DATE '2026-03-20')
+"""

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.asof import asof_running_max
-from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
+from starload.plans.payments import (CLEAN_PAYMENTS_SQL, batch_candidates, conform_payment_types,
+                                     quarantine_reason)
 from starload.plans.rentals import rental_version
 from starload.sources.tables import as_date, batches_between
 
@@ -154,3 +155,83 @@ def daily_reconciliation(payments: DataFrame, attempts: DataFrame) -> DataFrame:
         "batch_date", "n_rows", "n_quarantined",
         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
           for c in ["n_conflict", "n_copy", "n_already", "n_unmatched", "n_loaded"]])
+
+
+# Reference SQL (DuckDB dialect) stating the fact load.  It looks up each
+# candidate's rental row directly (a correlated lateral subquery), an
+# independent formulation of the as-of join above.
+
+FACT_ATTEMPTS_SQL = f"""
+WITH c AS ({CLEAN_PAYMENTS_SQL}),
+cand AS (
+  SELECT payment_id, batch_date, count(*) AS n_clean,
+         count(DISTINCT row(customer_id, staff_id, rental_id, amount, payment_date)) AS n_tuples,
+         min(customer_id) AS customer_id, min(staff_id) AS staff_id,
+         min(rental_id) AS rental_id, min(amount) AS amount, min(payment_date) AS payment_date
+  FROM c GROUP BY payment_id, batch_date),
+looked AS (
+  SELECT o.*, lr.found, lr.inventory_id, lr.rental_date, lr.return_date
+  FROM cand o LEFT JOIN LATERAL (
+    SELECT 1 AS found, inventory_id, rental_date, return_date FROM rental_feed r
+    WHERE r.rental_id = o.rental_id AND r.batch_date <= o.batch_date
+    ORDER BY last_update DESC, (return_date IS NOT NULL) DESC, (inventory_id IS NOT NULL) DESC,
+             return_date DESC NULLS LAST, inventory_id DESC NULLS LAST,
+             rental_date DESC NULLS LAST, customer_id DESC NULLS LAST, staff_id DESC NULLS LAST
+    LIMIT 1) lr ON TRUE
+  WHERE o.n_tuples = 1),
+joined AS (
+  SELECT l.*, i.film_id, i.store_id AS inventory_store_id, st.store_id,
+    CASE WHEN l.found IS NULL THEN 'no_rental'
+         WHEN i.inventory_id IS NULL THEN 'no_inventory'
+         WHEN st.staff_id IS NULL THEN 'no_staff' END AS reason
+  FROM looked l LEFT JOIN inventory i ON i.inventory_id = l.inventory_id
+                LEFT JOIN staff st ON st.staff_id = l.staff_id)
+SELECT *, min(CASE WHEN reason IS NULL THEN batch_date END) OVER (PARTITION BY payment_id)
+            AS load_batch
+FROM joined
+"""
+
+REBUILD_FACT_SALE_SQL = f"""
+SELECT payment_id, customer_id, film_id, store_id, payment_date, amount AS sale_amount,
+       rental_date, return_date, batch_date AS insert_date
+FROM ({FACT_ATTEMPTS_SQL}) a WHERE batch_date = load_batch
+"""
+
+LOAD_FACT_SALE_SQL = f"""
+SELECT * FROM ({REBUILD_FACT_SALE_SQL}) f WHERE insert_date = DATE '2026-03-20'
+"""
+
+UNMATCHED_PAYMENTS_SQL = f"""
+SELECT batch_date, payment_id, rental_id, reason FROM ({FACT_ATTEMPTS_SQL}) a
+WHERE reason IS NOT NULL AND (load_batch IS NULL OR batch_date < load_batch)
+"""
+
+STAFF_STORE_MISMATCH_SQL = f"""
+SELECT payment_id, store_id AS staff_store_id, inventory_store_id, film_id
+FROM ({FACT_ATTEMPTS_SQL}) a WHERE batch_date = load_batch AND store_id <> inventory_store_id
+"""
+
+DAILY_RECONCILIATION_SQL = f"""
+WITH a AS ({FACT_ATTEMPTS_SQL}),
+c AS ({CLEAN_PAYMENTS_SQL}),
+conflicts AS (
+  SELECT batch_date, sum(n) AS n_conflict FROM (
+    SELECT batch_date, payment_id, count(*) AS n FROM c GROUP BY batch_date, payment_id
+    HAVING count(DISTINCT row(customer_id, staff_id, rental_id, amount, payment_date)) > 1) x
+  GROUP BY batch_date),
+raw AS (
+  SELECT batch_date, count(*) AS n_rows, count(*) - (SELECT count(*) FROM c
+         WHERE c.batch_date = p.batch_date) AS n_quarantined
+  FROM payment_feed p GROUP BY batch_date),
+outcome AS (
+  SELECT batch_date, sum(n_clean - 1) AS n_copy,
+         count(*) FILTER (WHERE load_batch < batch_date) AS n_already,
+         count(*) FILTER (WHERE reason IS NOT NULL
+                          AND (load_batch IS NULL OR load_batch > batch_date)) AS n_unmatched,
+         count(*) FILTER (WHERE load_batch = batch_date) AS n_loaded
+  FROM a GROUP BY batch_date)
+SELECT r.batch_date, r.n_rows, r.n_quarantined, coalesce(n_conflict, 0) AS n_conflict,
+       coalesce(n_copy, 0) AS n_copy, coalesce(n_already, 0) AS n_already,
+       coalesce(n_unmatched, 0) AS n_unmatched, coalesce(n_loaded, 0) AS n_loaded
+FROM raw r LEFT JOIN conflicts USING (batch_date) LEFT JOIN outcome USING (batch_date)
+"""

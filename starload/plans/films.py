@@ -131,3 +131,78 @@ def film_rate_change_log(film: DataFrame) -> DataFrame:
     return changed.select("film_id", "snapshot_date", "old_rate", "new_rate",
                           F.coalesce(F.array_contains("_seen", F.col("new_rate")), F.lit(False))
                           .alias("reverted"))
+
+
+# Reference SQL (DuckDB dialect) for the film dimension.
+
+BUILT_FILMS_SQL = """
+SELECT film_id, title, description, release_year, rental_duration, rental_rate, length,
+       replacement_cost, rating, language, category, snapshot_date FROM (
+  SELECT f.film_id, trim(f.title) AS title, trim(f.description) AS description,
+         f.release_year, f.rental_duration,
+         CAST(round(CAST(f.rental_rate AS DOUBLE), 2) AS DECIMAL(10,2)) AS rental_rate,
+         f.length,
+         CAST(round(CAST(f.replacement_cost AS DOUBLE), 2) AS DECIMAL(10,2)) AS replacement_cost,
+         trim(f.rating) AS rating, trim(l.name) AS language, trim(c.name) AS category,
+         f.snapshot_date,
+         count(*) OVER (PARTITION BY f.film_id, f.snapshot_date) AS n_built
+  FROM (SELECT DISTINCT film_id, title, description, release_year, language_id,
+               rental_duration, rental_rate, length, replacement_cost, rating, snapshot_date
+        FROM film) f
+  JOIN film_language l ON l.language_id = f.language_id
+  JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = f.film_id
+  JOIN category c ON c.category_id = fc.category_id) b
+WHERE n_built = 1
+"""
+
+_FILM_ATTRS = ["title", "description", "release_year", "rental_duration", "rental_rate",
+               "length", "replacement_cost", "rating", "language", "category"]
+_FILM_CHANGED = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in _FILM_ATTRS)
+
+FILM_VERSIONS_SQL = f"""
+SELECT film_id, {", ".join(_FILM_ATTRS)}, snapshot_date AS insert_date FROM (
+  SELECT *, row_number() OVER w = 1 OR {_FILM_CHANGED} AS changed
+  FROM ({BUILT_FILMS_SQL}) b
+  WINDOW w AS (PARTITION BY film_id ORDER BY snapshot_date)) x
+WHERE changed
+"""
+
+LOAD_DIM_FILM_SQL = f"""
+SELECT * FROM ({FILM_VERSIONS_SQL}) v WHERE insert_date = DATE '2026-03-15'
+"""
+
+DIM_FILM_CURRENT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY insert_date DESC) AS rn
+  FROM ({FILM_VERSIONS_SQL}) v) x
+WHERE rn = 1
+"""
+
+FILM_CATEGORY_CONFLICTS_SQL = """
+WITH links AS (
+  SELECT fc.film_id, count(c.category_id) AS n_known,
+         count(*) - count(c.category_id) AS n_unknown
+  FROM (SELECT DISTINCT film_id, category_id FROM film_category) fc
+  LEFT JOIN category c ON c.category_id = fc.category_id GROUP BY fc.film_id),
+films AS (SELECT DISTINCT film_id FROM film)
+SELECT f.film_id,
+       CASE WHEN coalesce(n_unknown, 0) > 0 THEN 'unknown_category'
+            WHEN coalesce(n_known, 0) >= 2 THEN 'several_categories'
+            WHEN coalesce(n_known, 0) = 0 THEN 'no_category' END AS issue,
+       coalesce(n_known, 0) AS n_categories
+FROM films f LEFT JOIN links l ON l.film_id = f.film_id
+WHERE coalesce(n_unknown, 0) > 0 OR coalesce(n_known, 0) <> 1
+"""
+
+FILM_RATE_CHANGE_LOG_SQL = """
+SELECT film_id, snapshot_date, old_rate, new_rate,
+       coalesce(list_contains(older, new_rate), false) AS reverted FROM (
+  SELECT film_id, snapshot_date, rate AS new_rate,
+         lag(rate) OVER w AS old_rate,
+         list(rate) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS older
+  FROM (SELECT DISTINCT film_id, snapshot_date,
+               CAST(round(CAST(rental_rate AS DOUBLE), 2) AS DECIMAL(10,2)) AS rate
+        FROM film) f
+  WINDOW w AS (PARTITION BY film_id ORDER BY snapshot_date)) x
+WHERE old_rate IS NOT NULL AND old_rate <> new_rate
+"""

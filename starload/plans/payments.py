@@ -88,3 +88,60 @@ def dedup_payment_feed(conformed: DataFrame) -> DataFrame:
         "payment_id", "n_rows", "n_batches", status.alias("status"),
         F.col("first.batch_date").alias("first_batch_date"),
         *[F.when(first_agrees, F.col(f"first.lo.{c}")).alias(c) for c in PAYMENT_VALUES])
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their own names)
+# stating what the payment jobs return; tests compare the jobs with it.
+
+CLEAN_PAYMENTS_SQL = r"""
+SELECT payment_id, customer_id, staff_id, rental_id,
+       CAST(TRY_CAST(trim(amount) AS DECIMAL(38,2)) AS DECIMAL(10,2)) AS amount,
+       payment_date, batch_date
+FROM payment_feed
+WHERE payment_id IS NOT NULL AND customer_id IS NOT NULL AND rental_id IS NOT NULL
+  AND amount IS NOT NULL AND amount NOT IN ('', 'NULL', 'None')
+  AND regexp_full_match(trim(amount), '-?[0-9]+(\.[0-9]{1,2})?')
+  AND abs(TRY_CAST(trim(amount) AS DECIMAL(38,2))) < 100000000
+"""
+
+QUARANTINE_BAD_PAYMENTS_SQL = r"""
+SELECT * FROM (
+  SELECT payment_id, customer_id, staff_id, rental_id, amount, payment_date, batch_date,
+    CASE WHEN payment_id IS NULL THEN 'missing_payment_id'
+         WHEN customer_id IS NULL THEN 'missing_customer_id'
+         WHEN rental_id IS NULL THEN 'missing_rental_id'
+         WHEN amount IS NULL OR amount IN ('', 'NULL', 'None') THEN 'missing_amount'
+         WHEN NOT regexp_full_match(trim(amount), '-?[0-9]+(\.[0-9]{1,2})?') THEN 'bad_amount'
+         WHEN TRY_CAST(trim(amount) AS DECIMAL(38,2)) IS NULL
+              OR abs(TRY_CAST(trim(amount) AS DECIMAL(38,2))) >= 100000000
+           THEN 'amount_overflow'
+    END AS reason
+  FROM payment_feed) q
+WHERE reason IS NOT NULL
+"""
+
+DEDUP_PAYMENT_FEED_SQL = f"""
+WITH c AS ({CLEAN_PAYMENTS_SQL}),
+per_id AS (
+  SELECT payment_id, count(*) AS n_rows, count(DISTINCT batch_date) AS n_batches,
+         count(DISTINCT row(customer_id, staff_id, rental_id, amount, payment_date)) AS n_tuples,
+         min(batch_date) AS first_batch_date
+  FROM c GROUP BY payment_id),
+firsts AS (
+  SELECT c.payment_id,
+         count(DISTINCT row(customer_id, staff_id, rental_id, amount, payment_date)) AS k,
+         min(customer_id) AS customer_id, min(staff_id) AS staff_id, min(rental_id) AS rental_id,
+         min(amount) AS amount, min(payment_date) AS payment_date
+  FROM c JOIN per_id p ON p.payment_id = c.payment_id AND c.batch_date = p.first_batch_date
+  GROUP BY c.payment_id)
+SELECT p.payment_id, n_rows, n_batches,
+       CASE WHEN n_rows = 1 THEN 'single' WHEN n_tuples = 1 THEN 'copies' ELSE 'conflict' END
+         AS status,
+       first_batch_date,
+       CASE WHEN k = 1 THEN f.customer_id END AS customer_id,
+       CASE WHEN k = 1 THEN f.staff_id END AS staff_id,
+       CASE WHEN k = 1 THEN f.rental_id END AS rental_id,
+       CASE WHEN k = 1 THEN f.amount END AS amount,
+       CASE WHEN k = 1 THEN f.payment_date END AS payment_date
+FROM per_id p JOIN firsts f ON f.payment_id = p.payment_id
+"""

@@ -110,7 +110,7 @@ def column_domain_violations(src: Sources) -> DataFrame:
                 n.cast("int").alias("length"))))
         if table == "address":
             pc = F.trim(F.col("postal_code"))
-            entries.append(F.when(F.col("postal_code").isNotNull() & ~pc.rlike("^[0-9]{5}$"),
+            entries.append(F.when(F.col("postal_code").isNotNull() & ~pc.rlike(r"^[0-9]{5}\z"),
                                   F.struct(F.lit("postal_code").alias("column_name"),
                                            F.lit("bad_format").alias("reason"),
                                            F.char_length(pc).cast("int").alias("length"))))
@@ -162,3 +162,88 @@ def facts_outside_ranges(facts: DataFrame, ranges=None) -> DataFrame:
     ranges = [(as_date(a), as_date(b)) for a, b in (ranges or DEFAULT_FACT_RANGES)]
     return checks.check_partition_range(facts, "payment_date", ranges).select(
         "payment_id", "payment_date")
+
+
+# Reference SQL (DuckDB dialect) for the profiles and source checks.
+
+def _feed_counts_sql(feed: str, id_col: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, batch_date, sum(k) AS n_rows,
+       (SELECT count(DISTINCT {id_col}) FROM {feed} x WHERE x.batch_date = g.batch_date) AS n_ids,
+       sum(CASE WHEN {id_col} IS NULL THEN k ELSE 0 END) AS n_null_ids,
+       sum(k - 1) AS n_copies
+FROM (SELECT *, count(*) AS k FROM {feed} GROUP BY ALL) g GROUP BY batch_date"""
+
+
+FEED_ROW_COUNTS_SQL = (_feed_counts_sql("payment_feed", "payment_id") + "\nUNION ALL\n"
+                       + _feed_counts_sql("rental_feed", "rental_id"))
+
+
+def _late_sql(feed: str, ts: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, batch_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE batch_date > CAST({ts} AS DATE)) AS n_late,
+       CAST(greatest(max(batch_date - CAST({ts} AS DATE)), 0) AS INTEGER) AS max_days_late,
+       count(*) FILTER (WHERE batch_date < CAST({ts} AS DATE)) AS n_early
+FROM {feed} GROUP BY batch_date"""
+
+
+LATE_ARRIVING_ROWS_SQL = (_late_sql("payment_feed", "payment_date") + "\nUNION ALL\n"
+                          + _late_sql("rental_feed", "last_update"))
+
+
+def _missing_sql(feed: str, columns: dict[str, bool]) -> str:
+    parts = []
+    for name, is_text in columns.items():
+        exact = f"{name} IS NULL" + (f" OR {name} IN ('', 'NULL', 'None')" if is_text else "")
+        loose = f"{name} IS NULL" + (
+            f" OR {name} = '' OR contains({name}, 'NULL') OR contains({name}, 'None')"
+            if is_text else "")
+        parts.append(f"""
+SELECT '{feed}' AS feed, batch_date, '{name}' AS column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE {exact}) AS n_missing,
+       count(*) FILTER (WHERE {loose}) AS n_missing_contains
+FROM {feed} GROUP BY batch_date""")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_PROFILE_SQL = (
+    _missing_sql("payment_feed", {"payment_id": False, "customer_id": False, "staff_id": False,
+                                  "rental_id": False, "amount": True, "payment_date": False})
+    + "\nUNION ALL\n"
+    + _missing_sql("rental_feed", {"rental_id": False, "rental_date": False,
+                                   "inventory_id": False, "customer_id": False,
+                                   "return_date": False, "staff_id": False,
+                                   "last_update": False}))
+
+CHECK_UNIQUE_PER_SNAPSHOT_SQL = """
+SELECT snapshot_date, lower(trim(email)) AS email, count(DISTINCT customer_id) AS n_customers,
+       min(customer_id) AS min_customer_id
+FROM renter WHERE email IS NOT NULL AND lower(trim(email)) <> ''
+GROUP BY ALL HAVING count(DISTINCT customer_id) >= 2
+"""
+
+
+def _key_sql(table: str, keys: list[tuple[str, str]]) -> str:
+    fmt = {"id": "CAST({c} AS VARCHAR)", "date": "strftime({c}, '%Y-%m-%d')",
+           "ts": "strftime({c}, '%Y-%m-%d %H:%M:%S')"}
+    parts = " || '|' || ".join(f"coalesce({fmt[kind].format(c=c)}, 'NULL')" for c, kind in keys)
+    any_null = " OR ".join(f"{c} IS NULL" for c, _ in keys)
+    cols = ", ".join(c for c, _ in keys)
+    return f"""
+SELECT '{table}' AS table_name, {parts} AS key_value, count(*) AS n_rows,
+       count(DISTINCT t) AS n_distinct
+FROM {table} t GROUP BY {cols} HAVING count(*) > 1 OR bool_or({any_null})"""
+
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join([
+    _key_sql("payment_feed", [("payment_id", "id"), ("batch_date", "date")]),
+    _key_sql("rental_feed", [("rental_id", "id"), ("last_update", "ts"), ("batch_date", "date")]),
+    _key_sql("renter", [("customer_id", "id"), ("snapshot_date", "date")]),
+    _key_sql("film", [("film_id", "id"), ("snapshot_date", "date")]),
+    _key_sql("film_category", [("film_id", "id"), ("category_id", "id")]),
+    _key_sql("inventory", [("inventory_id", "id")]),
+    _key_sql("staff", [("staff_id", "id")]),
+    _key_sql("store", [("store_id", "id")]),
+    _key_sql("address", [("address_id", "id")]),
+])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.plans.payments import CLEAN_PAYMENTS_SQL
 from starload.sources.tables import as_date, batches_upto
 
 RENTAL_FIELDS = ["rental_date", "inventory_id", "customer_id", "return_date", "staff_id",
@@ -147,3 +148,70 @@ def rental_duration_quantiles(state: DataFrame, inventory: DataFrame,
         F.percentile_approx("hours", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return agg.select("store_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB dialect) stating what the rental jobs return.
+
+RENTAL_LATEST_STATE_SQL = """
+SELECT rental_id, rental_date, inventory_id, customer_id, return_date, staff_id, last_update,
+       CASE WHEN return_date IS NOT NULL THEN 'returned' ELSE 'out' END AS status,
+       last_batch_date
+FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC,
+      (return_date IS NOT NULL) DESC, (inventory_id IS NOT NULL) DESC,
+      return_date DESC NULLS LAST, inventory_id DESC NULLS LAST, rental_date DESC NULLS LAST,
+      customer_id DESC NULLS LAST, staff_id DESC NULLS LAST) AS rn,
+    max(batch_date) OVER (PARTITION BY rental_id) AS last_batch_date
+  FROM rental_feed) r
+WHERE rn = 1
+"""
+
+IDLE_INVENTORY_SQL = """
+SELECT inventory_id, film_id, store_id FROM inventory i
+WHERE NOT EXISTS (SELECT 1 FROM rental_feed r WHERE r.inventory_id = i.inventory_id)
+"""
+
+FEED_SPAN_SQL = """
+SELECT min(batch_date) AS lo, max(batch_date) AS hi
+FROM (SELECT batch_date FROM payment_feed UNION ALL SELECT batch_date FROM rental_feed) f
+"""
+
+UNPAID_RENTALS_SQL = f"""
+WITH s AS ({RENTAL_LATEST_STATE_SQL}), c AS ({CLEAN_PAYMENTS_SQL})
+SELECT rental_id, customer_id, rental_date, return_date FROM s
+WHERE status = 'returned' AND NOT EXISTS (SELECT 1 FROM c WHERE c.rental_id = s.rental_id)
+"""
+
+OVERDUE_RENTALS_SQL = f"""
+WITH s AS ({RENTAL_LATEST_STATE_SQL}),
+allowed AS (SELECT film_id, rental_duration FROM (
+              SELECT film_id, rental_duration,
+                     row_number() OVER (PARTITION BY film_id ORDER BY snapshot_date DESC) AS rn
+              FROM film) x WHERE rn = 1),
+kept AS (
+  SELECT s.rental_id, s.customer_id, i.film_id, s.status, a.rental_duration,
+         CAST(floor(date_diff('second', s.rental_date,
+              coalesce(s.return_date, CAST((SELECT hi FROM ({FEED_SPAN_SQL}) x) + 1 AS TIMESTAMP)))
+              / 86400) AS INTEGER) AS days_kept
+  FROM s JOIN inventory i ON i.inventory_id = s.inventory_id
+         JOIN allowed a ON a.film_id = i.film_id)
+SELECT rental_id, customer_id, film_id, status, days_kept, days_kept - rental_duration AS days_overdue
+FROM kept WHERE days_kept > rental_duration
+"""
+
+RENTALS_OUT_BY_DAY_SQL = f"""
+WITH s AS ({RENTAL_LATEST_STATE_SQL}),
+located AS (SELECT s.rental_date, s.return_date, i.store_id
+            FROM s JOIN inventory i ON i.inventory_id = s.inventory_id),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM ({FEED_SPAN_SQL}) x),
+grid AS (SELECT day, store_id FROM days CROSS JOIN (SELECT DISTINCT store_id FROM store) st)
+SELECT g.day, g.store_id,
+  (SELECT count(*) FROM located l WHERE l.store_id = g.store_id
+     AND l.rental_date < CAST(g.day + 1 AS TIMESTAMP)
+     AND (l.return_date IS NULL OR l.return_date >= CAST(g.day + 1 AS TIMESTAMP))) AS n_out,
+  (SELECT count(*) FROM located l WHERE l.store_id = g.store_id
+     AND CAST(l.rental_date AS DATE) = g.day) AS n_started
+FROM grid g
+"""
