@@ -8,7 +8,7 @@ types; all others are quarantined with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions import money
@@ -48,46 +48,74 @@ def conform_payment_types(payments: DataFrame) -> DataFrame:
                     "payment_date", "batch_date"))
 
 
+def _agreement_aggs() -> list[Column]:
+    """Per-field least, greatest and non-NULL count of the value columns.
+
+    Rows agree on a field when its least and greatest values are equal and it
+    is NULL in all or none of them; all are plain fixed-width aggregates, so
+    Spark combines them map-side in a hash aggregation.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in PAYMENT_VALUES:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
+                 F.count(c).alias(f"_k_{c}")]
+    return aggs
+
+
+def _agree() -> Column:
+    ok = F.lit(True)
+    for c in PAYMENT_VALUES:
+        same = F.coalesce(F.col(f"_lo_{c}") == F.col(f"_hi_{c}"), F.lit(True))
+        whole = (F.col(f"_k_{c}") == 0) | (F.col(f"_k_{c}") == F.col("_n"))
+        ok = ok & same & whole
+    return ok
+
+
 def batch_candidates(conformed: DataFrame) -> DataFrame:
     """One row per payment id and batch: its values when all the batch's rows agree.
 
     ``n_clean`` counts the id's clean rows in the batch and ``conflict`` marks
-    ids whose rows differ there (the values are then NULL).  Agreement is
-    tested with the minimum and maximum of the value tuple, a plain partial
-    aggregation with no distinct step.
+    ids whose rows differ there (the values are then NULL).
     """
-    tup = F.struct(*[F.col(c) for c in PAYMENT_VALUES])
-    grouped = conformed.groupBy("payment_id", "batch_date").agg(
-        F.min(tup).alias("_lo"), F.max(tup).alias("_hi"), F.count(F.lit(1)).alias("n_clean"))
-    conflict = F.col("_lo") != F.col("_hi")
+    grouped = conformed.groupBy("payment_id", "batch_date").agg(*_agreement_aggs())
+    conflict = ~_agree()
     return grouped.select(
-        "payment_id", "batch_date", "n_clean", conflict.alias("conflict"),
-        *[F.when(~conflict, F.col(f"_lo.{c}")).alias(c) for c in PAYMENT_VALUES])
+        "payment_id", "batch_date", F.col("_n").alias("n_clean"), conflict.alias("conflict"),
+        *[F.when(~conflict, F.col(f"_lo_{c}")).alias(c) for c in PAYMENT_VALUES])
 
 
 def dedup_payment_feed(conformed: DataFrame) -> DataFrame:
     """One verdict per payment id over all batches: single, copies or conflict.
 
     The values reported are those of the id's first batch when its rows there
-    agree.  All statistics are mergeable aggregates over the id, so a single
-    shuffle on ``payment_id`` suffices.
+    agree.  Per (id, batch) partial aggregates are merged per id, so the work
+    is two hash aggregations sharing the shuffle on ``payment_id``.
     """
-    tup = F.struct(*[F.col(c) for c in PAYMENT_VALUES])
-    per_batch = conformed.groupBy("payment_id", "batch_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min(tup).alias("lo"), F.max(tup).alias("hi"))
-    per_id = per_batch.groupBy("payment_id").agg(
-        F.sum("n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_batches"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-        F.min(F.struct("batch_date", "lo", "hi")).alias("first"))
-    status = (F.when(F.col("n_rows") == 1, F.lit("single"))
-              .when(F.col("lo") == F.col("hi"), F.lit("copies"))
+    per_batch = conformed.groupBy("payment_id", "batch_date").agg(*_agreement_aggs())
+    first_batch = F.min("batch_date").over(Window.partitionBy("payment_id"))
+    marked = per_batch.withColumn("_first", first_batch)
+    is_first = F.col("batch_date") == F.col("_first")
+    merged = [F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("n_batches"),
+              F.min("_first").alias("first_batch_date")]
+    for c in PAYMENT_VALUES:
+        merged += [F.min(f"_lo_{c}").alias(f"_lo_{c}"), F.max(f"_hi_{c}").alias(f"_hi_{c}"),
+                   F.sum(f"_k_{c}").alias(f"_k_{c}")]
+        merged += [F.max(F.when(is_first, F.col(f"_lo_{c}"))).alias(f"_flo_{c}"),
+                   F.max(F.when(is_first, F.col(f"_hi_{c}"))).alias(f"_fhi_{c}"),
+                   F.max(F.when(is_first, F.col(f"_k_{c}"))).alias(f"_fk_{c}")]
+    merged.append(F.max(F.when(is_first, F.col("_n"))).alias("_fn"))
+    per_id = marked.groupBy("payment_id").agg(*merged)
+    first_ok = F.lit(True)
+    for c in PAYMENT_VALUES:
+        first_ok = first_ok & F.coalesce(F.col(f"_flo_{c}") == F.col(f"_fhi_{c}"), F.lit(True)) \
+            & ((F.col(f"_fk_{c}") == 0) | (F.col(f"_fk_{c}") == F.col("_fn")))
+    status = (F.when(F.col("_n") == 1, F.lit("single"))
+              .when(_agree(), F.lit("copies"))
               .otherwise(F.lit("conflict")))
-    first_agrees = F.col("first.lo") == F.col("first.hi")
     return per_id.select(
-        "payment_id", "n_rows", "n_batches", status.alias("status"),
-        F.col("first.batch_date").alias("first_batch_date"),
-        *[F.when(first_agrees, F.col(f"first.lo.{c}")).alias(c) for c in PAYMENT_VALUES])
+        "payment_id", F.col("_n").alias("n_rows"), "n_batches", status.alias("status"),
+        "first_batch_date",
+        *[F.when(first_ok, F.col(f"_flo_{c}")).alias(c) for c in PAYMENT_VALUES])
 
 
 # Reference SQL (DuckDB dialect, over tables registered under their own names)
