@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Amounts must stay below this in absolute value to fit decimal(10,2).
 AMOUNT_LIMIT = 10 ** 8
+# The pattern as a Spark SQL string literal (backslashes escaped).
+AMOUNT_PATTERN_SQL = "'" + AMOUNT_PATTERN.replace("\\", "\\\\") + "'"
 
 
 def trimmed(col: Column) -> Column:
@@ -29,8 +31,17 @@ def amount_fits(col: Column) -> Column:
     return wide.isNotNull() & (F.abs(wide) < F.lit(AMOUNT_LIMIT))
 
 
-def parse_amount(col: Column) -> Column:
+def parse_amount_sql(name: str) -> str:
+    """SQL text of ``parse_amount`` for a column name (one expression, parsed in the JVM)."""
+    wide = f"try_cast(trim({name}) AS decimal(38,2))"
+    return (f"CASE WHEN trim({name}) RLIKE {AMOUNT_PATTERN_SQL} AND {wide} IS NOT NULL "
+            f"AND abs({wide}) < {AMOUNT_LIMIT} THEN CAST({wide} AS decimal(10,2)) END")
+
+
+def parse_amount(col: Column | str) -> Column:
     """decimal(10,2) holding exactly the written value, or NULL when unusable."""
+    if isinstance(col, str):
+        return F.expr(parse_amount_sql(col))
     ok = amount_is_wellformed(col) & amount_fits(col)
     return F.when(ok, amount_wide(col).cast("decimal(10,2)"))
 

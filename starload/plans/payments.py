@@ -21,14 +21,20 @@ PAYMENT_VALUES = ["customer_id", "staff_id", "rental_id", "amount", "payment_dat
 
 
 def quarantine_reason(amount_col: str = "amount") -> Column:
-    """The first reason a payment row cannot be loaded, or NULL when it is clean."""
-    amount = F.col(amount_col)
-    return (F.when(F.col("payment_id").isNull(), F.lit("missing_payment_id"))
-            .when(F.col("customer_id").isNull(), F.lit("missing_customer_id"))
-            .when(F.col("rental_id").isNull(), F.lit("missing_rental_id"))
-            .when(amount.isNull() | amount.isin(*MISSING_MARKERS), F.lit("missing_amount"))
-            .when(~money.amount_is_wellformed(amount), F.lit("bad_amount"))
-            .when(~money.amount_fits(amount), F.lit("amount_overflow")))
+    """The first reason a payment row cannot be loaded, or NULL when it is clean.
+
+    Written as one SQL expression so the whole rule is parsed in the JVM at once.
+    """
+    markers = ", ".join(f"'{m}'" for m in MISSING_MARKERS)
+    wide = f"try_cast(trim({amount_col}) AS decimal(38,2))"
+    return F.expr(f"""CASE
+        WHEN payment_id IS NULL THEN 'missing_payment_id'
+        WHEN customer_id IS NULL THEN 'missing_customer_id'
+        WHEN rental_id IS NULL THEN 'missing_rental_id'
+        WHEN {amount_col} IS NULL OR {amount_col} IN ({markers}) THEN 'missing_amount'
+        WHEN NOT trim({amount_col}) RLIKE {money.AMOUNT_PATTERN_SQL} THEN 'bad_amount'
+        WHEN {wide} IS NULL OR abs({wide}) >= {money.AMOUNT_LIMIT} THEN 'amount_overflow'
+        END""")
 
 
 def quarantine_bad_payments(payments: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def conform_payment_types(payments: DataFrame) -> DataFrame:
     """
     return (payments.where(quarantine_reason().isNull())
             .select("payment_id", "customer_id", "staff_id", "rental_id",
-                    money.parse_amount(F.col("amount")).alias("amount"),
+                    money.parse_amount("amount").alias("amount"),
                     "payment_date", "batch_date"))
 
 
@@ -55,20 +61,20 @@ def _agreement_aggs() -> list[Column]:
     is NULL in all or none of them; all are plain fixed-width aggregates, so
     Spark combines them map-side in a hash aggregation.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = ["count(1) AS _n"]
     for c in PAYMENT_VALUES:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
-                 F.count(c).alias(f"_k_{c}")]
-    return aggs
+        aggs += [f"min({c}) AS _lo_{c}", f"max({c}) AS _hi_{c}", f"count({c}) AS _k_{c}"]
+    return [F.expr(a) for a in aggs]
+
+
+def _agree_sql(prefix: str = "", n: str = "_n") -> str:
+    terms = [f"coalesce(_{prefix}lo_{c} = _{prefix}hi_{c}, true) "
+             f"AND (_{prefix}k_{c} = 0 OR _{prefix}k_{c} = {n})" for c in PAYMENT_VALUES]
+    return "(" + " AND ".join(terms) + ")"
 
 
 def _agree() -> Column:
-    ok = F.lit(True)
-    for c in PAYMENT_VALUES:
-        same = F.coalesce(F.col(f"_lo_{c}") == F.col(f"_hi_{c}"), F.lit(True))
-        whole = (F.col(f"_k_{c}") == 0) | (F.col(f"_k_{c}") == F.col("_n"))
-        ok = ok & same & whole
-    return ok
+    return F.expr(_agree_sql())
 
 
 def batch_candidates(conformed: DataFrame) -> DataFrame:
@@ -92,30 +98,25 @@ def dedup_payment_feed(conformed: DataFrame) -> DataFrame:
     is two hash aggregations sharing the shuffle on ``payment_id``.
     """
     per_batch = conformed.groupBy("payment_id", "batch_date").agg(*_agreement_aggs())
-    first_batch = F.min("batch_date").over(Window.partitionBy("payment_id"))
-    marked = per_batch.withColumn("_first", first_batch)
-    is_first = F.col("batch_date") == F.col("_first")
-    merged = [F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("n_batches"),
-              F.min("_first").alias("first_batch_date")]
-    for c in PAYMENT_VALUES:
-        merged += [F.min(f"_lo_{c}").alias(f"_lo_{c}"), F.max(f"_hi_{c}").alias(f"_hi_{c}"),
-                   F.sum(f"_k_{c}").alias(f"_k_{c}")]
-        merged += [F.max(F.when(is_first, F.col(f"_lo_{c}"))).alias(f"_flo_{c}"),
-                   F.max(F.when(is_first, F.col(f"_hi_{c}"))).alias(f"_fhi_{c}"),
-                   F.max(F.when(is_first, F.col(f"_k_{c}"))).alias(f"_fk_{c}")]
-    merged.append(F.max(F.when(is_first, F.col("_n"))).alias("_fn"))
-    per_id = marked.groupBy("payment_id").agg(*merged)
-    first_ok = F.lit(True)
+    marked = per_batch.withColumn(
+        "_is_first", F.col("batch_date") == F.min("batch_date").over(
+            Window.partitionBy("payment_id")))
+    merged = ["sum(_n) AS _n", "count(1) AS n_batches",
+              "min(CASE WHEN _is_first THEN batch_date END) AS first_batch_date",
+              "max(CASE WHEN _is_first THEN _n END) AS _fn"]
     for c in PAYMENT_VALUES:
-        first_ok = first_ok & F.coalesce(F.col(f"_flo_{c}") == F.col(f"_fhi_{c}"), F.lit(True)) \
-            & ((F.col(f"_fk_{c}") == 0) | (F.col(f"_fk_{c}") == F.col("_fn")))
-    status = (F.when(F.col("_n") == 1, F.lit("single"))
-              .when(_agree(), F.lit("copies"))
-              .otherwise(F.lit("conflict")))
-    return per_id.select(
-        "payment_id", F.col("_n").alias("n_rows"), "n_batches", status.alias("status"),
-        "first_batch_date",
-        *[F.when(first_ok, F.col(f"_flo_{c}")).alias(c) for c in PAYMENT_VALUES])
+        merged += [f"min(_lo_{c}) AS _lo_{c}", f"max(_hi_{c}) AS _hi_{c}",
+                   f"sum(_k_{c}) AS _k_{c}",
+                   f"max(CASE WHEN _is_first THEN _lo_{c} END) AS _flo_{c}",
+                   f"max(CASE WHEN _is_first THEN _hi_{c} END) AS _fhi_{c}",
+                   f"max(CASE WHEN _is_first THEN _k_{c} END) AS _fk_{c}"]
+    per_id = marked.groupBy("payment_id").agg(*[F.expr(m) for m in merged])
+    first_ok = _agree_sql("f", "_fn")
+    status = (f"CASE WHEN _n = 1 THEN 'single' WHEN {_agree_sql()} THEN 'copies' "
+              f"ELSE 'conflict' END AS status")
+    return per_id.selectExpr(
+        "payment_id", "_n AS n_rows", "n_batches", status, "first_batch_date",
+        *[f"CASE WHEN {first_ok} THEN _flo_{c} END AS {c}" for c in PAYMENT_VALUES])
 
 
 # Reference SQL (DuckDB dialect, over tables registered under their own names)

@@ -25,16 +25,11 @@ def rental_version() -> Column:
     Ordering fields come first; the remaining fields only break exact ties
     deterministically.
     """
-    return F.struct(
-        F.col("last_update").alias("last_update"),
-        F.col("return_date").isNotNull().alias("has_return"),
-        F.col("inventory_id").isNotNull().alias("has_inventory"),
-        F.col("return_date").alias("return_date"),
-        F.col("inventory_id").alias("inventory_id"),
-        F.col("rental_date").alias("rental_date"),
-        F.col("customer_id").alias("customer_id"),
-        F.col("staff_id").alias("staff_id"),
-    )
+    return F.expr(
+        "named_struct('last_update', last_update, "
+        "'has_return', return_date IS NOT NULL, 'has_inventory', inventory_id IS NOT NULL, "
+        "'return_date', return_date, 'inventory_id', inventory_id, "
+        "'rental_date', rental_date, 'customer_id', customer_id, 'staff_id', staff_id)")
 
 
 def rental_latest_state(rentals: DataFrame, batch_date=None) -> DataFrame:

@@ -26,7 +26,7 @@ def as_date(value: str | dt.date | None) -> dt.date | None:
 
 @dataclass
 class Sources:
-    """The source tables of one lake, read lazily and projected to declared columns.
+    """The source tables of one lake, read lazily with their declared schemas.
 
     Either give ``root`` (a folder or any Hadoop URI) or pass DataFrames in
     ``frames``; tests use the latter to feed hand-made rows.
@@ -40,11 +40,10 @@ class Sources:
         if name not in self.frames:
             if self.root is None:
                 raise KeyError(f"no source for table {name}")
-            df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
-            columns = spec.SOURCE_COLUMNS.get(name)
-            if columns:
-                df = df.select(*columns)
-            self.frames[name] = df
+            path = f"{self.root.rstrip('/')}/{name}.parquet"
+            ddl = spec.SOURCE_DDL.get(name)
+            reader = self.spark.read.schema(ddl) if ddl else self.spark.read
+            self.frames[name] = reader.parquet(path)
         return self.frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":

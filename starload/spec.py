@@ -4,30 +4,43 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Columns read from each source table, in file order.  Reading only these
-# keeps unused columns (such as film.special_features) out of the scans.
-SOURCE_COLUMNS: dict[str, list[str]] = {
-    "payment_feed": ["payment_id", "customer_id", "staff_id", "rental_id", "amount",
-                     "payment_date", "batch_date"],
-    "rental_feed": ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date",
-                    "staff_id", "last_update", "batch_date"],
-    "renter": ["customer_id", "store_id", "first_name", "last_name", "email", "address_id",
-               "activebool", "create_date", "last_update", "active", "snapshot_date"],
-    "film": ["film_id", "title", "description", "release_year", "language_id",
-             "original_language_id", "rental_duration", "rental_rate", "length",
-             "replacement_cost", "rating", "special_features", "last_update", "snapshot_date"],
-    "film_category": ["film_id", "category_id", "last_update"],
-    "category": ["category_id", "name", "last_update"],
-    "film_language": ["language_id", "name", "last_update"],
-    "inventory": ["inventory_id", "film_id", "store_id", "last_update"],
-    "staff": ["staff_id", "first_name", "last_name", "address_id", "email", "store_id",
-              "active", "username", "last_update"],
-    "store": ["store_id", "manager_staff_id", "address_id", "last_update"],
-    "address": ["address_id", "address", "address2", "district", "city_id", "postal_code",
-                "phone", "last_update"],
-    "city": ["city_id", "city", "country_id", "country", "last_update"],
+# Schemas of the source tables, in file order.  Reading with a declared
+# schema skips Parquet schema inference (a job per read) and fails fast when an
+# extract changes shape.
+SOURCE_DDL: dict[str, str] = {
+    "payment_feed": "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
+                    "amount string, payment_date timestamp_ntz, batch_date date",
+    "rental_feed": "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, "
+                   "customer_id bigint, return_date timestamp_ntz, staff_id bigint, "
+                   "last_update timestamp_ntz, batch_date date",
+    "renter": "customer_id bigint, store_id bigint, first_name string, last_name string, "
+              "email string, address_id bigint, activebool string, create_date date, "
+              "last_update timestamp_ntz, active int, snapshot_date date",
+    "film": "film_id bigint, title string, description string, release_year int, "
+            "language_id bigint, original_language_id bigint, rental_duration int, "
+            "rental_rate float, length int, replacement_cost float, rating string, "
+            "special_features array<string>, last_update timestamp_ntz, snapshot_date date",
+    "film_category": "film_id bigint, category_id bigint, last_update timestamp_ntz",
+    "category": "category_id bigint, name string, last_update timestamp_ntz",
+    "film_language": "language_id bigint, name string, last_update timestamp_ntz",
+    "inventory": "inventory_id bigint, film_id bigint, store_id bigint, "
+                 "last_update timestamp_ntz",
+    "staff": "staff_id bigint, first_name string, last_name string, address_id bigint, "
+             "email string, store_id bigint, active boolean, username string, "
+             "last_update timestamp_ntz",
+    "store": "store_id bigint, manager_staff_id bigint, address_id bigint, "
+             "last_update timestamp_ntz",
+    "address": "address_id bigint, address string, address2 string, district string, "
+               "city_id bigint, postal_code string, phone string, last_update timestamp_ntz",
+    "city": "city_id bigint, city string, country_id bigint, country string, "
+            "last_update timestamp_ntz",
 }
 
+# Column names of each source table, in file order.
+SOURCE_COLUMNS: dict[str, list[str]] = {
+    name: [part.strip().split(" ")[0] for part in ddl.split(", ")]
+    for name, ddl in SOURCE_DDL.items()}
+
 # Declared keys of the source tables, checked before anything is loaded.
 SOURCE_KEYS: dict[str, list[str]] = {
     "payment_feed": ["payment_id", "batch_date"],
