@@ -230,3 +230,44 @@ SELECT DISTINCT * FROM renter
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM renter
                        WHERE snapshot_date <= DATE '2026-03-20')
 """
+
+_ANY_NULL = " OR ".join(f"{a} IS NULL" for a in _ATTRS)
+
+LOAD_DIM_CUSTOMER_LEGACY_RULES_SQL = f"""
+SELECT customer_id, {", ".join(_ATTRS)}, snapshot_date AS insert_date FROM (
+  SELECT *, min(snapshot_date) OVER (PARTITION BY customer_id, {", ".join(_ATTRS)})
+              AS first_seen
+  FROM ({BUILT_CUSTOMERS_SQL}) b) x
+WHERE snapshot_date = DATE '2026-03-15' AND ({_ANY_NULL} OR snapshot_date = first_seen)
+"""
+
+_DIFF_COLUMNS = ["store_id", "first_name", "last_name", "email", "address_id", "activebool",
+                 "create_date", "active"]
+
+
+def _as_text(col: str) -> str:
+    return f"strftime({col}, '%Y-%m-%d')" if col.endswith("create_date") else \
+        f"CAST({col} AS VARCHAR)"
+
+
+RENTER_SNAPSHOT_DIFF_SQL = f"""
+WITH r AS (SELECT DISTINCT customer_id, {", ".join(_DIFF_COLUMNS)}, snapshot_date FROM renter),
+d AS (SELECT snapshot_date AS s, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS p
+      FROM (SELECT DISTINCT snapshot_date FROM r) x),
+pairs AS (SELECT s, p FROM d WHERE p IS NOT NULL),
+cur AS (SELECT r.* FROM r JOIN pairs ON r.snapshot_date = pairs.s),
+prev AS (SELECT r.*, pairs.s AS next_s FROM r JOIN pairs ON r.snapshot_date = pairs.p)
+SELECT c.snapshot_date, c.customer_id, 'added' AS change, CAST(NULL AS VARCHAR) AS column_name,
+       CAST(NULL AS VARCHAR) AS old_value, CAST(NULL AS VARCHAR) AS new_value
+FROM cur c WHERE NOT EXISTS (SELECT 1 FROM prev x WHERE x.customer_id = c.customer_id
+                             AND x.next_s = c.snapshot_date)
+UNION ALL
+SELECT x.next_s, x.customer_id, 'removed', NULL, NULL, NULL
+FROM prev x WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.customer_id = x.customer_id
+                              AND c.snapshot_date = x.next_s)
+""" + "".join(f"""UNION ALL
+SELECT c.snapshot_date, c.customer_id, 'changed', '{col}', {_as_text("x." + col)},
+       {_as_text("c." + col)}
+FROM cur c JOIN prev x ON x.customer_id = c.customer_id AND x.next_s = c.snapshot_date
+WHERE c.{col} IS DISTINCT FROM x.{col}
+""" for col in _DIFF_COLUMNS)

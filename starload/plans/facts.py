@@ -161,7 +161,9 @@ def daily_reconciliation(payments: DataFrame, attempts: DataFrame) -> DataFrame:
 # candidate's rental row directly (a correlated lateral subquery), an
 # independent formulation of the as-of join above.
 
-FACT_ATTEMPTS_SQL = f"""
+def _fact_attempts_sql(rental_rows: str) -> str:
+    """Attempts SQL; ``rental_rows`` says which rental rows a batch-B payment may see."""
+    return f"""
 WITH c AS ({CLEAN_PAYMENTS_SQL}),
 cand AS (
   SELECT payment_id, batch_date, count(*) AS n_clean,
@@ -173,7 +175,7 @@ looked AS (
   SELECT o.*, lr.found, lr.inventory_id, lr.rental_date, lr.return_date
   FROM cand o LEFT JOIN LATERAL (
     SELECT 1 AS found, inventory_id, rental_date, return_date FROM rental_feed r
-    WHERE r.rental_id = o.rental_id AND r.batch_date <= o.batch_date
+    WHERE r.rental_id = o.rental_id AND {rental_rows}
     ORDER BY last_update DESC, (return_date IS NOT NULL) DESC, (inventory_id IS NOT NULL) DESC,
              return_date DESC NULLS LAST, inventory_id DESC NULLS LAST,
              rental_date DESC NULLS LAST, customer_id DESC NULLS LAST, staff_id DESC NULLS LAST
@@ -191,6 +193,9 @@ SELECT *, min(CASE WHEN reason IS NULL THEN batch_date END) OVER (PARTITION BY p
 FROM joined
 """
 
+
+FACT_ATTEMPTS_SQL = _fact_attempts_sql("r.batch_date <= o.batch_date")
+
 REBUILD_FACT_SALE_SQL = f"""
 SELECT payment_id, customer_id, film_id, store_id, payment_date, amount AS sale_amount,
        rental_date, return_date, batch_date AS insert_date
@@ -201,6 +206,13 @@ LOAD_FACT_SALE_SQL = f"""
 SELECT * FROM ({REBUILD_FACT_SALE_SQL}) f WHERE insert_date = DATE '2026-03-20'
 """
 
+LOAD_FACT_SALE_SAME_DAY_RENTALS_SQL = f"""
+SELECT payment_id, customer_id, film_id, store_id, payment_date, amount AS sale_amount,
+       rental_date, return_date, batch_date AS insert_date
+FROM ({_fact_attempts_sql("r.batch_date = o.batch_date")}) a
+WHERE batch_date = load_batch AND batch_date = DATE '2026-03-20'
+"""
+
 UNMATCHED_PAYMENTS_SQL = f"""
 SELECT batch_date, payment_id, rental_id, reason FROM ({FACT_ATTEMPTS_SQL}) a
 WHERE reason IS NOT NULL AND (load_batch IS NULL OR batch_date < load_batch)

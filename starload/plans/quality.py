@@ -11,6 +11,11 @@ from starload import spec
 from starload.functions.missing import any_missing
 from starload.operators import checks
 from starload.operators.profile import feed_counts, missing_profile
+from starload.plans.calendar import BUILD_DIM_DATE_SQL
+from starload.plans.customers import SCD2_REBUILD_FROM_SNAPSHOTS_SQL
+from starload.plans.facts import REBUILD_FACT_SALE_SQL
+from starload.plans.films import FILM_VERSIONS_SQL
+from starload.plans.stores import LOAD_DIM_STORE_SQL
 from starload.sources.tables import Sources, as_date, batch_scan
 
 # Payment-date ranges of the fact table's declared partitions, [from, to).
@@ -247,3 +252,62 @@ CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join([
     _key_sql("store", [("store_id", "id")]),
     _key_sql("address", [("address_id", "id")]),
 ])
+
+
+def _validate_sql(feed: str, required: dict[str, bool]) -> str:
+    terms = [f"{c} IS NOT NULL" + (f" AND {c} NOT IN ('', 'NULL', 'None')" if text else "")
+             for c, text in required.items()]
+    return (f"SELECT * FROM {feed} WHERE batch_date = DATE '2026-03-20' AND "
+            + " AND ".join(terms))
+
+
+VALIDATE_PAYMENT_FEED_SQL = _validate_sql("payment_feed", {
+    "payment_id": False, "customer_id": False, "staff_id": False, "rental_id": False,
+    "amount": True, "payment_date": False})
+
+VALIDATE_RENTAL_FEED_SQL = _validate_sql("rental_feed", {
+    "rental_id": False, "rental_date": False, "inventory_id": False, "customer_id": False,
+    "staff_id": False, "last_update": False})
+
+
+def _width_sql(table: str, key: str, column: str, limit: int) -> str:
+    return f"""
+SELECT DISTINCT '{table}' AS table_name, {key} AS row_key, '{column}' AS column_name,
+       'too_long' AS reason, CAST(length(trim({column})) AS INTEGER) AS length
+FROM {table} WHERE length(trim({column})) > {limit}"""
+
+
+_ROW_KEYS = {
+    "renter": "CAST(customer_id AS VARCHAR) || '|' || strftime(snapshot_date, '%Y-%m-%d')",
+    "film": "CAST(film_id AS VARCHAR) || '|' || strftime(snapshot_date, '%Y-%m-%d')",
+    "address": "CAST(address_id AS VARCHAR)",
+    "city": "CAST(city_id AS VARCHAR)",
+}
+
+CHECK_COLUMN_DOMAIN_SQL = "\nUNION ALL\n".join(
+    [_width_sql(t, _ROW_KEYS[t], c, n) for t, limits in spec.TEXT_LIMITS.items()
+     for c, n in limits.items()]
+    + [f"""
+SELECT DISTINCT 'address', {_ROW_KEYS["address"]}, 'postal_code', 'bad_format',
+       CAST(length(trim(postal_code)) AS INTEGER)
+FROM address WHERE postal_code IS NOT NULL
+  AND NOT regexp_full_match(trim(postal_code), '[0-9]{{5}}')"""])
+
+
+def _fk_sql() -> str:
+    dates = f"SELECT date FROM ({BUILD_DIM_DATE_SQL}) d"
+    parts = [
+        f"SELECT payment_id, 'customer' AS reference, CAST(customer_id AS VARCHAR) AS value "
+        f"FROM f WHERE customer_id NOT IN (SELECT customer_id FROM "
+        f"({SCD2_REBUILD_FROM_SNAPSHOTS_SQL}) c)",
+        f"SELECT payment_id, 'film', CAST(film_id AS VARCHAR) FROM f "
+        f"WHERE film_id NOT IN (SELECT film_id FROM ({FILM_VERSIONS_SQL}) v)",
+        f"SELECT payment_id, 'store', CAST(store_id AS VARCHAR) FROM f "
+        f"WHERE store_id NOT IN (SELECT store_id FROM ({LOAD_DIM_STORE_SQL}) s)",
+    ] + [f"SELECT payment_id, '{ts}', strftime(CAST({ts} AS DATE), '%Y-%m-%d') FROM f "
+         f"WHERE {ts} IS NOT NULL AND CAST({ts} AS DATE) NOT IN ({dates})"
+         for ts in ("payment_date", "rental_date", "return_date")]
+    return f"WITH f AS ({REBUILD_FACT_SALE_SQL}) " + "\nUNION ALL\n".join(parts)
+
+
+CHECK_FOREIGN_KEY_SQL = _fk_sql()

@@ -41,3 +41,14 @@ def load_dim_store(built: DataFrame, batch_date, stored: DataFrame | None = None
     if stored is not None:
         seed = stored.where(F.col("insert_date") < F.lit(b)).select(*STORE_COLUMNS)
     return scd2_changes(rows, ["store_id"], STORE_ATTRS, "insert_date", seed=seed)
+
+
+# Reference SQL (DuckDB dialect): the first load writes every built store.
+
+LOAD_DIM_STORE_SQL = """
+SELECT s.store_id, trim(a.address) AS address, trim(a.district) AS district,
+       trim(a.postal_code) AS postal_code, trim(c.city) AS city, trim(c.country) AS country,
+       DATE '2026-03-01' AS insert_date
+FROM (SELECT DISTINCT store_id, address_id FROM store) s
+JOIN address a ON a.address_id = s.address_id JOIN city c ON c.city_id = a.city_id
+"""
