@@ -50,15 +50,20 @@ def fact_attempts(payments: DataFrame, rentals: DataFrame, inventory: DataFrame,
     first, last = as_date(first), as_date(last)
     pay = batches_between(payments, first, last)
     cands = batch_candidates(conform_payment_types(pay)).where(~F.col("conflict"))
-    rental_rows = rentals.select("rental_id", "batch_date", rental_version().alias("v"))
+    # Rental rows are reduced to one state per (rental, batch) before any join,
+    # and the as-of step runs over distinct (rental, batch) probe keys only, so a
+    # rental with very many payments never sends them all through one window;
+    # the candidates meet the result in a plain equi-join that adaptive
+    # execution can split when one key is hot.
+    rental_rows = rentals if last is None else rentals.where(F.col("batch_date") <= F.lit(last))
+    per_batch = (rental_rows.select("rental_id", "batch_date", rental_version().alias("v"))
+                 .groupBy("rental_id", "batch_date").agg(F.max("v").alias("v")))
     if same_day_rentals:
-        per_batch = (batches_between(rental_rows, first, last)
-                     .groupBy("rental_id", "batch_date").agg(F.max("v").alias("rv")))
-        matched = cands.join(per_batch, ["rental_id", "batch_date"], "left")
+        state = per_batch.withColumnRenamed("v", "rv")
     else:
-        states = rental_rows if last is None else rental_rows.where(
-            F.col("batch_date") <= F.lit(last))
-        matched = asof_running_max(cands, states, ["rental_id"], "batch_date", "v", "rv")
+        probes = cands.select("rental_id", "batch_date").distinct()
+        state = asof_running_max(probes, per_batch, ["rental_id"], "batch_date", "v", "rv")
+    matched = cands.join(state, ["rental_id", "batch_date"], "left")
     inv = inventory.select(F.col("inventory_id").alias("_inv_id"), "film_id",
                            F.col("store_id").alias("inventory_store_id"))
     stf = staff.select(F.col("staff_id").alias("_staff_id"), "store_id")
