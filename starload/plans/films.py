@@ -45,6 +45,21 @@ def built_film_rows(film: DataFrame, film_language: DataFrame, film_category: Da
         "snapshot_date")
 
 
+def lost_films(film: DataFrame, film_language: DataFrame, film_category: DataFrame,
+               category: DataFrame) -> DataFrame:
+    """Film rows that the language or category joins drop, per snapshot, with the reason."""
+    f = film.select("film_id", "language_id", "snapshot_date").distinct()
+    has_lang = f.join(film_language.select("language_id"), "language_id", "left_semi")
+    linked = (film_category.select("film_id", "category_id").distinct()
+              .join(category.select("category_id"), "category_id", "left_semi")
+              .select("film_id").distinct())
+    no_lang = f.join(has_lang, ["film_id", "language_id", "snapshot_date"], "left_anti")
+    no_cat = has_lang.join(linked, "film_id", "left_anti")
+    return (no_lang.select("snapshot_date", "film_id", F.lit("no_language").alias("reason"))
+            .unionByName(no_cat.select("snapshot_date", "film_id",
+                                       F.lit("no_category").alias("reason"))))
+
+
 def split_ambiguous(built: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, rejected rows): a film with several built rows in a snapshot
     would break the dimension's key and is rejected for that snapshot."""

@@ -9,9 +9,10 @@ can be merged in any order (batch, range or stream).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starload.operators.merge import MergeTable
 from starload.plans.payments import CLEAN_PAYMENTS_SQL
 from starload.sources.tables import as_date, batches_upto
 
@@ -32,6 +33,40 @@ def rental_version() -> Column:
         "'rental_date', rental_date, 'customer_id', customer_id, 'staff_id', staff_id)")
 
 
+RENTAL_STATE_DDL = (
+    "rental_id bigint, v struct<last_update: timestamp_ntz, has_return: boolean, "
+    "has_inventory: boolean, return_date: timestamp_ntz, inventory_id: bigint, "
+    "rental_date: timestamp_ntz, customer_id: bigint, staff_id: bigint>, last_batch_date date")
+
+
+def rental_state_table(spark: SparkSession, path: str, buckets: int = 64) -> MergeTable:
+    """State table keyed by rental_id, updated by merging batches of rental rows.
+
+    The winning row is a running maximum, so a late row never overwrites a
+    newer change, a repeated drop changes nothing, and the order in which
+    batches are merged does not matter.
+    """
+    return MergeTable(spark, path, "rental_id", RENTAL_STATE_DDL,
+                      lambda: [F.max("v").alias("v"),
+                               F.max("last_batch_date").alias("last_batch_date")],
+                      buckets)
+
+
+def state_updates(rentals: DataFrame) -> DataFrame:
+    """One merge row per rental from a batch of rental rows."""
+    return rentals.groupBy("rental_id").agg(
+        F.max(rental_version()).alias("v"), F.max("batch_date").alias("last_batch_date"))
+
+
+def read_state_table(table: MergeTable) -> DataFrame:
+    """The state table in the columns of ``rental_latest_state``."""
+    return table.read().select(
+        "rental_id", "v.rental_date", "v.inventory_id", "v.customer_id", "v.return_date",
+        "v.staff_id", "v.last_update",
+        F.when(F.col("v.return_date").isNotNull(), F.lit("returned")).otherwise(F.lit("out"))
+        .alias("status"), "last_batch_date")
+
+
 def rental_latest_state(rentals: DataFrame, batch_date=None) -> DataFrame:
     """One current row per rental from the drops up to ``batch_date`` (all when None)."""
     upto = batches_upto(rentals, batch_date)

@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from starload import spec
 from starload.functions.calendar import calendar_columns
 from starload.operators.checks import check_nonempty
-from starload.plans import calendar, customers, facts, films, quality, stores
+from starload.plans import calendar, customers, facts, films, quality, rentals, stores
 from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
 from starload.plans.reports import with_period
 from starload.sources.tables import Sources, as_date, snapshot_in_force
@@ -155,7 +155,8 @@ def table_deltas(wh: Warehouse, src: Sources, first, last,
         built = films.built_films(src.film(), src.film_language(), src.film_category(),
                                   src.category())
         in_range = built.where(F.col("snapshot_date").between(first, last))
-        out["dim_film"] = films.film_versions(in_range, seed=wh.read("dim_film", before=first))
+        out["dim_film"] = films.film_versions(in_range, seed=wh.read("dim_film", before=first),
+                                              by_hash=True)
     if "dim_store" in tables:
         built = stores.built_stores(src.store(), src.address(), src.city())
         out["dim_store"] = stores.load_dim_store(built, first,
@@ -185,6 +186,7 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     """
     first, last = as_date(first), as_date(last)
     tables = tables or spec.WAREHOUSE_TABLES
+    upsert_rental_state(wh, src, first, last)
     previous = wh.logged_counts(first, last)
     deltas = table_deltas(wh, src, first, last, tables)
     written = {table: wh.write_batches(table, deltas[table]) for table in tables}
@@ -251,7 +253,8 @@ def validate_and_stage(src: Sources, batch_date, stage_root: str) -> dict[str, D
     for feed, required in (("payment_feed", spec.PAYMENT_REQUIRED),
                            ("rental_feed", spec.RENTAL_REQUIRED)):
         clean, quarantine, profile = quality.validate_feed(src.table(feed), required, b)
-        for suffix, df in (("cleaned", clean), ("quarantine", quarantine)):
+        for suffix, df in (("cleaned", clean), ("quarantine", quarantine),
+                           ("profile", profile)):
             df.drop("batch_date").write.mode("overwrite").parquet(
                 f"{stage_root.rstrip('/')}/{feed}_{suffix}/batch_date={b}")
         profiles[feed] = profile
@@ -294,6 +297,57 @@ def batch_rejects(src: Sources, batch_date) -> dict[str, int]:
     return {r["t"]: int(r["n"]) for r in counts}
 
 
+REPORTS = ["lost_customers", "lost_films", "ambiguous_films", "payment_quarantine",
+           "payment_conflicts", "unmatched_payments"]
+
+
+def batch_reports(src: Sources, batch_date) -> dict[str, DataFrame]:
+    """What batch B could not load, for inspection: rows lost in dimension joins,
+    films with several built rows, quarantined and conflicting payments, and clean
+    payments that found no rental, copy or staff member."""
+    b = as_date(batch_date)
+    customer_lost = snapshot_in_force(customers.lost_customers(
+        src.renter(), src.address(), src.city()), b)
+    film_lost = snapshot_in_force(films.lost_films(
+        src.film(), src.film_language(), src.film_category(), src.category()), b)
+    _, ambiguous = films.split_ambiguous(snapshot_in_force(films.built_film_rows(
+        src.film(), src.film_language(), src.film_category(), src.category()), b))
+    drop = src.payment_feed().where(F.col("batch_date") == F.lit(b))
+    conflicts = (batch_candidates(conform_payment_types(drop)).where(F.col("conflict"))
+                 .select("payment_id", "n_clean"))
+    attempts = facts.fact_attempts(src.payment_feed(), src.rental_feed(), src.inventory(),
+                                   src.staff(), None, b)
+    unmatched = facts.unmatched_payments(attempts).where(F.col("batch_date") == F.lit(b))
+    return {"lost_customers": customer_lost.drop("snapshot_date"),
+            "lost_films": film_lost.drop("snapshot_date"),
+            "ambiguous_films": ambiguous.drop("snapshot_date"),
+            "payment_quarantine": drop.where(quarantine_reason().isNotNull()).select(
+                "*", quarantine_reason().alias("reason")).drop("batch_date"),
+            "payment_conflicts": conflicts,
+            "unmatched_payments": unmatched.drop("batch_date")}
+
+
+def write_batch_reports(wh: Warehouse, src: Sources, batch_date) -> None:
+    """Replace batch B's reports under ``{root}/_reports/{name}/batch_date=B``."""
+    b = as_date(batch_date)
+    for name, df in batch_reports(src, b).items():
+        df.write.mode("overwrite").parquet(f"{wh.path('_reports')}/{name}/batch_date={b}")
+
+
+def upsert_rental_state(wh: Warehouse, src: Sources, first, last=None) -> None:
+    """Merge the rental rows of batches ``first..last`` into the state table.
+
+    A rerun changes nothing.  The merge only ever moves a rental forward, so a
+    correction that withdraws rental rows needs the state rebuilt from the feed
+    (``rental_latest_state``).
+    """
+    first = as_date(first)
+    last = as_date(last) if last is not None else first
+    drop = src.rental_feed().where(F.col("batch_date").between(first, last))
+    rentals.rental_state_table(wh.spark, wh.path("rental_state")).upsert(
+        rentals.state_updates(drop))
+
+
 def run_daily_batch(wh: Warehouse, src: Sources, batch_date, stage_root: str,
                     fail_on_empty: bool = False) -> DataFrame:
     """Load one day end to end and report what each table received.
@@ -309,6 +363,7 @@ def run_daily_batch(wh: Warehouse, src: Sources, batch_date, stage_root: str,
     rows_in = {r["transform"]: r["n_rows"] for r in inputs.collect()}
     rejected = batch_rejects(src, b)
     written = load_range(wh, src, b, b)
+    write_batch_reports(wh, src, b)
     rows = [(t, int(rows_in.get(t, 0)), int(written[t].get(b, 0)), int(rejected.get(t, 0)))
             for t in spec.WAREHOUSE_TABLES]
     return wh.spark.createDataFrame(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.plans.payments import PAYMENT_VALUES, conform_payment_types
-from starload.streaming.drops import MergeTable, read_drops_stream
+from starload.operators.merge import MergeTable
+from starload.streaming.drops import read_drops_stream
 
 TUPLE = ("struct<customer_id: bigint, staff_id: bigint, rental_id: bigint, "
          "amount: decimal(10,2), payment_date: timestamp_ntz>")

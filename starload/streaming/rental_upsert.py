@@ -3,25 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.plans.rentals import rental_version
-from starload.streaming.drops import MergeTable, read_drops_stream
-
-STATE_DDL = ("rental_id bigint, v struct<last_update: timestamp_ntz, has_return: boolean, "
-             "has_inventory: boolean, return_date: timestamp_ntz, inventory_id: bigint, "
-             "rental_date: timestamp_ntz, customer_id: bigint, staff_id: bigint>, "
-             "last_batch_date date")
-
-
-def rental_state_table(spark: SparkSession, path: str, buckets: int = 64) -> MergeTable:
-    """State keyed by rental_id; the winning row is a running maximum, so a late row
-    never overwrites a newer change and a repeated drop changes nothing."""
-    return MergeTable(spark, path, "rental_id", STATE_DDL,
-                      lambda: [F.max("v").alias("v"),
-                               F.max("last_batch_date").alias("last_batch_date")],
-                      buckets)
+from starload.plans.rentals import read_state_table, rental_state_table, state_updates
+from starload.streaming.drops import read_drops_stream
 
 
 def start_rental_upsert(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
@@ -30,9 +15,7 @@ def start_rental_upsert(spark: SparkSession, landing: str, state_path: str, chec
     table = rental_state_table(spark, state_path, buckets)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.groupBy("rental_id").agg(
-            F.max(rental_version()).alias("v"), F.max("batch_date").alias("last_batch_date"))
-        table.upsert(updates)
+        table.upsert(state_updates(batch))
 
     stream = read_drops_stream(spark, landing, "rental_feed", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -41,9 +24,4 @@ def start_rental_upsert(spark: SparkSession, landing: str, state_path: str, chec
 
 
 def read_rental_state(spark: SparkSession, state_path: str) -> DataFrame:
-    state = rental_state_table(spark, state_path).read()
-    return state.select(
-        "rental_id", "v.rental_date", "v.inventory_id", "v.customer_id", "v.return_date",
-        "v.staff_id", "v.last_update",
-        F.when(F.col("v.return_date").isNotNull(), F.lit("returned")).otherwise(F.lit("out"))
-        .alias("status"), "last_batch_date")
+    return read_state_table(rental_state_table(spark, state_path))

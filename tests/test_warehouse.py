@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starload import jobs
-from starload.plans import warehouse
+from starload.plans import rentals, warehouse
 from starload.sources.tables import Sources
 
 FIRST, LAST = dt.date(2026, 3, 1), dt.date(2026, 4, 11)
@@ -45,6 +45,13 @@ def test_rerun_of_a_day_changes_nothing(spark, small_root, scratch):
     assert sorted(first.collect()) == sorted(second.collect())
     for t in before:
         assert sorted(before[t]) == sorted(after[t])
+    state = rentals.read_state_table(rentals.rental_state_table(spark, wh.path("rental_state")))
+    upto = jobs.rental_latest_state(spark, small_root, day)
+    assert _same(state, upto)
+    reports = {name: spark.read.parquet(f"{wh.path('_reports')}/{name}/batch_date={day}")
+               for name in warehouse.REPORTS}
+    assert reports["unmatched_payments"].count() == jobs.unmatched_payments(
+        spark, small_root).where(F.col("batch_date") == F.lit(day)).count()
     staged = spark.read.parquet(f"{scratch}/stage/payment_feed_cleaned/batch_date={day}")
     quarantined = spark.read.parquet(f"{scratch}/stage/payment_feed_quarantine/batch_date={day}")
     drop = src.payment_feed().where(F.col("batch_date") == F.lit(day))
