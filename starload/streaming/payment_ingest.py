@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from starload.plans import facts
+from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
 from starload.plans.warehouse import Warehouse, load_range
 from starload.sources.tables import Sources
 from starload.streaming.drops import read_drops, read_drops_stream
@@ -30,6 +31,7 @@ from starload.streaming.drops import read_drops, read_drops_stream
 ARRIVALS = "_arrivals"
 INGESTED = "_ingested"
 UNMATCHED = "_unmatched"
+REJECTED = "_rejected"
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -39,6 +41,17 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
         return spark.createDataFrame([], ddl)
 
 
+def rejected_payments(payments: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Payment rows of the drops ``first..last`` refused before any join: quarantined
+    rows with their reason, and rows of ids sent with differing values in one drop."""
+    drops = payments.where(F.col("batch_date").between(first, last))
+    quarantined = drops.where(quarantine_reason().isNotNull()).select(
+        "batch_date", "payment_id", quarantine_reason().alias("reason"))
+    conflicting = (batch_candidates(conform_payment_types(drops)).where(F.col("conflict"))
+                   .select("batch_date", "payment_id", F.lit("conflict").alias("reason")))
+    return quarantined.unionByName(conflicting)
+
+
 def plan_days(arrived: list[tuple[str, dt.date]], ingested: set[dt.date]
               ) -> tuple[list[dt.date], dt.date | None, dt.date | None]:
     """(new payment days ready to load, first and last day of the range to (re)load)."""
@@ -84,6 +97,9 @@ def start_fact_ingest(spark: SparkSession, landing: str, warehouse_root: str, ch
         (facts.unmatched_payments(attempts).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
          .parquet(wh.path(UNMATCHED)))
+        (rejected_payments(src.payment_feed(), first, last).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
+         .parquet(wh.path(REJECTED)))
         spark.createDataFrame([(d,) for d in ready], "batch_date date").write.mode(
             "overwrite").parquet(f"{ingested_path}/epoch={epoch_id}")
 
@@ -101,6 +117,11 @@ def read_facts(spark: SparkSession, warehouse_root: str) -> DataFrame:
     return Warehouse(spark, warehouse_root).read("fact_sale")
 
 
+def read_rejected(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    return _read_or_empty(spark, Warehouse(spark, warehouse_root).path(REJECTED),
+                          "payment_id bigint, reason string, batch_date date")
+
+
 def read_unmatched(spark: SparkSession, warehouse_root: str) -> DataFrame:
     return _read_or_empty(spark, Warehouse(spark, warehouse_root).path(UNMATCHED),
                           "payment_id bigint, rental_id bigint, reason string, "
