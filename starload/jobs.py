@@ -429,9 +429,7 @@ def _validate(spark, root, feed, batch_date, stage_root):
     stage_root = stage_root or work_dir(spark, "staging")
     b = as_date(batch_date)
     warehouse.validate_and_stage(src, b, stage_root)
-    staged = spark.read.parquet(f"{stage_root}/{feed}_cleaned/batch_date={b}")
-    return staged.select(*[c for c in spec.SOURCE_COLUMNS[feed] if c != "batch_date"],
-                         F.lit(b).alias("batch_date"))
+    return warehouse.read_staged(spark, stage_root, feed, b)
 
 
 def sales_by_category_country_month(spark: SparkSession, root: str) -> DataFrame:

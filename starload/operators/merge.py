@@ -20,28 +20,42 @@ class MergeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, ddl: str,
-                 merge: Callable[[], list[Column]], buckets: int = 64):
+                 merge: Callable[[], list[Column]], buckets: int | None = None):
         self.spark, self.path, self.key, self.ddl = spark, path, key, ddl
-        self.merge, self.buckets = merge, buckets
+        # By default as many buckets as shuffle partitions, which a cluster sizes
+        # to its data; the count is fixed once the table has been written.
+        self.merge = merge
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(self.ddl + ", bucket int").parquet(self.path)
         except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
             return self.spark.createDataFrame([], self.ddl + ", bucket int")
+        return stored
 
     def upsert(self, updates: DataFrame) -> None:
         updates = updates.withColumn("bucket", self._bucket())
         touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         if not touched:
             return
-        current = self.read().where(F.col("bucket").isin(touched))
-        merged = (current.unionByName(updates).groupBy(self.key, "bucket").agg(*self.merge()))
-        # The buckets are read and rewritten by one job, so the merged rows are
-        # materialised in the checkpoint folder first.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored = self._stored()
+        rows = updates if stored is None else stored.where(
+            F.col("bucket").isin(touched)).unionByName(updates)
+        merged = rows.groupBy(self.key, "bucket").agg(*self.merge())
+        if stored is not None:
+            # The buckets are read and rewritten by one job, so the merged rows
+            # are materialised in the checkpoint folder first.
+            merged = merged.checkpoint(eager=True)
+        # One writer per bucket keeps each bucket folder to one file.
+        (merged.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))

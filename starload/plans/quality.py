@@ -142,7 +142,8 @@ def fact_reference_violations(facts: DataFrame, customers: DataFrame, films: Dat
         F.struct(F.lit("customer").alias("reference"),
                  F.col("customer_id").cast("string").alias("value")),
         F.struct(F.lit("film").alias("reference"), F.col("film_id").cast("string").alias("value")),
-        F.struct(F.lit("store").alias("reference"), F.col("store_id").cast("string").alias("value")),
+        F.struct(F.lit("store").alias("reference"),
+                 F.col("store_id").cast("string").alias("value")),
         F.struct(F.lit("payment_date").alias("reference"), day("payment_date").alias("value")),
         F.struct(F.lit("rental_date").alias("reference"), day("rental_date").alias("value")),
         F.struct(F.lit("return_date").alias("reference"), day("return_date").alias("value")))

@@ -39,7 +39,8 @@ RENTAL_STATE_DDL = (
     "rental_date: timestamp_ntz, customer_id: bigint, staff_id: bigint>, last_batch_date date")
 
 
-def rental_state_table(spark: SparkSession, path: str, buckets: int = 64) -> MergeTable:
+def rental_state_table(spark: SparkSession, path: str, buckets: int | None = None
+                       ) -> MergeTable:
     """State table keyed by rental_id, updated by merging batches of rental rows.
 
     The winning row is a running maximum, so a late row never overwrites a
@@ -226,7 +227,8 @@ kept AS (
               / 86400) AS INTEGER) AS days_kept
   FROM s JOIN inventory i ON i.inventory_id = s.inventory_id
          JOIN allowed a ON a.film_id = i.film_id)
-SELECT rental_id, customer_id, film_id, status, days_kept, days_kept - rental_duration AS days_overdue
+SELECT rental_id, customer_id, film_id, status, days_kept,
+       days_kept - rental_duration AS days_overdue
 FROM kept WHERE days_kept > rental_duration
 """
 

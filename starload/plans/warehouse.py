@@ -24,14 +24,17 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starload import spec
 from starload.functions.calendar import calendar_columns
+from starload.functions.missing import any_missing
 from starload.operators.checks import check_nonempty
-from starload.plans import calendar, customers, facts, films, quality, rentals, stores
+from starload.operators.profile import missing_profile
+from starload.plans import calendar, customers, facts, films, rentals, stores
 from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
 from starload.plans.reports import with_period
 from starload.sources.tables import Sources, as_date, snapshot_in_force
@@ -137,7 +140,8 @@ class Warehouse:
 # ------------------------------------------------------------------ range loads
 
 def table_deltas(wh: Warehouse, src: Sources, first, last,
-                 tables: list[str] | None = None) -> dict[str, DataFrame]:
+                 tables: list[str] | None = None,
+                 attempts: DataFrame | None = None) -> dict[str, DataFrame]:
     """Rows each table receives from batches ``first..last``, given what is stored before.
 
     Only the requested tables are planned, so a fact-only load needs no
@@ -167,15 +171,22 @@ def table_deltas(wh: Warehouse, src: Sources, first, last,
         out["dim_customer"] = customers.customer_versions(
             in_range, seed=wh.read("dim_customer", before=first))
     if "fact_sale" in tables:
-        loaded = wh.read("fact_sale", before=first).select("payment_id")
-        out["fact_sale"] = facts.build_facts(src.payment_feed(), src.rental_feed(),
-                                             src.inventory(), src.staff(), first, last,
-                                             loaded_before=loaded)
+        if attempts is None:
+            attempts = range_attempts(wh, src, first, last)
+        out["fact_sale"] = facts.facts_from_attempts(attempts)
     return out
 
 
+def range_attempts(wh: Warehouse, src: Sources, first, last) -> DataFrame:
+    """Fact attempts of batches ``first..last`` against the facts stored before them."""
+    loaded = wh.read("fact_sale", before=first).select("payment_id")
+    return facts.fact_attempts(src.payment_feed(), src.rental_feed(), src.inventory(),
+                               src.staff(), first, last, loaded_before=loaded)
+
+
 def load_range(wh: Warehouse, src: Sources, first, last,
-               tables: list[str] | None = None) -> dict[str, dict[dt.date, int]]:
+               tables: list[str] | None = None,
+               attempts: DataFrame | None = None) -> dict[str, dict[dt.date, int]]:
     """Load batches ``first..last`` (dimensions before the fact) and log them complete.
 
     Each table's rows for the range are written with one dynamic-partition
@@ -188,7 +199,7 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     tables = tables or spec.WAREHOUSE_TABLES
     upsert_rental_state(wh, src, first, last)
     previous = wh.logged_counts(first, last)
-    deltas = table_deltas(wh, src, first, last, tables)
+    deltas = table_deltas(wh, src, first, last, tables, attempts)
     written = {table: wh.write_batches(table, deltas[table]) for table in tables}
     for table in tables:
         stale = [d for d, n in previous.get(table, {}).items() if n and d not in written[table]]
@@ -245,23 +256,44 @@ def backfill(wh: Warehouse, src: Sources, first, last, chunk_days: int | None =
 def validate_and_stage(src: Sources, batch_date, stage_root: str) -> dict[str, DataFrame]:
     """Profile both feeds' drops, stage the clean rows and keep the quarantine.
 
-    The staged copy and quarantine of batch B replace any earlier copy of B
-    (``{stage_root}/{feed}_cleaned/batch_date=B``); the raw feed is only read.
+    Clean and quarantined rows of batch B are written in one job, as
+    ``{stage_root}/{feed}/batch_date=B/kind=cleaned|quarantine``, replacing any
+    earlier copy of B; the profile goes to ``{feed}_profile/batch_date=B``.  The
+    raw feed is only read.
     """
     b = as_date(batch_date)
     profiles = {}
     for feed, required in (("payment_feed", spec.PAYMENT_REQUIRED),
                            ("rental_feed", spec.RENTAL_REQUIRED)):
-        clean, quarantine, profile = quality.validate_feed(src.table(feed), required, b)
-        for suffix, df in (("cleaned", clean), ("quarantine", quarantine),
-                           ("profile", profile)):
-            df.drop("batch_date").write.mode("overwrite").parquet(
-                f"{stage_root.rstrip('/')}/{feed}_{suffix}/batch_date={b}")
+        drop = src.table(feed).where(F.col("batch_date") == F.lit(b))
+        bad = any_missing(drop.schema, required)
+        staged = drop.drop("batch_date").withColumn(
+            "kind", F.when(bad, F.lit("quarantine")).otherwise(F.lit("cleaned")))
+        (staged.write.mode("overwrite").partitionBy("kind")
+         .parquet(f"{stage_root.rstrip('/')}/{feed}/batch_date={b}"))
+        profile = missing_profile(drop, ["batch_date"]).drop("batch_date")
+        profile.write.mode("overwrite").parquet(
+            f"{stage_root.rstrip('/')}/{feed}_profile/batch_date={b}")
         profiles[feed] = profile
     return profiles
 
 
-def batch_inputs(src: Sources, batch_date) -> dict[str, DataFrame]:
+def read_staged(spark: SparkSession, stage_root: str, feed: str, batch_date,
+                kind: str = "cleaned") -> DataFrame:
+    """The staged clean (or quarantined) rows of one batch, with ``batch_date``."""
+    b = as_date(batch_date)
+    ddl = ", ".join(p for p in spec.SOURCE_DDL[feed].split(", ")
+                    if not p.startswith("batch_date"))
+    try:
+        rows = spark.read.schema(ddl).parquet(
+            f"{stage_root.rstrip('/')}/{feed}/batch_date={b}/kind={kind}")
+    except AnalysisException:
+        rows = spark.createDataFrame([], ddl)
+    return rows.withColumn("batch_date", F.lit(b))
+
+
+def batch_inputs(src: Sources, batch_date, attempts: DataFrame | None = None
+                 ) -> dict[str, DataFrame]:
     """Each table's transform output for one batch, before comparison with the warehouse."""
     b = as_date(batch_date)
     pay, ren = src.payment_feed(), src.rental_feed()
@@ -269,7 +301,8 @@ def batch_inputs(src: Sources, batch_date) -> dict[str, DataFrame]:
     drop_r = ren.where(F.col("batch_date") == F.lit(b))
     film_rows = films.built_film_rows(src.film(), src.film_language(), src.film_category(),
                                       src.category())
-    attempts = facts.fact_attempts(pay, ren, src.inventory(), src.staff(), b, b)
+    if attempts is None:
+        attempts = facts.fact_attempts(pay, ren, src.inventory(), src.staff(), b, b)
     return {
         "dim_date": calendar.candidate_dates(drop_p, drop_r).select("date").distinct(),
         "dim_film": snapshot_in_force(film_rows, b),
@@ -297,41 +330,66 @@ def batch_rejects(src: Sources, batch_date) -> dict[str, int]:
     return {r["t"]: int(r["n"]) for r in counts}
 
 
-REPORTS = ["lost_customers", "lost_films", "ambiguous_films", "payment_quarantine",
-           "payment_conflicts", "unmatched_payments"]
+REPORT_DDL = "report string, id bigint, ref_id bigint, reason string"
 
 
-def batch_reports(src: Sources, batch_date) -> dict[str, DataFrame]:
-    """What batch B could not load, for inspection: rows lost in dimension joins,
-    films with several built rows, quarantined and conflicting payments, and clean
-    payments that found no rental, copy or staff member."""
+def batch_exceptions(src: Sources, batch_date, attempts: DataFrame) -> DataFrame:
+    """Everything batch B could not load, in one long table for inspection.
+
+    ``report`` is one of ``lost_customer`` (renter dropped by the address or
+    city join; ``ref_id`` the address), ``lost_film`` (no language or
+    category), ``ambiguous_film`` (several built rows), ``quarantined_payment``
+    and ``conflicting_payment`` (``ref_id`` the rental), and
+    ``unmatched_payment`` (clean, not yet loaded, but no rental, copy or staff).
+    """
     b = as_date(batch_date)
-    customer_lost = snapshot_in_force(customers.lost_customers(
+    lost_c = snapshot_in_force(customers.lost_customers(
         src.renter(), src.address(), src.city()), b)
-    film_lost = snapshot_in_force(films.lost_films(
+    lost_f = snapshot_in_force(films.lost_films(
         src.film(), src.film_language(), src.film_category(), src.category()), b)
     _, ambiguous = films.split_ambiguous(snapshot_in_force(films.built_film_rows(
         src.film(), src.film_language(), src.film_category(), src.category()), b))
     drop = src.payment_feed().where(F.col("batch_date") == F.lit(b))
-    conflicts = (batch_candidates(conform_payment_types(drop)).where(F.col("conflict"))
-                 .select("payment_id", "n_clean"))
-    attempts = facts.fact_attempts(src.payment_feed(), src.rental_feed(), src.inventory(),
-                                   src.staff(), None, b)
+    conflicts = batch_candidates(conform_payment_types(drop)).where(F.col("conflict"))
     unmatched = facts.unmatched_payments(attempts).where(F.col("batch_date") == F.lit(b))
-    return {"lost_customers": customer_lost.drop("snapshot_date"),
-            "lost_films": film_lost.drop("snapshot_date"),
-            "ambiguous_films": ambiguous.drop("snapshot_date"),
-            "payment_quarantine": drop.where(quarantine_reason().isNotNull()).select(
-                "*", quarantine_reason().alias("reason")).drop("batch_date"),
-            "payment_conflicts": conflicts,
-            "unmatched_payments": unmatched.drop("batch_date")}
+    parts = [
+        lost_c.select(F.lit("lost_customer").alias("report"), F.col("customer_id").alias("id"),
+                      F.col("address_id").alias("ref_id"), "reason"),
+        lost_f.select(F.lit("lost_film").alias("report"), F.col("film_id").alias("id"),
+                      F.lit(None).cast("bigint").alias("ref_id"), "reason"),
+        ambiguous.select(F.lit("ambiguous_film").alias("report"), F.col("film_id").alias("id"),
+                         F.lit(None).cast("bigint").alias("ref_id"),
+                         F.col("category").alias("reason")),
+        drop.where(quarantine_reason().isNotNull()).select(
+            F.lit("quarantined_payment").alias("report"), F.col("payment_id").alias("id"),
+            F.col("rental_id").alias("ref_id"), quarantine_reason().alias("reason")),
+        conflicts.select(F.lit("conflicting_payment").alias("report"),
+                         F.col("payment_id").alias("id"), F.lit(None).cast("bigint")
+                         .alias("ref_id"), F.lit("conflict").alias("reason")),
+        unmatched.select(F.lit("unmatched_payment").alias("report"),
+                         F.col("payment_id").alias("id"), F.col("rental_id").alias("ref_id"),
+                         "reason"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def write_batch_reports(wh: Warehouse, src: Sources, batch_date) -> None:
-    """Replace batch B's reports under ``{root}/_reports/{name}/batch_date=B``."""
+def write_batch_exceptions(wh: Warehouse, src: Sources, batch_date, attempts: DataFrame
+                           ) -> None:
+    """Replace batch B's exceptions under ``{root}/_exceptions/batch_date=B``."""
     b = as_date(batch_date)
-    for name, df in batch_reports(src, b).items():
-        df.write.mode("overwrite").parquet(f"{wh.path('_reports')}/{name}/batch_date={b}")
+    batch_exceptions(src, b, attempts).write.mode("overwrite").parquet(
+        f"{wh.path('_exceptions')}/batch_date={b}")
+
+
+def read_exceptions(wh: Warehouse) -> DataFrame:
+    try:
+        return wh.spark.read.schema(REPORT_DDL + ", batch_date date").parquet(
+            wh.path("_exceptions"))
+    except AnalysisException:
+        return wh.spark.createDataFrame([], REPORT_DDL + ", batch_date date")
 
 
 def upsert_rental_state(wh: Warehouse, src: Sources, first, last=None) -> None:
@@ -359,11 +417,17 @@ def run_daily_batch(wh: Warehouse, src: Sources, batch_date, stage_root: str,
     """
     b = as_date(batch_date)
     validate_and_stage(src, b, stage_root)
-    inputs = check_nonempty(batch_inputs(src, b), fail=fail_on_empty)
-    rows_in = {r["transform"]: r["n_rows"] for r in inputs.collect()}
-    rejected = batch_rejects(src, b)
-    written = load_range(wh, src, b, b)
-    write_batch_reports(wh, src, b)
+    # The batch's fact attempts feed the checks, the load and the exception
+    # report; they are one day's rows, kept for the length of the run.
+    attempts = range_attempts(wh, src, b, b).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inputs = check_nonempty(batch_inputs(src, b, attempts), fail=fail_on_empty)
+        rows_in = {r["transform"]: r["n_rows"] for r in inputs.collect()}
+        rejected = batch_rejects(src, b)
+        written = load_range(wh, src, b, b, attempts=attempts)
+        write_batch_exceptions(wh, src, b, attempts)
+    finally:
+        attempts.unpersist()
     rows = [(t, int(rows_in.get(t, 0)), int(written[t].get(b, 0)), int(rejected.get(t, 0)))
             for t in spec.WAREHOUSE_TABLES]
     return wh.spark.createDataFrame(

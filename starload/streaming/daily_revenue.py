@@ -21,14 +21,15 @@ TUPLE = ("struct<customer_id: bigint, staff_id: bigint, rental_id: bigint, "
 STATE_DDL = f"payment_id bigint, lo {TUPLE}, hi {TUPLE}"
 
 
-def payment_state_table(spark: SparkSession, path: str, buckets: int = 64) -> MergeTable:
+def payment_state_table(spark: SparkSession, path: str, buckets: int | None = None
+                        ) -> MergeTable:
     return MergeTable(spark, path, "payment_id", STATE_DDL,
                       lambda: [F.min("lo").alias("lo"), F.max("hi").alias("hi")], buckets)
 
 
 def start_daily_revenue(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int | None = None) -> StreamingQuery:
     table = payment_state_table(spark, state_path, buckets)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:

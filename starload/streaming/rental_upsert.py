@@ -11,7 +11,7 @@ from starload.streaming.drops import read_drops_stream
 
 def start_rental_upsert(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int | None = None) -> StreamingQuery:
     table = rental_state_table(spark, state_path, buckets)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:

@@ -11,7 +11,8 @@ from starload.sources import files
 
 
 def test_csv_stage_round_trip_replaces_copy(spark, scratch):
-    df = spark.createDataFrame([(1, "00501", None), (2, "x", "y")], "id bigint, pc string, z string")
+    df = spark.createDataFrame([(1, "00501", None), (2, "x", "y")],
+                               "id bigint, pc string, z string")
     path = files.csv_stage_write(df, scratch, "address", "2026-03-01")
     files.csv_stage_write(df, scratch, "address", "2026-03-01")
     back = files.csv_scan_text(spark, path, ["id", "pc"])

@@ -48,12 +48,12 @@ def test_rerun_of_a_day_changes_nothing(spark, small_root, scratch):
     state = rentals.read_state_table(rentals.rental_state_table(spark, wh.path("rental_state")))
     upto = jobs.rental_latest_state(spark, small_root, day)
     assert _same(state, upto)
-    reports = {name: spark.read.parquet(f"{wh.path('_reports')}/{name}/batch_date={day}")
-               for name in warehouse.REPORTS}
-    assert reports["unmatched_payments"].count() == jobs.unmatched_payments(
-        spark, small_root).where(F.col("batch_date") == F.lit(day)).count()
-    staged = spark.read.parquet(f"{scratch}/stage/payment_feed_cleaned/batch_date={day}")
-    quarantined = spark.read.parquet(f"{scratch}/stage/payment_feed_quarantine/batch_date={day}")
+    exceptions = warehouse.read_exceptions(wh).where(F.col("batch_date") == F.lit(day))
+    assert exceptions.where(F.col("report") == "unmatched_payment").count() == \
+        jobs.unmatched_payments(spark, small_root).where(F.col("batch_date") == F.lit(day)).count()
+    staged = warehouse.read_staged(spark, f"{scratch}/stage", "payment_feed", day)
+    quarantined = warehouse.read_staged(spark, f"{scratch}/stage", "payment_feed", day,
+                                        "quarantine")
     drop = src.payment_feed().where(F.col("batch_date") == F.lit(day))
     assert staged.count() + quarantined.count() == drop.count()
 
