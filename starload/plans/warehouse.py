@@ -132,6 +132,31 @@ class Warehouse:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_date").parquet(self.path(LOG_TABLE)))
 
+    def create_tables(self, reset: bool = False) -> None:
+        """Create the typed, empty star tables; with ``reset`` empty existing ones too.
+
+        Each table is a Parquet folder partitioned by ``insert_date``; writing an
+        empty frame with the declared schema lays it down without rows.
+        """
+        for table in [*spec.WAREHOUSE_TABLES, LOG_TABLE]:
+            ddl = LOG_DDL if table == LOG_TABLE else spec.WAREHOUSE_DDL[table]
+            part = "batch_date" if table == LOG_TABLE else "insert_date"
+            exists = True
+            try:
+                self.spark.read.schema(ddl).parquet(self.path(table)).limit(0).collect()
+            except AnalysisException:
+                exists = False
+            if exists and not reset:
+                continue
+            (self._empty(ddl).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(part)
+             .parquet(self.path(table)))
+
+    def register_views(self, prefix: str = "") -> None:
+        """Expose every star table as a temporary view for SQL users."""
+        for table in spec.WAREHOUSE_TABLES:
+            self.read(table).createOrReplaceTempView(f"{prefix}{table}")
+
     def completed_days(self) -> list[dt.date]:
         return sorted(r["batch_date"] for r in
                       self.read(LOG_TABLE).select("batch_date").distinct().collect())
@@ -269,8 +294,8 @@ def validate_and_stage(src: Sources, batch_date, stage_root: str) -> dict[str, D
         bad = any_missing(drop.schema, required)
         staged = drop.drop("batch_date").withColumn(
             "kind", F.when(bad, F.lit("quarantine")).otherwise(F.lit("cleaned")))
-        (staged.write.mode("overwrite").partitionBy("kind")
-         .parquet(f"{stage_root.rstrip('/')}/{feed}/batch_date={b}"))
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("kind").parquet(f"{stage_root.rstrip('/')}/{feed}/batch_date={b}"))
         profile = missing_profile(drop, ["batch_date"]).drop("batch_date")
         profile.write.mode("overwrite").parquet(
             f"{stage_root.rstrip('/')}/{feed}_profile/batch_date={b}")

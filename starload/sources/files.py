@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.relational import conform_types
+
 log = logging.getLogger(__name__)
 
 
@@ -28,6 +30,18 @@ def csv_scan_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
 
 
+def csv_scan_typed(spark: SparkSession, path: str, ddl: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejected raw rows) of a headered CSV bound by header name.
+
+    Values are read as text, then converted with ``conform_types``: a value
+    that does not fit its declared type rejects the row instead of silently
+    becoming NULL, and an integer key written ``1.0`` is accepted as 1.
+    """
+    schema = spark.createDataFrame([], ddl).schema
+    text = csv_scan_text(spark, path, [f.name for f in schema.fields])
+    return conform_types(text, schema)
+
+
 def csv_stage_write(df: DataFrame, root: str, table: str, batch_date) -> str:
     """Write a headered staged copy ``{root}/{table}_cleaned/batch_date=B``.
 

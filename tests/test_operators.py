@@ -111,3 +111,16 @@ def test_profiles_count_every_column_and_copies(spark):
     counts = feed_counts(df, "batch_date", "id").first()
     assert (counts["n_rows"], counts["n_ids"], counts["n_null_ids"], counts["n_copies"]) == \
         (3, 1, 1, 1)
+
+
+def test_csv_scan_typed_rejects_values_that_do_not_fit(spark, scratch):
+    # Made-up export rows for the test, written as text.
+    rows = [("1", "00501", "4.99"), ("1.0", "00502", "2.00"), ("1.5", "x", "1"),
+            ("x", "y", "2")]
+    spark.createDataFrame(rows, "id string, postal string, rate string").write.option(
+        "header", True).csv(f"{scratch}/in")
+    good, bad = files.csv_scan_typed(spark, f"{scratch}/in",
+                                     "id bigint, postal string, rate decimal(10,2)")
+    assert sorted((r["id"], r["postal"]) for r in good.collect()) == [(1, "00501"),
+                                                                      (1, "00502")]
+    assert sorted(r["id"] for r in bad.collect()) == ["1.5", "x"]

@@ -102,3 +102,16 @@ def test_period_layout_reads_back_one_period(spark, small_root, scratch):
     assert back.count() == facts.count()
     one = warehouse.read_fact_periods(spark, path, "2026-H1")
     assert one.where(F.month("payment_date") > 6).count() == 0
+
+
+def test_create_and_reset_tables(spark, small_root, scratch):
+    wh = warehouse.Warehouse(spark, f"{scratch}/wh")
+    wh.create_tables()
+    assert all(wh.read(t).count() == 0 for t in ("dim_date", "fact_sale"))
+    warehouse.backfill(wh, Sources(spark, small_root), FIRST, dt.date(2026, 3, 3))
+    wh.create_tables()
+    assert wh.read("fact_sale").count() > 0
+    wh.register_views("wh_")
+    assert spark.sql("SELECT count(*) FROM wh_fact_sale").first()[0] > 0
+    wh.create_tables(reset=True)
+    assert wh.read("fact_sale").count() == 0 and wh.completed_days() == []
