@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def clean_text(col: Column) -> Column:
     """Trim blanks at both ends; case and Unicode form are kept as exported."""
     return F.trim(col)
-
-
-def as_key_text(col: Column) -> Column:
-    """Render an id, date or timestamp for a text key (``NULL`` stays NULL)."""
-    return col.cast("string")

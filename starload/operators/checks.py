@@ -71,12 +71,6 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: Column,
     return keyed.join(parents, "_ref", "left_anti")
 
 
-def check_text_width(df: DataFrame, column: str, limit: int) -> Column:
-    """Trimmed length in code points when it exceeds ``limit``, else NULL."""
-    n = F.char_length(F.trim(F.col(column)))
-    return F.when(n > limit, n)
-
-
 def check_partition_range(df: DataFrame, ts_col: str,
                           ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
     """Rows whose timestamp lies in no ``[from, to)`` range."""

@@ -248,11 +248,6 @@ def replay(wh: Warehouse, src: Sources, first, last) -> dict[str, dict[dt.date,
     return load_range(wh, src, first, last)
 
 
-def report_frame(spark: SparkSession, report: dict[str, dict[dt.date, int]]) -> DataFrame:
-    rows = [(d, table, n) for table, per_day in report.items() for d, n in per_day.items()]
-    return spark.createDataFrame(rows, "batch_date date, table_name string, rows_written bigint")
-
-
 def backfill(wh: Warehouse, src: Sources, first, last, chunk_days: int | None = None
              ) -> DataFrame:
     """Load every day from ``first`` to ``last`` in date order, resuming after a stop.

@@ -122,13 +122,3 @@ def snapshot_in_force(snapshots: DataFrame, as_of, column: str = "snapshot_date"
     upto = snapshots.where(F.col(column) <= F.lit(as_date(as_of)))
     newest = upto.agg(F.max(column).alias("_newest"))
     return upto.join(newest, F.col(column) == F.col("_newest"), "left_semi")
-
-
-def feed_days(*feeds: DataFrame, column: str = "batch_date") -> DataFrame:
-    """Every calendar day from the first to the last drop of the given feeds, as ``day``."""
-    bounds = None
-    for feed in feeds:
-        part = feed.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-        bounds = part if bounds is None else bounds.unionByName(part)
-    span = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return span.select(F.explode(F.sequence("lo", "hi")).alias("day"))

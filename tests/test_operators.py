@@ -124,3 +124,33 @@ def test_csv_scan_typed_rejects_values_that_do_not_fit(spark, scratch):
     assert sorted((r["id"], r["postal"]) for r in good.collect()) == [(1, "00501"),
                                                                       (1, "00502")]
     assert sorted(r["id"] for r in bad.collect()) == ["1.5", "x"]
+
+
+def test_small_relational_helpers(spark, scratch):
+    df = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, None, 3.0)],
+                               "id bigint, v string, x double")
+    assert relational.project_rename(df, {"key": "id"}).columns == ["key"]
+    assert relational.filter_not_null(df, ["v"]).count() == 2
+    assert relational.drop_incomplete(df).count() == 0
+    assert relational.drop_incomplete(df, ["v"]).count() == 2
+    assert relational.distinct_rows(df).count() == 2
+    assert relational.row_count(df).first()["n"] == 3
+    stamped = relational.stamp_batch(df, "2026-03-01")
+    assert stamped.select("insert_date").distinct().first()[0] == dt.date(2026, 3, 1)
+    names = spark.createDataFrame([(1, "one")], "id bigint, name string")
+    assert relational.lookup_join(df, [(names, "id")]).count() == 2
+    assert relational.anti_join_key(df, names, ["id"]).count() == 1
+    out = relational.sql_over_views(spark, "SELECT count(*) AS n FROM t WHERE id = 1", t=df)
+    assert out.first()["n"] == 2
+    shared = relational.cache_shared(df, ["id"])
+    assert shared.columns == ["id"] and shared.count() == 3
+    shared.unpersist()
+    assert [r["id"] for r in files.preview(df, ["id"], 1).collect()] == [1]
+    written = []
+    assert files.write_if_nonempty(df.limit(0), written.append) is False
+    assert files.write_if_nonempty(df, written.append) is True and len(written) == 1
+    files.clustered_write(df, f"{scratch}/clustered", ["id"], partitions=2)
+    assert spark.read.parquet(f"{scratch}/clustered").count() == 3
+    df.write.option("header", True).csv(f"{scratch}/csv")
+    inferred = files.csv_scan_inferred(spark, f"{scratch}/csv")
+    assert dict(inferred.dtypes)["id"] == "int"
