@@ -115,3 +115,21 @@ def test_create_and_reset_tables(spark, small_root, scratch):
     assert spark.sql("SELECT count(*) FROM wh_fact_sale").first()[0] > 0
     wh.create_tables(reset=True)
     assert wh.read("fact_sale").count() == 0 and wh.completed_days() == []
+
+
+def test_daily_report_agrees_with_single_table_jobs(spark, small_root, scratch):
+    day = dt.date(2026, 3, 15)
+    report = {r["table_name"]: r for r in jobs.run_daily_batch(
+        spark, small_root, day, warehouse_root=f"{scratch}/wh").collect()}
+    loads = {"dim_date": jobs.load_dim_date, "dim_film": jobs.load_dim_film,
+             "dim_store": jobs.load_dim_store, "dim_customer": jobs.load_dim_customer,
+             "fact_sale": jobs.load_fact_sale}
+    for table, job in loads.items():
+        assert report[table]["rows_written"] == job(spark, small_root, day).count(), table
+    checks = {r["transform"]: r["n_rows"] for r in
+              jobs.check_nonempty(spark, small_root, day).collect()}
+    assert {t: report[t]["rows_in"] for t in checks} == checks
+    rec = jobs.daily_reconciliation(spark, small_root).where(
+        F.col("batch_date") == F.lit(day)).first()
+    assert report["fact_sale"]["rows_rejected"] == rec["n_quarantined"] + rec["n_conflict"]
+    assert report["fact_sale"]["rows_written"] == rec["n_loaded"]
