@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.asof import interval_join, version_intervals
+from starload.plans.customers import SCD2_REBUILD_FROM_SNAPSHOTS_SQL
+from starload.plans.facts import REBUILD_FACT_SALE_SQL
+from starload.plans.films import FILM_VERSIONS_SQL
 
 
 def attach_version(facts: DataFrame, versions: DataFrame, key: str, attrs: list[str],
@@ -34,3 +37,27 @@ def star_query(facts: DataFrame, dims: dict[str, tuple[DataFrame, str, list[str]
     for prefix, (versions, key, attrs) in dims.items():
         out = attach_version(out, versions, key, attrs, day, prefix)
     return out.groupBy(*by).agg(*measures)
+
+
+def _version_lookup_sql(alias: str, versions_sql: str, key: str, attr: str) -> str:
+    return f"""LEFT JOIN LATERAL (
+    SELECT {attr} FROM ({versions_sql}) v WHERE v.{key} = f.{key}
+    ORDER BY (insert_date <= CAST(f.payment_date AS DATE)) DESC,
+             CASE WHEN insert_date <= CAST(f.payment_date AS DATE) THEN insert_date END DESC,
+             insert_date
+    LIMIT 1) {alias} ON TRUE"""
+
+
+# Reference SQL (DuckDB dialect): each fact with the film's category and the
+# customer's country in force on the payment day, summed per month.
+SALES_BY_CATEGORY_COUNTRY_MONTH_SQL = f"""
+WITH f AS ({REBUILD_FACT_SALE_SQL})
+SELECT fv.category, cv.country, CAST(year(f.payment_date) AS INTEGER) AS year,
+       CAST(month(f.payment_date) AS INTEGER) AS month, count(*) AS n_sales,
+       count(DISTINCT f.customer_id) AS n_customers,
+       CAST(sum(f.sale_amount) AS DECIMAL(20,2)) AS revenue
+FROM f
+{_version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id", "category")}
+{_version_lookup_sql("cv", SCD2_REBUILD_FROM_SNAPSHOTS_SQL, "customer_id", "country")}
+GROUP BY ALL
+"""
