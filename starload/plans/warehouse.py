@@ -88,20 +88,29 @@ class Warehouse:
             out.setdefault(r["table_name"], {})[r["batch_date"]] = r["n"]
         return out
 
-    def write_batches(self, table: str, rows: DataFrame) -> set[dt.date]:
+    def write_batches(self, table: str, rows: DataFrame,
+                      days: list[dt.date] | None = None) -> dict[dt.date, int]:
         """Overwrite the batches present in ``rows`` (dynamic partition overwrite).
 
-        Returns the batches written, observed during the write itself (a set
-        bounded by the number of days in the range), so no second pass over
-        the rows is needed.
+        Returns rows written per batch, observed during the write itself, so
+        no second pass over the rows is needed.  With ``days`` (a bounded
+        list, the range being loaded) each day gets its own counter;
+        otherwise the set of days written is observed and counts are 0/1 flags.
         """
         ddl_cols = [c.split(" ")[0] for c in spec.WAREHOUSE_DDL[table].split(", ")]
         seen = Observation(f"written_{table}")
-        observed = rows.select(*ddl_cols).observe(
-            seen, F.collect_set("insert_date").alias("days"))
+        if days:
+            metrics = [F.count_if(F.col("insert_date") == F.lit(d)).alias(f"d{i}")
+                       for i, d in enumerate(days)]
+        else:
+            metrics = [F.collect_set("insert_date").alias("days")]
+        observed = rows.select(*ddl_cols).observe(seen, *metrics)
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("insert_date").parquet(self.path(table)))
-        return set(seen.get.get("days") or [])
+        got = seen.get
+        if days:
+            return {d: int(got.get(f"d{i}") or 0) for i, d in enumerate(days)}
+        return {d: 1 for d in (got.get("days") or [])}
 
     def stored_counts(self, tables: list[str], first: dt.date, last: dt.date
                       ) -> dict[str, dict[dt.date, int]]:
@@ -225,11 +234,16 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     upsert_rental_state(wh, src, first, last)
     previous = wh.logged_counts(first, last)
     deltas = table_deltas(wh, src, first, last, tables, attempts)
-    written = {table: wh.write_batches(table, deltas[table]) for table in tables}
+    days = day_range(first, last)
+    # Per-day counters are observed during the writes for ranges of up to a
+    # year; longer backfills count the written partitions afterwards.
+    counted = days if len(days) <= 366 else None
+    written = {table: wh.write_batches(table, deltas[table], counted) for table in tables}
     for table in tables:
-        stale = [d for d, n in previous.get(table, {}).items() if n and d not in written[table]]
+        stale = [d for d, n in previous.get(table, {}).items()
+                 if n and not written[table].get(d)]
         wh.clear_batches(table, stale)
-    stored = wh.stored_counts(tables, first, last)
+    stored = written if counted else wh.stored_counts(tables, first, last)
     report = {t: {d: int(stored[t].get(d, 0)) for d in day_range(first, last)}
               for t in tables}
     wh.mark_complete(report, first, last)

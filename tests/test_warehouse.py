@@ -81,7 +81,7 @@ def test_failed_publication_keeps_previous_mart(spark, small_root, scratch):
     shown = mart.read().count()
 
     class Broken(warehouse.Warehouse):
-        def write_batches(self, table, rows):
+        def write_batches(self, table, rows, days=None):
             raise OSError("made-up write failure for the test")
 
     try:
