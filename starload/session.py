@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, ANSI mode stays on (bad casts
@@ -39,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "starload",
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """The path of a fresh folder under the cluster's shared checkpoint folder; its writer makes it.
 
     Jobs that must cut lineage or keep intermediate tables write them under
     ``spark.checkpoint.dir``, which a cluster points at shared storage.  Only a
@@ -53,7 +52,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
         base = tempfile.mkdtemp(prefix="starload-")
         spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no recomputation of what
+    stands before it, and lets several later steps read one result.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
