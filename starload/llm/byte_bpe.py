@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.workers import vectorized
+
 #: How GPT-2 and many later tokenizers cut text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The pattern looks at most so many characters beyond the first of a match, or one beyond its last.
@@ -96,7 +98,7 @@ def encoded(text: str, ranks: bytes) -> Column:
         own = codec(ranks)
         return pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
 
-    return F.arrow_udf(encode, "binary")(text)
+    return vectorized(encode, "binary")(text)
 
 
 def decoded(ids: str, ranks: bytes) -> Column:
@@ -106,7 +108,7 @@ def decoded(ids: str, ranks: bytes) -> Column:
         own = codec(ranks)
         return pa.array([None if r.as_py() is None else own.decode(r.as_py()) for r in rows], pa.binary())
 
-    return F.arrow_udf(decode, "binary")(ids)
+    return vectorized(decode, "binary")(ids)
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, text_column: str = "text",
@@ -139,9 +141,9 @@ def _encoded_in_chunks(texts: DataFrame, ranks: bytes, chunk: int, overlap: int)
     pieces = F.posexplode(F.expr(f"transform(sequence(0, length(text) - 1, {chunk}), "
                                  f"s -> substring(text, s + 1, {chunk + overlap}))"))
     return (texts.select("key", pieces.alias("nth", "piece"))
-            .withColumn("cuts", F.arrow_udf(cut, "array<int>")("piece"))
+            .withColumn("cuts", vectorized(cut, "array<int>")("piece"))
             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("nth", "piece", "cuts"))).alias("chunks"))
-            .select("key", F.arrow_udf(stitch, "binary")("chunks").alias("ids")))
+            .select("key", vectorized(stitch, "binary")("chunks").alias("ids")))
 
 
 def document_token_ids(spark, root: str, ranks_path: str | None = None) -> DataFrame:

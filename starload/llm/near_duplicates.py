@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
 from starload.llm.words import mix, shingles, slices
+from starload.llm.workers import vectorizes
 from starload.session import stored
 
 ROWS = 4
@@ -62,7 +63,7 @@ def merge_registers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def sketch(n_words: int):
     """A column function: text to set size, set digest and registers (null for an empty set)."""
 
-    @F.arrow_udf(SKETCH)
+    @vectorizes(SKETCH)
     def of(texts: pa.Array) -> pa.Array:
         sizes, digests, registers = [], [], []
         for words in slices(texts, lower=True):
@@ -121,7 +122,7 @@ def _matrix(registers: pa.Array | list) -> np.ndarray:
 
 
 def _could_link(percent: int):
-    @F.arrow_udf("boolean")
+    @vectorizes("boolean")
     def of(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
         if not len(a):
             return pa.array([], pa.bool_())
@@ -143,7 +144,7 @@ def _sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 def _linked(percent: int, n_words: int):
     """A column function: whether the full sets of two texts reach the limit."""
 
-    @F.arrow_udf("boolean")
+    @vectorizes("boolean")
     def of(a: pa.Array, b: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(_sets(a, n_words), _sets(b, n_words), strict=True):
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     classes = stored(full.groupBy(*digest).agg(F.min("doc_id").alias("node"),
                                                F.first("registers").alias("registers")), "classes")
     nodes = classes.select("node", F.col("n_shingles").alias("n"), "registers")
-    bands = classes.select("node", F.explode(_bands()).alias("bucket"))
+    bands = classes.select("node", F.posexplode(_bands()).alias("band", "bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
     shared = stored(bands.join(buckets.where("size > 1"), "bucket"), "buckets")
 
@@ -231,15 +232,15 @@ def _remaining_links(shared: DataFrame, groups: DataFrame, nodes: DataFrame, tex
                      n_words: int, percent: int) -> DataFrame:
     """Links between members of one bucket that are in different groups so far."""
     named = groups.select("node", F.col("component").alias("team"))
-    members = (shared.select("bucket", "node", "head").join(named, "node", "left")
+    members = (shared.select("band", "bucket", "node", "head").join(named, "node", "left")
                .withColumn("team", F.coalesce("team", "node")))
     mixed = members.groupBy("bucket").agg(
         F.min("team").alias("low_team"), F.max("team").alias("high_team"),
         F.min(F.struct("node", "team")).alias("first")).where("low_team <> high_team")
     members = stored(members.join(mixed.select("bucket", F.col("first.team").alias("main")), "bucket")
                      .join(nodes, "node")
-                     .select("bucket", "node", "team", "main", "n", "registers"), "mixed")
-    item = ["node", "team", "n", "registers"]
+                     .select("band", "bucket", "node", "team", "main", "n", "registers"), "mixed")
+    item = ["node", "team", "n", "registers", "band"]
     left = _blocks(members.where("team <> main"), "bucket", item).withColumnRenamed("items", "others")
     right = _blocks(members, "bucket", item)
     tasks = stored(left.join(right, "bucket")
@@ -260,9 +261,12 @@ def _remaining_links(shared: DataFrame, groups: DataFrame, nodes: DataFrame, tex
 
 def _likely_teams(percent: int):
     """A column function over two blocks of one bucket: members of the first with the teams of
-    the second in which some member could link with them."""
+    the second in which some member could link with them.
 
-    @F.arrow_udf("array<struct<node: long, team: long>>")
+    Members that share several bands are compared in the first of them only.
+    """
+
+    @vectorizes("array<struct<node: long, team: long>>")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for xs, ys in zip(left.to_pylist(), right.to_pylist(), strict=True):
@@ -270,10 +274,12 @@ def _likely_teams(percent: int):
             n, team = (np.array([y[k] for y in ys]) for k in ("n", "team"))
             pairs = []
             for x in xs:
-                other = ((team != x["team"]) & (100 * np.minimum(n, x["n"])
-                                                >= percent * np.maximum(n, x["n"])))
+                own = _matrix([x["registers"]])
+                first = (b == own).reshape(-1, BANDS, ROWS).all(2).argmax(1)
+                other = ((team != x["team"]) & (first == x["band"])
+                         & (100 * np.minimum(n, x["n"]) >= percent * np.maximum(n, x["n"])))
                 if other.any():
-                    a = np.broadcast_to(_matrix([x["registers"]]), (int(other.sum()), REGISTERS))
+                    a = np.broadcast_to(own, (int(other.sum()), REGISTERS))
                     likely = likeliest_similarity(a, b[other], np.full(len(a), x["n"]), n[other])
                     pairs += [{"node": x["node"], "team": int(t)}
                               for t in np.unique(team[other][likely >= _least_estimate(percent)])]
@@ -286,7 +292,7 @@ def _likely_teams(percent: int):
 def _links_between(n_words: int, percent: int):
     """A column function over two blocks of texts: the links between their full sets."""
 
-    @F.arrow_udf("array<struct<a: long, b: long>>")
+    @vectorizes("array<struct<a: long, b: long>>")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for xs, ys in zip(left.to_pylist(), right.to_pylist(), strict=True):

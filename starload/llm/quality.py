@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.words import Words, slices
+from starload.llm.workers import find_package, vectorized
 from starload.session import stored
 
 SYMBOLS = b"#*$%&|<>"
@@ -92,7 +93,7 @@ def measures(texts: pa.Array) -> pa.Array:
 
 def measured_text(column: str) -> Column:
     """`measures` of a text column, as a struct column."""
-    return F.arrow_udf(measures, "struct<" + ", ".join(f"{m}: long" for m in MEASURES) + ">")(column)
+    return vectorized(measures, "struct<" + ", ".join(f"{m}: long" for m in MEASURES) + ">")(column)
 
 
 def at_most(k: int, n: int, p: float) -> float:
@@ -149,6 +150,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: floa
         return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]],
                              "cutoff": pd.array([cutoff], "Int64")})
 
+    find_package()
     return (counts.groupBy("stratum", "rule")
             .applyInPandas(choose, "stratum string, rule string, cutoff long").where("cutoff is not null")
             .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff")))

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.workers import vectorized
+
 VECTORS = 4096
 QUERIES = 512
 FOUND = "array<struct<query_id: long, vec_id: long, score: long>>"
@@ -79,7 +81,7 @@ def _search(k: int):
             found.append(rows)
         return pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])))
 
-    return F.arrow_udf(search, FOUND)
+    return vectorized(search, FOUND)
 
 
 def _blocks(rows: DataFrame, count: int, size: int) -> DataFrame:

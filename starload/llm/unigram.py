@@ -12,6 +12,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.workers import vectorized
+
 SPACE = "▁"
 #: An unknown character scores this much less than the vocabulary's worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -120,7 +122,7 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...], id_
                                            pa.array([s for _, s in found], pa.float64())],
                                           ["n_tokens", "score"])
 
-    counted = F.arrow_udf(count, "struct<n_tokens: long, score: double>")(text_column)
+    counted = vectorized(count, "struct<n_tokens: long, score: double>")(text_column)
     return docs.select(F.col(id_column).alias("doc_id"), counted.alias("c")).select("doc_id", "c.*")
 
 
