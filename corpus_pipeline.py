@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.boilerplate import drop_boilerplate_lines
-from starload.llm.byte_bpe import decoded, encode_documents, read_ranks
+from starload.llm.byte_bpe import encode_documents, read_ranks
 from starload.llm.mixing import REST, WEIGHTS, in_mixed_order, mix_sources
 from starload.llm.near_duplicates import near_duplicates
 from starload.llm.quality import keep_good
@@ -38,10 +38,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of each document, and whether they decode to its text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    exact = decoded("ids", ranks) == F.coalesce("document.text", F.lit("")).cast("binary")
-    return encode_documents(docs, ranks).select(
+    return encode_documents(docs, ranks, confirm=True).select(
         "document.doc_id", "document.source", "document.lang",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", exact.alias("exact"))
+        F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "exact")
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -91,14 +92,26 @@ def codec(ranks: bytes) -> Codec:
     return Codec(ranks)
 
 
-def encoded(text: str, ranks: bytes) -> Column:
-    """The packed ids of a text column; none for null."""
+ENCODED = "struct<ids: binary, exact: boolean>"
+
+
+def _encoded(own: Codec, ids: list[bytes], texts: Iterable[str], confirm: bool) -> pa.Array:
+    exact = ([own.decode(i) == t.encode() for i, t in zip(ids, texts, strict=True)] if confirm
+             else [None] * len(ids))
+    return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())],
+                                      ["ids", "exact"])
+
+
+def encoded(text: str, ranks: bytes, confirm: bool = False) -> Column:
+    """``ids, exact`` of a text column: its packed ids, none for null, and, to ``confirm`` them,
+    whether they decode to the text."""
 
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(ranks)
-        return pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
+        return _encoded(own, [own.encode(t.as_py() or "") for t in texts],
+                        (t.as_py() or "" for t in texts), confirm)
 
-    return vectorized(encode, "binary")(text)
+    return vectorized(encode, ENCODED)(text)
 
 
 def decoded(ids: str, ranks: bytes) -> Column:
@@ -112,22 +125,25 @@ def decoded(ids: str, ranks: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, text_column: str = "text",
-                     chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
-    """``document, ids`` for every row: all its columns, and the packed ids of its whole text.
+                     chunk: int = CHUNK, overlap: int = OVERLAP, confirm: bool = False) -> DataFrame:
+    """``document, ids, exact`` for every row: all its columns, and the packed ids of its whole text.
+
+    With ``confirm``, ``exact`` says whether the ids decode to the text; otherwise it is null.
 
     Null and empty texts have no ids.  What looks like a special token is ordinary text.  Only texts
     longer than ``chunk`` characters are shuffled; equal ones are encoded once.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
     long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    short = rows.where(~long).select("document", encoded("text", ranks).alias("ids"))
+    short = rows.where(~long).select("document", encoded("text", ranks, confirm).alias("e"))
     keyed = rows.where(long).withColumn("key", F.sha2("text", 256))
-    in_chunks = _encoded_in_chunks(keyed.select("key", "text"), ranks, chunk, overlap)
-    return short.unionByName(keyed.join(in_chunks, "key").select("document", "ids"))
+    in_chunks = _encoded_in_chunks(keyed.select("key", "text"), ranks, chunk, overlap, confirm)
+    return short.unionByName(keyed.join(in_chunks, "key").select("document", "e")).select("document", "e.*")
 
 
-def _encoded_in_chunks(texts: DataFrame, ranks: bytes, chunk: int, overlap: int) -> DataFrame:
-    """``key, ids`` of long texts."""
+def _encoded_in_chunks(texts: DataFrame, ranks: bytes, chunk: int, overlap: int,
+                       confirm: bool) -> DataFrame:
+    """``key, e`` of long texts, where ``e`` is as by `encoded`."""
 
     def cut(pieces: pa.Array) -> pa.Array:
         own = codec(ranks)
@@ -135,15 +151,16 @@ def _encoded_in_chunks(texts: DataFrame, ranks: bytes, chunk: int, overlap: int)
 
     def stitch(rows: pa.Array) -> pa.Array:
         own = codec(ranks)
-        return pa.array([own.encode_chunks([(c["piece"], c["cuts"]) for c in r.as_py()], chunk)
-                         for r in rows], pa.binary())
+        ids = [own.encode_chunks([(c["piece"], c["cuts"]) for c in r.as_py()], chunk) for r in rows]
+        whole = ("".join(c["piece"][:chunk] for c in r.as_py()) for r in rows)
+        return _encoded(own, ids, whole, confirm)
 
     pieces = F.posexplode(F.expr(f"transform(sequence(0, length(text) - 1, {chunk}), "
                                  f"s -> substring(text, s + 1, {chunk + overlap}))"))
     return (texts.select("key", pieces.alias("nth", "piece"))
             .withColumn("cuts", vectorized(cut, "array<int>")("piece"))
             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("nth", "piece", "cuts"))).alias("chunks"))
-            .select("key", vectorized(stitch, "binary")("chunks").alias("ids")))
+            .select("key", vectorized(stitch, ENCODED)("chunks").alias("e")))
 
 
 def document_token_ids(spark, root: str, ranks_path: str | None = None) -> DataFrame:

@@ -85,7 +85,7 @@ def measures(texts: pa.Array) -> pa.Array:
         found["n_symbols"].append(chars(_SYMBOL[words.data]))
         found["n_capitals"].append(chars(_CAPITAL[words.data]))
         found["n_repeat_words"].append(_repeated_words(words))
-    lines = np.array([_lines(t) for t in texts.to_pylist()], np.int64).reshape(-1, 2)
+    lines = np.array([_lines(t.as_py()) for t in texts], np.int64).reshape(-1, 2)
     found["n_lines"], found["n_dup_lines"] = [lines[:, 0]], [lines[:, 1]]
     return pa.StructArray.from_arrays(
         [pa.array(np.ascontiguousarray(np.concatenate(found[m]))) for m in MEASURES], list(MEASURES))

@@ -120,15 +120,15 @@ def ranks():
 def test_encoding_in_chunks_equals_the_library_and_decodes_to_the_text(spark, ranks):
     texts = ODD + ["it's   a\n\n\n  test 'll " * 40, "word " * 90, "x" * 300 + " end", "  \n" * 100 + "a", "é" * 200]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "ids long, text string")
-    found = byte_bpe.encode_documents(docs, ranks, chunk=50, overlap=12)
+    found = byte_bpe.encode_documents(docs, ranks, chunk=50, overlap=12, confirm=True)
     rows = found.select("document.ids", F.col("ids").alias("packed"),
-                        byte_bpe.decoded("ids", ranks).alias("bytes")).collect()
+                        byte_bpe.decoded("ids", ranks).alias("bytes"), "exact").collect()
     library: tiktoken.Encoding = byte_bpe.codec(ranks).encoding
     assert sorted(r[0] for r in rows) == list(range(2 * len(texts)))
-    for number, packed, decoded in rows:
+    for number, packed, decoded, exact in rows:
         text = texts[number % len(texts)] or ""
         assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
-        assert decoded == text.encode()
+        assert decoded == text.encode() and exact
 
 
 def test_token_counts_equal_a_unigram_tokenizer(spark):
