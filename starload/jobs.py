@@ -428,7 +428,7 @@ def _validate(spark, root, feed, batch_date, stage_root):
     src = sources(spark, root)
     stage_root = stage_root or work_dir(spark, "staging")
     b = as_date(batch_date)
-    warehouse.validate_and_stage(src, b, stage_root)
+    warehouse.validate_and_stage(src, b, stage_root, feeds=(feed,))
     return warehouse.read_staged(spark, stage_root, feed, b)
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from starload.sources.tables import read_or_empty
 
 
 class MergeTable:
@@ -22,40 +23,43 @@ class MergeTable:
     def __init__(self, spark: SparkSession, path: str, key: str, ddl: str,
                  merge: Callable[[], list[Column]], buckets: int | None = None):
         self.spark, self.path, self.key, self.ddl = spark, path, key, ddl
-        # By default as many buckets as shuffle partitions, which a cluster sizes
-        # to its data; the count is fixed once the table has been written.
-        self.merge = merge
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.merge, self.buckets = merge, buckets
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def read(self) -> DataFrame:
+        return self._stored().drop("buckets")
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.ddl + ", bucket int").parquet(self.path)
-        except AnalysisException:
-            return None
+    def _stored(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.ddl + ", buckets int, bucket int")
 
-    def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.ddl + ", bucket int")
-        return stored
+    def _n_buckets(self, stored: DataFrame) -> int:
+        """The count the table was first written with, which each row carries.
+
+        A new table gets as many buckets as shuffle partitions, which a cluster
+        sizes to its data, unless a count was given.
+        """
+        row = stored.select("buckets").first()
+        return row["buckets"] if row else self.buckets or int(
+            self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table by ``rows``, merged by key."""
+        self._write(rows, self._n_buckets(self._stored()), "static")
+
+    def _write(self, rows: DataFrame, n: int, mode: str) -> None:
+        merged = (rows.groupBy(self.key).agg(*self.merge()).withColumn("buckets", F.lit(n))
+                  .withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(n)).cast("int")))
+        # One writer per bucket keeps each bucket folder to one file.
+        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("bucket").parquet(self.path))
 
     def upsert(self, updates: DataFrame) -> None:
-        updates = updates.withColumn("bucket", self._bucket())
+        stored = self._stored()
+        n = self._n_buckets(stored)
+        updates = updates.withColumn(
+            "bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(n)).cast("int"))
         touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         if not touched:
             return
-        stored = self._stored()
-        rows = updates if stored is None else stored.where(
-            F.col("bucket").isin(touched)).unionByName(updates)
-        merged = rows.groupBy(self.key, "bucket").agg(*self.merge())
-        if stored is not None:
-            # The buckets are read and rewritten by one job, so the merged rows
-            # are materialised in the checkpoint folder first.
-            merged = merged.checkpoint(eager=True)
-        # One writer per bucket keeps each bucket folder to one file.
-        (merged.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+        # The buckets are read and rewritten by one job, so the rows are stored first.
+        rows = stored.drop("buckets").where(F.col("bucket").isin(touched)).unionByName(updates)
+        self._write(rows.drop("bucket").checkpoint(eager=True), n, "dynamic")

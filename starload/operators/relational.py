@@ -103,7 +103,8 @@ def conform_types(df: DataFrame, schema: T.StructType | str) -> tuple[DataFrame,
     ``try_cast`` keeps ANSI mode's strictness without failing the job: a
     non-NULL value that does not convert makes its row a reject.  Integer
     columns accept a whole-number decimal such as ``1.0`` and reject a
-    fraction such as ``1.5``, which a plain cast would truncate.
+    fraction such as ``1.5``, which a plain cast would truncate; decimal columns
+    reject values with more places than the column has.
     """
     if isinstance(schema, str):
         schema = df.sparkSession.createDataFrame([], schema).schema
@@ -114,6 +115,10 @@ def conform_types(df: DataFrame, schema: T.StructType | str) -> tuple[DataFrame,
         if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
             wide = F.trim(raw.cast("string")).try_cast("decimal(38,10)")
             value = F.when(wide == F.floor(wide), wide.try_cast(field.dataType))
+        elif isinstance(field.dataType, T.DecimalType):
+            wide = F.trim(raw.cast("string")).try_cast("decimal(38,10)")
+            value = raw.try_cast(field.dataType)
+            value = F.when(wide == value, value)
         else:
             value = raw.try_cast(field.dataType)
         failed = failed | (raw.isNotNull() & value.isNull())

@@ -131,36 +131,23 @@ def fact_reference_violations(facts: DataFrame, customers: DataFrame, films: Dat
                               stores: DataFrame, dates: DataFrame) -> DataFrame:
     """Facts whose customer, film, store or calendar days have no dimension row.
 
-    The facts are scanned once: each fact becomes one (reference, value) row
-    per non-NULL reference, and a single anti-join against the union of the
-    dimensions' keys (tagged with the same reference names) finds the orphans.
+    The facts are scanned once and looked up in each dimension on its own key; only
+    references that were not found become rows.
     """
-    def day(c: str):
-        return F.date_format(F.to_date(c), "yyyy-MM-dd")
-
-    refs = F.array(
-        F.struct(F.lit("customer").alias("reference"),
-                 F.col("customer_id").cast("string").alias("value")),
-        F.struct(F.lit("film").alias("reference"), F.col("film_id").cast("string").alias("value")),
-        F.struct(F.lit("store").alias("reference"),
-                 F.col("store_id").cast("string").alias("value")),
-        F.struct(F.lit("payment_date").alias("reference"), day("payment_date").alias("value")),
-        F.struct(F.lit("rental_date").alias("reference"), day("rental_date").alias("value")),
-        F.struct(F.lit("return_date").alias("reference"), day("return_date").alias("value")))
-    used = (facts.select("payment_id", F.explode(refs).alias("r"))
-            .select("payment_id", "r.reference", "r.value")
-            .where(F.col("value").isNotNull()))
-    keys = (customers.select(F.lit("customer").alias("reference"),
-                             F.col("customer_id").cast("string").alias("value"))
-            .unionByName(films.select(F.lit("film").alias("reference"),
-                                      F.col("film_id").cast("string").alias("value")))
-            .unionByName(stores.select(F.lit("store").alias("reference"),
-                                       F.col("store_id").cast("string").alias("value"))))
-    day_keys = dates.select(F.date_format("date", "yyyy-MM-dd").alias("value"))
-    for ts in ("payment_date", "rental_date", "return_date"):
-        keys = keys.unionByName(day_keys.select(F.lit(ts).alias("reference"), "value"))
-    return used.join(keys.distinct(), ["reference", "value"], "left_anti").select(
-        "payment_id", "reference", "value")
+    day_keys = dates.select(F.to_date("date").alias("key"))
+    lookups = [("customer", F.col("customer_id"), customers.select(F.col("customer_id").alias("key"))),
+               ("film", F.col("film_id"), films.select(F.col("film_id").alias("key"))),
+               ("store", F.col("store_id"), stores.select(F.col("store_id").alias("key"))),
+               *((c, F.to_date(c), day_keys) for c in ("payment_date", "rental_date", "return_date"))]
+    found = facts.select("payment_id", *(value.alias(name) for name, value, _ in lookups))
+    for name, _, keys in lookups:
+        known = keys.distinct().select(F.col("key").alias(f"{name}_key"))
+        found = found.join(known, F.col(name) == F.col(f"{name}_key"), "left")
+    missing = F.array(*(F.when(F.col(name).isNotNull() & F.col(f"{name}_key").isNull(), F.struct(
+        F.lit(name).alias("reference"), F.col(name).cast("string").alias("value")))
+        for name, _, _ in lookups))
+    return (found.select("payment_id", F.explode(F.array_compact(missing)).alias("r"))
+            .select("payment_id", "r.reference", "r.value"))
 
 
 def facts_outside_ranges(facts: DataFrame, ranges=None) -> DataFrame:

@@ -22,12 +22,12 @@ of one job per table instead of one per table and day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starload import spec
 from starload.functions.calendar import calendar_columns
@@ -37,7 +37,7 @@ from starload.operators.profile import missing_profile
 from starload.plans import calendar, customers, facts, films, rentals, stores
 from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
 from starload.plans.reports import with_period
-from starload.sources.tables import Sources, as_date, snapshot_in_force
+from starload.sources.tables import Sources, as_date, read_or_empty, snapshot_in_force
 
 LOG_TABLE = "_batch_log"
 LOG_DDL = "table_name string, rows_written bigint, batch_date date"
@@ -68,49 +68,25 @@ class Warehouse:
         """
         ddl = LOG_DDL if table == LOG_TABLE else spec.WAREHOUSE_DDL[table]
         part = "batch_date" if table == LOG_TABLE else "insert_date"
-        try:
-            df = self.spark.read.schema(ddl).parquet(self.path(table))
-        except AnalysisException:
-            df = self._empty(ddl)
+        df = read_or_empty(self.spark, self.path(table), ddl)
         if before is not None:
             df = df.where(F.col(part) < F.lit(as_date(before)))
         if upto is not None:
             df = df.where(F.col(part) <= F.lit(as_date(upto)))
         return df
 
-    def logged_counts(self, first: dt.date, last: dt.date) -> dict[str, dict[dt.date, int]]:
-        """Rows per table and batch in ``first..last`` as recorded in the batch log."""
-        logged = (self.read(LOG_TABLE).where(F.col("batch_date").between(first, last))
-                  .groupBy("table_name", "batch_date").agg(F.max("rows_written").alias("n"))
-                  .collect())
-        out: dict[str, dict[dt.date, int]] = {}
-        for r in logged:
-            out.setdefault(r["table_name"], {})[r["batch_date"]] = r["n"]
-        return out
-
-    def write_batches(self, table: str, rows: DataFrame,
-                      days: list[dt.date] | None = None) -> dict[dt.date, int]:
+    def write_batches(self, table: str, rows: DataFrame) -> set[dt.date]:
         """Overwrite the batches present in ``rows`` (dynamic partition overwrite).
 
-        Returns rows written per batch, observed during the write itself, so
-        no second pass over the rows is needed.  With ``days`` (a bounded
-        list, the range being loaded) each day gets its own counter;
-        otherwise the set of days written is observed and counts are 0/1 flags.
+        Returns the days written, observed during the write itself, so no second
+        pass over the rows is needed.
         """
         ddl_cols = [c.split(" ")[0] for c in spec.WAREHOUSE_DDL[table].split(", ")]
         seen = Observation(f"written_{table}")
-        if days:
-            metrics = [F.count_if(F.col("insert_date") == F.lit(d)).alias(f"d{i}")
-                       for i, d in enumerate(days)]
-        else:
-            metrics = [F.collect_set("insert_date").alias("days")]
-        observed = rows.select(*ddl_cols).observe(seen, *metrics)
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.select(*ddl_cols).observe(seen, F.collect_set("insert_date").alias("days"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("insert_date").parquet(self.path(table)))
-        got = seen.get
-        if days:
-            return {d: int(got.get(f"d{i}") or 0) for i, d in enumerate(days)}
-        return {d: 1 for d in (got.get("days") or [])}
+        return set(seen.get.get("days") or [])
 
     def stored_counts(self, tables: list[str], first: dt.date, last: dt.date
                       ) -> dict[str, dict[dt.date, int]]:
@@ -139,7 +115,7 @@ class Warehouse:
                 for d in day_range(first, last)]
         df = self.spark.createDataFrame(rows, LOG_DDL)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(self.path(LOG_TABLE)))
+         .partitionBy("batch_date", "table_name").parquet(self.path(LOG_TABLE)))
 
     def create_tables(self, reset: bool = False) -> None:
         """Create the typed, empty star tables; with ``reset`` empty existing ones too.
@@ -149,16 +125,9 @@ class Warehouse:
         """
         for table in [*spec.WAREHOUSE_TABLES, LOG_TABLE]:
             ddl = LOG_DDL if table == LOG_TABLE else spec.WAREHOUSE_DDL[table]
-            part = "batch_date" if table == LOG_TABLE else "insert_date"
-            exists = True
-            try:
-                self.spark.read.schema(ddl).parquet(self.path(table)).limit(0).collect()
-            except AnalysisException:
-                exists = False
-            if exists and not reset:
-                continue
-            (self._empty(ddl).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy(part)
+            part = ["batch_date", "table_name"] if table == LOG_TABLE else ["insert_date"]
+            (self._empty(ddl).write.mode("overwrite" if reset else "append")
+             .option("partitionOverwriteMode", "static").partitionBy(*part)
              .parquet(self.path(table)))
 
     def register_views(self, prefix: str = "") -> None:
@@ -166,9 +135,12 @@ class Warehouse:
         for table in spec.WAREHOUSE_TABLES:
             self.read(table).createOrReplaceTempView(f"{prefix}{table}")
 
-    def completed_days(self) -> list[dt.date]:
-        return sorted(r["batch_date"] for r in
-                      self.read(LOG_TABLE).select("batch_date").distinct().collect())
+    def completed_days(self, tables: list[str] | None = None) -> list[dt.date]:
+        """Days on which every one of ``tables`` (default: all) was loaded."""
+        tables = tables or spec.WAREHOUSE_TABLES
+        days = (self.read(LOG_TABLE).where(F.col("table_name").isin(tables)).groupBy("batch_date")
+                .agg(F.count_distinct("table_name").alias("n")).where(F.col("n") == len(tables)))
+        return sorted(r["batch_date"] for r in days.collect())
 
 
 # ------------------------------------------------------------------ range loads
@@ -232,18 +204,12 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     first, last = as_date(first), as_date(last)
     tables = tables or spec.WAREHOUSE_TABLES
     upsert_rental_state(wh, src, first, last)
-    previous = wh.logged_counts(first, last)
+    previous = wh.stored_counts(tables, first, last)
     deltas = table_deltas(wh, src, first, last, tables, attempts)
-    days = day_range(first, last)
-    # Per-day counters are observed during the writes for ranges of up to a
-    # year; longer backfills count the written partitions afterwards.
-    counted = days if len(days) <= 366 else None
-    written = {table: wh.write_batches(table, deltas[table], counted) for table in tables}
     for table in tables:
-        stale = [d for d, n in previous.get(table, {}).items()
-                 if n and not written[table].get(d)]
-        wh.clear_batches(table, stale)
-    stored = written if counted else wh.stored_counts(tables, first, last)
+        written = wh.write_batches(table, deltas[table])
+        wh.clear_batches(table, [d for d in previous[table] if d not in written])
+    stored = wh.stored_counts(tables, first, last)
     report = {t: {d: int(stored[t].get(d, 0)) for d in day_range(first, last)}
               for t in tables}
     wh.mark_complete(report, first, last)
@@ -252,14 +218,21 @@ def load_range(wh: Warehouse, src: Sources, first, last,
 
 def replay(wh: Warehouse, src: Sources, first, last) -> dict[str, dict[dt.date, int]]:
     """Replace batch ``first`` after its feed was corrected, then redo every later
-    batch up to ``last`` so the warehouse matches the corrected history.
+    batch up to ``last``, and on to the latest day loaded, so the warehouse matches the
+    corrected history.
 
     Every table's partitions ``first..last`` are replaced, even when a
     corrected batch now writes nothing; batches before ``first`` are only
     read.  Snapshots are picked by their own dates, so a replayed day sees
     the extract dated for it, not today's.
     """
-    return load_range(wh, src, first, last)
+    latest = max([as_date(last), *(r[0] for r in wh.read(LOG_TABLE).agg(F.max("batch_date")).collect()
+                                   if r[0])])
+    written = load_range(wh, src, first, latest)
+    # A merge only moves a rental forward, so withdrawn rows need the state built anew.
+    rentals.rental_state_table(wh.spark, wh.path("rental_state")).replace(
+        rentals.state_updates(src.rental_feed().where(F.col("batch_date") <= F.lit(latest))))
+    return written
 
 
 def backfill(wh: Warehouse, src: Sources, first, last, chunk_days: int | None = None
@@ -287,8 +260,10 @@ def backfill(wh: Warehouse, src: Sources, first, last, chunk_days: int | None =
 
 # ------------------------------------------------------------------ one day
 
-def validate_and_stage(src: Sources, batch_date, stage_root: str) -> dict[str, DataFrame]:
-    """Profile both feeds' drops, stage the clean rows and keep the quarantine.
+def validate_and_stage(src: Sources, batch_date, stage_root: str,
+                       feeds: tuple[str, ...] = ("payment_feed", "rental_feed")
+                       ) -> dict[str, DataFrame]:
+    """Profile the feeds' drops, stage the clean rows and keep the quarantine.
 
     Clean and quarantined rows of batch B are written in one job, as
     ``{stage_root}/{feed}/batch_date=B/kind=cleaned|quarantine``, replacing any
@@ -299,6 +274,8 @@ def validate_and_stage(src: Sources, batch_date, stage_root: str) -> dict[str, D
     profiles = {}
     for feed, required in (("payment_feed", spec.PAYMENT_REQUIRED),
                            ("rental_feed", spec.RENTAL_REQUIRED)):
+        if feed not in feeds:
+            continue
         drop = src.table(feed).where(F.col("batch_date") == F.lit(b))
         bad = any_missing(drop.schema, required)
         staged = drop.drop("batch_date").withColumn(
@@ -318,11 +295,7 @@ def read_staged(spark: SparkSession, stage_root: str, feed: str, batch_date,
     b = as_date(batch_date)
     ddl = ", ".join(p for p in spec.SOURCE_DDL[feed].split(", ")
                     if not p.startswith("batch_date"))
-    try:
-        rows = spark.read.schema(ddl).parquet(
-            f"{stage_root.rstrip('/')}/{feed}/batch_date={b}/kind={kind}")
-    except AnalysisException:
-        rows = spark.createDataFrame([], ddl)
+    rows = read_or_empty(spark, f"{stage_root.rstrip('/')}/{feed}/batch_date={b}/kind={kind}", ddl)
     return rows.withColumn("batch_date", F.lit(b))
 
 
@@ -419,19 +392,14 @@ def write_batch_exceptions(wh: Warehouse, src: Sources, batch_date, attempts: Da
 
 
 def read_exceptions(wh: Warehouse) -> DataFrame:
-    try:
-        return wh.spark.read.schema(REPORT_DDL + ", batch_date date").parquet(
-            wh.path("_exceptions"))
-    except AnalysisException:
-        return wh.spark.createDataFrame([], REPORT_DDL + ", batch_date date")
+    return read_or_empty(wh.spark, wh.path("_exceptions"), REPORT_DDL + ", batch_date date")
 
 
 def upsert_rental_state(wh: Warehouse, src: Sources, first, last=None) -> None:
     """Merge the rental rows of batches ``first..last`` into the state table.
 
     A rerun changes nothing.  The merge only ever moves a rental forward, so a
-    correction that withdraws rental rows needs the state rebuilt from the feed
-    (``rental_latest_state``).
+    correction that withdraws rental rows needs the state rebuilt, as ``replay`` does.
     """
     first = as_date(first)
     last = as_date(last) if last is not None else first
@@ -470,13 +438,16 @@ def run_daily_batch(wh: Warehouse, src: Sources, batch_date, stage_root: str,
 
 # ------------------------------------------------------------------ mart
 
+VERSIONS_DDL = "number int, version date, folder string"
+
+
 @dataclass
 class Mart:
     """Versioned copies of the warehouse's sales for analysts.
 
-    Each publication writes a new version folder, then appends the version to
-    ``_versions``; readers only ever open the newest listed version, so a
-    half-written or failed publication is never visible.
+    Each publication writes a folder of its own, then appends that folder to
+    ``_versions``; readers only ever open the one listed last, so a half-written or
+    failed publication is never visible, also not when a day is published again.
     """
 
     spark: SparkSession
@@ -487,25 +458,26 @@ class Mart:
 
     def publish(self, wh: Warehouse, batch_date) -> None:
         b = as_date(batch_date)
-        facts_upto = wh.read("fact_sale", upto=b)
-        facts_upto.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/version={b}")
-        marker = self.spark.createDataFrame([(b,)], "version date")
+        current = self._current()
+        number = current["number"] + 1 if current else 1
+        folder = f"version={b}/publication-{uuid.uuid4().hex}"
+        wh.read("fact_sale", upto=b).write.parquet(f"{self.root.rstrip('/')}/{folder}")
+        marker = self.spark.createDataFrame([(number, b, folder)], VERSIONS_DDL)
         marker.write.mode("append").parquet(self._versions_path())
 
+    def _current(self):
+        return (read_or_empty(self.spark, self._versions_path(), VERSIONS_DDL)
+                .orderBy(F.desc("number")).first())
+
     def current_version(self):
-        try:
-            row = self.spark.read.parquet(self._versions_path()).agg(
-                F.max("version").alias("v")).first()
-        except AnalysisException:
-            return None
-        return row["v"] if row else None
+        current = self._current()
+        return current["version"] if current else None
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], spec.WAREHOUSE_DDL["fact_sale"])
-        return self.spark.read.schema(spec.WAREHOUSE_DDL["fact_sale"]).parquet(
-            f"{self.root.rstrip('/')}/version={version}")
+        current, ddl = self._current(), spec.WAREHOUSE_DDL["fact_sale"]
+        if current is None:
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(f"{self.root.rstrip('/')}/{current['folder']}")
 
 
 def run_and_publish(wh: Warehouse, mart: Mart, src: Sources, first, last) -> None:
@@ -521,10 +493,10 @@ def run_and_publish(wh: Warehouse, mart: Mart, src: Sources, first, last) -> Non
 # ------------------------------------------------------------------ period layout
 
 def write_fact_periods(facts_df: DataFrame, path: str) -> None:
-    """Write facts partitioned by payment half-year; a rerun rewrites only the
-    periods present in ``facts_df`` (dynamic partition overwrite)."""
+    """Write facts partitioned by payment half-year and batch; a rerun of some batches
+    rewrites only their own rows of the periods they touch (dynamic partition overwrite)."""
     (with_period(facts_df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(path))
+     .partitionBy("period", "insert_date").parquet(path))
 
 
 def read_fact_periods(spark: SparkSession, path: str, period: str | None = None) -> DataFrame:

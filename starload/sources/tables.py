@@ -13,10 +13,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starload import spec
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A stored Parquet table; one that has not been written yet reads as empty."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 def as_date(value: str | dt.date | None) -> dt.date | None:
     """Accept ``yyyy-mm-dd`` text or a date; the batch date is never read from the clock."""
     if value is None or isinstance(value, dt.date):

@@ -20,25 +20,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from starload.plans import facts
 from starload.plans.payments import batch_candidates, conform_payment_types, quarantine_reason
-from starload.plans.warehouse import Warehouse, load_range
-from starload.sources.tables import Sources
+from starload.plans.warehouse import Warehouse, load_range, range_attempts
+from starload.session import stored
+from starload.sources.tables import Sources, read_or_empty
 from starload.streaming.drops import read_drops, read_drops_stream
 
 ARRIVALS = "_arrivals"
 INGESTED = "_ingested"
 UNMATCHED = "_unmatched"
 REJECTED = "_rejected"
-
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+REJECTED_DDL = "payment_id bigint, reason string, batch_date date"
+UNMATCHED_DDL = "payment_id bigint, rental_id bigint, reason string, batch_date date"
 
 
 def rejected_payments(payments: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -52,19 +47,25 @@ def rejected_payments(payments: DataFrame, first: dt.date, last: dt.date) -> Dat
     return quarantined.unionByName(conflicting)
 
 
-def plan_days(arrived: list[tuple[str, dt.date]], ingested: set[dt.date]
+def plan_days(arrived: list[tuple[str, dt.date]], ingested: set[dt.date],
+              new_rentals: tuple[dt.date, ...] | list[dt.date] = ()
               ) -> tuple[list[dt.date], dt.date | None, dt.date | None]:
-    """(new payment days ready to load, first and last day of the range to (re)load)."""
+    """(new payment days ready to load, first and last day of the range to (re)load).
+
+    A rental drop that arrives after payments of its day or later were loaded
+    has those days loaded again.
+    """
     pay_days = sorted({d for f, d in arrived if f == "payment_feed"})
     rental_days = [d for f, d in arrived if f == "rental_feed"]
     if not rental_days:
         return [], None, None
     reached = max(rental_days)
     ready = [d for d in pay_days if d not in ingested and d <= reached]
-    if not ready:
+    late = [d for d in new_rentals if any(done >= d for done in ingested)]
+    if not ready and not late:
         return [], None, None
-    first = ready[0]
-    last = max([*ready, *[d for d in ingested if d > first]])
+    first = min([*ready, *late])
+    last = max([*ready, *[d for d in ingested if d >= first]])
     return ready, first, last
 
 
@@ -78,28 +79,34 @@ def start_fact_ingest(spark: SparkSession, landing: str, warehouse_root: str, ch
     def process(batch: DataFrame, epoch_id: int) -> None:
         marks = batch.select("feed", "batch_date").distinct()
         marks.write.mode("overwrite").parquet(f"{arrivals_path}/epoch={epoch_id}")
-        arrived = [(r["feed"], r["batch_date"]) for r in _read_or_empty(
+        arrived = [(r["feed"], r["batch_date"]) for r in read_or_empty(
             spark, arrivals_path, "feed string, batch_date date")
             .select("feed", "batch_date").distinct().collect()]
-        done = {r["batch_date"] for r in _read_or_empty(
+        done = {r["batch_date"] for r in read_or_empty(
             spark, ingested_path, "batch_date date").distinct().collect()}
-        ready, first, last = plan_days(arrived, done)
-        if not ready:
+        new_rentals = [r["batch_date"] for r in
+                       marks.where("feed = 'rental_feed'").select("batch_date").collect()]
+        ready, first, last = plan_days(arrived, done, new_rentals)
+        if first is None:
             return
         src = Sources(spark, frames={
             "payment_feed": read_drops(spark, landing, "payment_feed"),
             "rental_feed": read_drops(spark, landing, "rental_feed"),
             "inventory": inventory, "staff": staff})
-        load_range(wh, src, first, last, tables=["fact_sale"])
-        loaded = wh.read("fact_sale", before=first).select("payment_id")
-        attempts = facts.fact_attempts(src.payment_feed(), src.rental_feed(), inventory, staff,
-                                       first, last, loaded_before=loaded)
-        (facts.unmatched_payments(attempts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
-         .parquet(wh.path(UNMATCHED)))
-        (rejected_payments(src.payment_feed(), first, last).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
-         .parquet(wh.path(REJECTED)))
+        attempts = stored(range_attempts(wh, src, first, last), "attempts")
+        load_range(wh, src, first, last, tables=["fact_sale"], attempts=attempts)
+        for path, ddl, rows in (
+                (UNMATCHED, UNMATCHED_DDL, facts.unmatched_payments(attempts)),
+                (REJECTED, REJECTED_DDL, rejected_payments(src.payment_feed(), first, last))):
+            rows = stored(rows, "report")
+            held = read_or_empty(spark, wh.path(path), ddl).where(
+                F.col("batch_date").between(first, last)).select("batch_date")
+            cleared = held.distinct().join(rows, "batch_date", "left_anti").collect()
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_date").parquet(wh.path(path)))
+            for r in cleared:
+                rows.limit(0).drop("batch_date").write.mode("overwrite").parquet(
+                    f"{wh.path(path)}/batch_date={r['batch_date']}")
         spark.createDataFrame([(d,) for d in ready], "batch_date date").write.mode(
             "overwrite").parquet(f"{ingested_path}/epoch={epoch_id}")
 
@@ -118,11 +125,10 @@ def read_facts(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    return _read_or_empty(spark, Warehouse(spark, warehouse_root).path(REJECTED),
-                          "payment_id bigint, reason string, batch_date date")
+    return read_or_empty(spark, Warehouse(spark, warehouse_root).path(REJECTED),
+                         REJECTED_DDL)
 
 
 def read_unmatched(spark: SparkSession, warehouse_root: str) -> DataFrame:
-    return _read_or_empty(spark, Warehouse(spark, warehouse_root).path(UNMATCHED),
-                          "payment_id bigint, rental_id bigint, reason string, "
-                          "batch_date date")
+    return read_or_empty(spark, Warehouse(spark, warehouse_root).path(UNMATCHED),
+                         UNMATCHED_DDL)

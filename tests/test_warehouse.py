@@ -2,10 +2,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload import jobs
+from starload.operators.merge import MergeTable
 from starload.plans import rentals, warehouse
+from starload.plans.warehouse import (Mart, Warehouse, backfill, load_range, read_fact_periods, replay,
+                                      write_fact_periods)
 from starload.sources.tables import Sources
 
 FIRST, LAST = dt.date(2026, 3, 1), dt.date(2026, 4, 11)
@@ -133,3 +137,72 @@ def test_daily_report_agrees_with_single_table_jobs(spark, small_root, scratch):
         F.col("batch_date") == F.lit(day)).first()
     assert report["fact_sale"]["rows_rejected"] == rec["n_quarantined"] + rec["n_conflict"]
     assert report["fact_sale"]["rows_written"] == rec["n_loaded"]
+
+
+def _small_feed(src, last):
+    """The extracts' feeds up to a day, so that these runs stay short."""
+    day = F.lit(dt.date.fromisoformat(last))
+    for feed in ("payment_feed", "rental_feed"):
+        src = src.with_table(feed, src.table(feed).where(F.col("batch_date") <= day))
+    return src
+
+
+def test_merge_table_keeps_its_bucket_count(spark, scratch):
+    table = MergeTable(spark, f"{scratch}/merge", "id", "id bigint, n int", lambda: [F.max("n").alias("n")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (4, 6):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            table.upsert(spark.range(50).select("id", F.lit(parts).alias("n")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r["id"], r["n"]) for r in table.read().collect()) == [(i, 6) for i in range(50)]
+
+
+def test_facts_only_load_does_not_complete_a_day(spark, small_root, scratch):
+    src, wh = _small_feed(Sources(spark, small_root), "2026-03-03"), Warehouse(spark, f"{scratch}/wh")
+    load_range(wh, src, "2026-03-01", "2026-03-02", tables=["fact_sale"])
+    assert wh.completed_days() == []
+    backfill(wh, src, "2026-03-01", "2026-03-02")
+    assert wh.read("dim_customer").count() > 0 and len(wh.completed_days()) == 2
+
+
+def test_replay_runs_on_to_the_latest_day_and_rebuilds_rentals(spark, small_root, scratch):
+    src, wh = _small_feed(Sources(spark, small_root), "2026-03-05"), Warehouse(spark, f"{scratch}/wh")
+    whole = src.payment_feed()
+    held_back = src.with_table("payment_feed", whole.where("not (batch_date = '2026-03-02' and payment_id % 2 = 0)"))
+    load_range(wh, held_back, "2026-03-01", "2026-03-05", tables=["fact_sale"])
+    replay(wh, src, "2026-03-02", "2026-03-03")
+    ids = [r[0] for r in wh.read("fact_sale").select("payment_id").collect()]
+    direct = Warehouse(spark, f"{scratch}/direct")
+    load_range(direct, src, "2026-03-01", "2026-03-05", tables=["fact_sale"])
+    assert sorted(ids) == sorted(r[0] for r in direct.read("fact_sale").select("payment_id").collect())
+    empty = src.with_table("payment_feed", whole.limit(0)).with_table("rental_feed", src.rental_feed().limit(0))
+    replay(wh, empty, "2026-03-01", "2026-03-05")
+    assert wh.read("fact_sale").count() == 0
+    assert rentals.rental_state_table(spark, f"{scratch}/wh/rental_state").read().count() == 0
+
+
+def test_failed_republication_leaves_the_mart_as_it_was(spark, small_root, scratch):
+    src, wh = _small_feed(Sources(spark, small_root), "2026-03-03"), Warehouse(spark, f"{scratch}/wh")
+    load_range(wh, src, "2026-03-01", "2026-03-03", tables=["fact_sale"])
+    mart = Mart(spark, f"{scratch}/mart")
+    mart.publish(wh, "2026-03-03")
+    before = mart.read().count()
+
+    class Broken(Warehouse):
+        def read(self, table, before=None, upto=None):
+            return super().read(table, before, upto).withColumn("store_id", F.raise_error(F.lit("lost")))
+
+    with pytest.raises(Exception, match="lost"):
+        mart.publish(Broken(spark, wh.root), "2026-03-03")
+    assert mart.read().count() == before > 0
+
+
+def test_rewriting_one_batch_of_a_period_keeps_the_others(spark, small_root, scratch):
+    src, wh = _small_feed(Sources(spark, small_root), "2026-03-03"), Warehouse(spark, f"{scratch}/wh")
+    load_range(wh, src, "2026-03-01", "2026-03-03", tables=["fact_sale"])
+    facts = wh.read("fact_sale")
+    write_fact_periods(facts, f"{scratch}/periods")
+    write_fact_periods(facts.where("insert_date = '2026-03-02'"), f"{scratch}/periods")
+    assert read_fact_periods(spark, f"{scratch}/periods").count() == facts.count()
