@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+#: Working arrays take about 100 times as much.
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
@@ -74,6 +75,7 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         own = offsets[first:last + 1]
         yield _words(data[own[0]:own[-1]], own - own[0], lower)
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between stages
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
