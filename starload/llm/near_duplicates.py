@@ -149,7 +149,7 @@ def _linked(percent: int, n_words: int):
         found = []
         for x, y in zip(_sets(a, n_words), _sets(b, n_words), strict=True):
             both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * both >= percent * (len(x) + len(y) - both))
+            found.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(found, pa.bool_())
 
     return of
@@ -250,12 +250,13 @@ def _remaining_links(shared: DataFrame, groups: DataFrame, nodes: DataFrame, tex
     teams = tasks.select("team").distinct()
     inside = (nodes.select("node").join(named, "node", "left")
               .select("node", F.coalesce("team", "node").alias("team")).join(teams, "team", "left_semi"))
-    wanted = stored(_texts_of(texts, tasks.select("node").union(inside.select("node"))), "texts")
+    wanted = _texts_of(texts, tasks.select("node").union(inside.select("node")))
+    wanted = stored(wanted.select("node", _packed_sets(n_words)("text").alias("shingles")), "sets")
     size = BLOCK // 4
-    asking = _blocks(tasks.join(wanted, "node"), "team", ["node", "text"], size)
-    asked = _blocks(inside.join(wanted, "node"), "team", ["node", "text"], size)
+    asking = _blocks(tasks.join(wanted, "node"), "team", ["node", "shingles"], size)
+    asked = _blocks(inside.join(wanted, "node"), "team", ["node", "shingles"], size)
     return (asking.withColumnRenamed("items", "others").join(asked, "team")
-            .select(F.explode(_links_between(n_words, percent)("others", "items")).alias("l"))
+            .select(F.explode(_links_between(percent)("others", "items")).alias("l"))
             .select("l.a", "l.b"))
 
 
@@ -289,22 +290,37 @@ def _likely_teams(percent: int):
     return of
 
 
-def _links_between(n_words: int, percent: int):
-    """A column function over two blocks of texts: the links between their full sets."""
+def _packed_sets(n_words: int):
+    """A column function: the shingle hashes of each text as bytes, made once for many comparisons."""
+
+    @vectorizes("binary")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([x.tobytes() for x in _sets(texts, n_words)], pa.binary())
+
+    return of
+
+
+def _links_between(percent: int):
+    """A column function over two blocks of full shingle sets: the links between them."""
 
     @vectorizes("array<struct<a: long, b: long>>")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for xs, ys in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            x_sets = _sets(pa.array([x["text"] for x in xs], pa.string()), n_words)
-            y_sets = _sets(pa.array([y["text"] for y in ys], pa.string()), n_words)
+            x_sets, y_sets = ([np.frombuffer(row["shingles"], np.uint64) for row in rows]
+                              for rows in (xs, ys))
             every = np.concatenate(y_sets)
             owner = np.repeat(np.arange(len(y_sets)), [len(y) for y in y_sets])
+            order = np.argsort(every)
+            every, owner = every[order], owner[order]
             n_y = np.array([len(y) for y in y_sets])
             links = []
             for x, own in zip(xs, x_sets, strict=True):
-                both = np.bincount(owner[np.isin(every, own)], minlength=len(ys))
-                for i in np.flatnonzero(100 * both >= percent * (len(own) + n_y - both)):
+                first, end = (np.searchsorted(every, own, side) for side in ("left", "right"))
+                both = np.zeros(len(ys), np.int64)
+                for k in range(int((end - first).max(initial=0))):
+                    both += np.bincount(owner[first[end - first > k] + k], minlength=len(ys))
+                for i in np.flatnonzero((both > 0) & (100 * both >= percent * (len(own) + n_y - both))):
                     links.append({"a": x["node"], "b": ys[i]["node"]})
             found.append(links)
         return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))

@@ -59,6 +59,14 @@ def test_near_duplicates_equal_all_pairs(spark, n):
     assert found == groups(texts, n, 80)
 
 
+def test_empty_texts_under_shared_ids_link_nothing(spark):
+    words = [f"w{i}" for i in range(60)]
+    other = [f"x{i}" if i % 12 == 5 else w for i, w in enumerate(words)]  # similarity 49 / 69
+    rows = [(i, t) for i, text in enumerate([words, other]) for t in (" ".join(text), None, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+    assert len(found) == 6 and all(r["component_id"] == r["doc_id"] and r["kept"] for r in found)
+
+
 def test_near_duplicates_of_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
