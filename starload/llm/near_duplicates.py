@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -132,13 +133,17 @@ def _could_link(percent: int):
     return of
 
 
-def _sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
-    found = []
+def _sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
     for words in slices(texts, lower=True):
         text, h = shingles(words, n_words)
         cuts = np.searchsorted(text, np.arange(words.n_texts + 1))
-        found += [h[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return found
+        yield from (h[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+
+def _row_pairs(left: pa.Array, right: pa.Array) -> Iterator[tuple[list, list]]:
+    """Values of two columns, one row at a time: a whole batch of blocks as objects is large."""
+    for x, y in zip(left, right, strict=True):
+        yield x.as_py(), y.as_py()
 
 
 def _linked(percent: int, n_words: int):
@@ -270,7 +275,7 @@ def _likely_teams(percent: int):
     @vectorizes("array<struct<node: long, team: long>>")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for xs, ys in zip(left.to_pylist(), right.to_pylist(), strict=True):
+        for xs, ys in _row_pairs(left, right):
             b = _matrix([y["registers"] for y in ys])
             n, team = (np.array([y[k] for y in ys]) for k in ("n", "team"))
             pairs = []
@@ -306,7 +311,7 @@ def _links_between(percent: int):
     @vectorizes("array<struct<a: long, b: long>>")
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for xs, ys in zip(left.to_pylist(), right.to_pylist(), strict=True):
+        for xs, ys in _row_pairs(left, right):
             x_sets, y_sets = ([np.frombuffer(row["shingles"], np.uint64) for row in rows]
                               for rows in (xs, ys))
             every = np.concatenate(y_sets)
