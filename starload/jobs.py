@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
 from starload.plans import stores, warehouse
-from starload.plans.star import star_query
+from starload.plans.star import facts_with_film_version, star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
 from starload.sources.tables import Sources, as_date, snapshot_in_force
@@ -131,6 +131,14 @@ def rentals_out_by_day(spark: SparkSession, root: str) -> DataFrame:
     return rentals.rentals_out_by_day(state, src.inventory(), src.store(), first, last)
 
 
+def peak_copies_out(spark: SparkSession, root: str) -> DataFrame:
+    """Copies held and the most rentals out at one moment, per store and film."""
+    src = sources(spark, root)
+    _, last = feed_span(src)
+    return rentals.peak_copies_out(rentals.rental_latest_state(src.rental_feed()),
+                                   src.inventory(), last + dt.timedelta(days=1))
+
+
 def approx_rental_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90 and p99 hours kept per store."""
     src = sources(spark, root)
@@ -236,6 +244,12 @@ def fact_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
     return facts_with_versions(sources(spark, root))
 
 
+def fact_with_film_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the film's rating, rate and category in force on its payment day."""
+    src = sources(spark, root)
+    return facts_with_film_version(all_facts(src), film_versions_all(src))
+
+
 def load_dim_film(spark: SparkSession, root: str,
                   batch_date=spec.SAMPLE_SNAPSHOT_BATCH) -> DataFrame:
     """Film versions one day's load appends."""
@@ -255,6 +269,11 @@ def dim_film_current(spark: SparkSession, root: str) -> DataFrame:
     return films.current_films(film_versions_all(sources(spark, root)))
 
 
+def dim_film_history(spark: SparkSession, root: str) -> DataFrame:
+    """Film versions as validity intervals with a current flag."""
+    return films.film_history(film_versions_all(sources(spark, root)))
+
+
 def film_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Films with several, no, or unknown categories."""
     src = sources(spark, root)
@@ -266,6 +285,12 @@ def film_rate_change_log(spark: SparkSession, root: str) -> DataFrame:
     return films.film_rate_change_log(sources(spark, root).film())
 
 
+def dim_store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store versions from the dated store extracts, as validity intervals with a current flag."""
+    src = sources(spark, root)
+    return stores.store_history(stores.built_stores(src.store_snapshot(), src.address(), src.city()))
+
+
 def load_dim_store(spark: SparkSession, root: str, batch_date=spec.FIRST_FEED_DAY) -> DataFrame:
     """Store versions one day's load appends (all stores on the first day)."""
     src = sources(spark, root)

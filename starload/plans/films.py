@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starload.functions.hashing import row_hash
 from starload.functions.money import to_cents
 from starload.functions.text import clean_text
-from starload.operators.scd2 import latest_versions, scd2_changes
+from starload.operators.scd2 import latest_versions, scd2_changes, version_history
 from starload.sources.tables import as_date
 from starload.spec import FILM_ATTRS
 
@@ -109,6 +109,11 @@ def current_films(versions: DataFrame) -> DataFrame:
     return latest_versions(versions, ["film_id"]).select(*FILM_COLUMNS)
 
 
+def film_history(versions: DataFrame) -> DataFrame:
+    """Film versions as validity intervals; a withdrawn film keeps its last one open."""
+    return version_history(versions.select(*FILM_COLUMNS), ["film_id"])
+
+
 def film_category_conflicts(film: DataFrame, film_category: DataFrame,
                             category: DataFrame) -> DataFrame:
     """Films that would break the film key or vanish from the dimension."""
@@ -193,6 +198,13 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+DIM_FILM_HISTORY_SQL = f"""
+SELECT film_id, {", ".join(_FILM_ATTRS)}, insert_date AS valid_from,
+       lead(insert_date) OVER w AS valid_to, lead(insert_date) OVER w IS NULL AS is_current
+FROM ({FILM_VERSIONS_SQL}) v
+WINDOW w AS (PARTITION BY film_id ORDER BY insert_date)
+"""
+
 FILM_CATEGORY_CONFLICTS_SQL = """
 WITH links AS (
   SELECT fc.film_id, count(c.category_id) AS n_known,

@@ -162,6 +162,35 @@ def rentals_out_by_day(state: DataFrame, inventory: DataFrame, store: DataFrame,
                        F.col("started").cast("bigint").alias("n_started"))
 
 
+def peak_copies_out(state: DataFrame, inventory: DataFrame, still_out_until) -> DataFrame:
+    """Copies held and the most rentals out at one moment, per store and film.
+
+    A rental is out from ``rental_date`` up to, not including, its return, or
+    ``still_out_until`` without one.  Starts and ends are summed per moment before
+    one running sum per store and film, so rentals are never paired with each other.
+    ``peak_at`` is the earliest moment of the peak, NULL where nothing was ever out.
+    """
+    until = F.lit(still_out_until).cast("timestamp_ntz")
+    spans = (state.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id")
+             .withColumn("end", F.coalesce("return_date", until))
+             .where(F.col("end") > F.col("rental_date")))
+    moves = (spans.select("store_id", "film_id", F.explode(F.array(
+                F.struct(F.col("rental_date").alias("moment"), F.lit(1).alias("delta")),
+                F.struct(F.col("end").alias("moment"), F.lit(-1).alias("delta")))).alias("m"))
+             .groupBy("store_id", "film_id", F.col("m.moment").alias("moment"))
+             .agg(F.sum("m.delta").alias("delta")))
+    w = (Window.partitionBy("store_id", "film_id").orderBy("moment")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = moves.withColumn("n_out", F.sum("delta").over(w))
+    earliest = F.timestamp_diff("MICROSECOND", F.col("moment"), until).alias("time_left")
+    peaks = (out.where(F.col("n_out") > 0).groupBy("store_id", "film_id")
+             .agg(F.max(F.struct("n_out", earliest, "moment")).alias("peak")))
+    copies = inventory.groupBy("store_id", "film_id").agg(F.count("*").alias("n_copies"))
+    return copies.join(peaks, ["store_id", "film_id"], "left").select(
+        "store_id", "film_id", "n_copies", F.coalesce("peak.n_out", F.lit(0)).alias("peak_out"),
+        F.col("peak.moment").alias("peak_at"))
+
+
 def rental_duration_quantiles(state: DataFrame, inventory: DataFrame,
                               accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile hours kept, per store.
@@ -247,3 +276,24 @@ SELECT g.day, g.store_id,
      AND CAST(l.rental_date AS DATE) = g.day) AS n_started
 FROM grid g
 """
+
+# Counts, at each rental's start, the rentals of the same store and film that are out.
+PEAK_COPIES_OUT_SQL = f"""
+WITH o AS (
+  SELECT i.store_id, i.film_id, r.rental_date AS since,
+         coalesce(r.return_date, TIMESTAMP '2026-04-12') AS until
+  FROM ({RENTAL_LATEST_STATE_SQL}) r JOIN inventory i ON i.inventory_id = r.inventory_id
+  WHERE coalesce(r.return_date, TIMESTAMP '2026-04-12') > r.rental_date),
+n AS (
+  SELECT a.store_id, a.film_id, a.since, count(*) AS n_out
+  FROM (SELECT DISTINCT store_id, film_id, since FROM o) a
+  JOIN o b ON b.store_id = a.store_id AND b.film_id = a.film_id
+          AND b.since <= a.since AND b.until > a.since
+  GROUP BY ALL),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, film_id ORDER BY n_out DESC, since) AS place
+  FROM n)
+SELECT c.store_id, c.film_id, c.n_copies, coalesce(p.n_out, 0) AS peak_out, p.since AS peak_at
+FROM (SELECT store_id, film_id, count(*) AS n_copies FROM inventory GROUP BY ALL) c
+LEFT JOIN p ON p.store_id = c.store_id AND p.film_id = c.film_id AND p.place = 1
+"""

@@ -24,6 +24,17 @@ def attach_version(facts: DataFrame, versions: DataFrame, key: str, attrs: list[
     return interval_join(facts, iv, [key], at, "left")
 
 
+def facts_with_film_version(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each sale with the film's rating, rate and category in force on the payment day.
+
+    A sale of a film that the dimension never held stays, without a version.
+    """
+    dated = versions.withColumn("version_from", F.col("insert_date"))
+    attrs = ["version_from", "rating", "rental_rate", "category"]
+    return attach_version(facts.select("payment_id", "film_id", "payment_date", "sale_amount"),
+                          dated, "film_id", attrs, F.to_date(F.col("payment_date")))
+
+
 def star_query(facts: DataFrame, dims: dict[str, tuple[DataFrame, str, list[str]]],
                by: list[str], measures: list[Column]) -> DataFrame:
     """Sum facts by dimension attributes.
@@ -48,6 +59,15 @@ def _version_lookup_sql(alias: str, versions_sql: str, key: str, attr: str) -> s
     LIMIT 1) {alias} ON TRUE"""
 
 
+FACT_WITH_FILM_VERSION_SQL = f"""
+WITH f AS ({REBUILD_FACT_SALE_SQL})
+SELECT f.payment_id, f.film_id, f.payment_date, f.sale_amount, fv.version_from, fv.rating,
+       fv.rental_rate, fv.category
+FROM f
+{_version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id",
+                     "insert_date AS version_from, rating, rental_rate, category")}
+"""
+
 # Reference SQL (DuckDB dialect): each fact with the film's category and the
 # customer's country in force on the payment day, summed per month.
 SALES_BY_CATEGORY_COUNTRY_MONTH_SQL = f"""

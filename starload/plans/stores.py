@@ -2,7 +2,8 @@
 
 The store, address and city extracts carry no date; they count as the
 snapshot of every day, so a store gets a version on the first load and again
-only when its flattened row changes.
+only when its flattened row changes.  Dated store extracts give the versions'
+true dates (`store_history`).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.text import clean_text
-from starload.operators.scd2 import scd2_changes
+from starload.operators.scd2 import scd2_changes, version_history
 from starload.sources.tables import as_date
 from starload.spec import STORE_ATTRS
 
@@ -19,13 +20,17 @@ STORE_COLUMNS = ["store_id", *STORE_ATTRS, "insert_date"]
 
 
 def built_stores(store: DataFrame, address: DataFrame, city: DataFrame) -> DataFrame:
-    """Each store joined (inner) to its address and that address's city."""
-    s = store.select("store_id", "address_id").distinct()
+    """Each store joined (inner) to its address and that address's city.
+
+    A ``snapshot_date`` of the stores is kept.
+    """
+    keys = [c for c in ("store_id", "snapshot_date") if c in store.columns]
+    s = store.select(*keys, "address_id").distinct()
     a = address.select("address_id", "address", "district", "postal_code", "city_id")
     c = city.select("city_id", F.col("city").alias("city_name"), "country")
     joined = s.join(a, "address_id").join(c, "city_id")
     return joined.select(
-        "store_id",
+        *keys,
         clean_text(F.col("address")).alias("address"),
         clean_text(F.col("district")).alias("district"),
         clean_text(F.col("postal_code")).alias("postal_code"),
@@ -43,6 +48,16 @@ def load_dim_store(built: DataFrame, batch_date, stored: DataFrame | None = None
     return scd2_changes(rows, ["store_id"], STORE_ATTRS, "insert_date", seed=seed)
 
 
+def store_history(built: DataFrame) -> DataFrame:
+    """Versions of dated built rows as validity intervals with a current flag.
+
+    A store that closed keeps its last version open, a move back is a version of
+    its own, and a new manager alone is none.
+    """
+    versions = scd2_changes(built, ["store_id"], STORE_ATTRS, "snapshot_date")
+    return version_history(versions, ["store_id"], "snapshot_date")
+
+
 # Reference SQL (DuckDB dialect): the first load writes every built store.
 
 LOAD_DIM_STORE_SQL = """
@@ -52,3 +67,20 @@ SELECT s.store_id, trim(a.address) AS address, trim(a.district) AS district,
 FROM (SELECT DISTINCT store_id, address_id FROM store) s
 JOIN address a ON a.address_id = s.address_id JOIN city c ON c.city_id = a.city_id
 """
+
+_STORE_CHANGED = " OR ".join(f"{a} IS DISTINCT FROM lag({a}) OVER w" for a in STORE_ATTRS)
+
+# Versions are found among each store's dated rows, then closed by the next version.
+DIM_STORE_HISTORY_SQL = f"""
+SELECT store_id, {", ".join(STORE_ATTRS)}, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER v AS valid_to, lead(snapshot_date) OVER v IS NULL AS is_current
+FROM (
+  SELECT *, row_number() OVER w = 1 OR {_STORE_CHANGED} AS changed FROM (
+    SELECT s.store_id, s.snapshot_date, trim(a.address) AS address, trim(a.district) AS district,
+           trim(a.postal_code) AS postal_code, trim(c.city) AS city, trim(c.country) AS country
+    FROM (SELECT DISTINCT store_id, address_id, snapshot_date FROM store_snapshot) s
+    JOIN address a ON a.address_id = s.address_id JOIN city c ON c.city_id = a.city_id) b
+  WINDOW w AS (PARTITION BY store_id ORDER BY snapshot_date)) x
+WHERE changed
+WINDOW v AS (PARTITION BY store_id ORDER BY snapshot_date)
+"""

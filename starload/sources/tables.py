@@ -94,6 +94,9 @@ class Sources:
     def store(self) -> DataFrame:
         return self.table("store")
 
+    def store_snapshot(self) -> DataFrame:
+        return self.table("store_snapshot")
+
     def address(self) -> DataFrame:
         return self.table("address")
 

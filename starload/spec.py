@@ -30,6 +30,8 @@ SOURCE_DDL: dict[str, str] = {
              "last_update timestamp_ntz",
     "store": "store_id bigint, manager_staff_id bigint, address_id bigint, "
              "last_update timestamp_ntz",
+    "store_snapshot": "store_id bigint, manager_staff_id bigint, address_id bigint, "
+                      "last_update timestamp_ntz, snapshot_date date",
     "address": "address_id bigint, address string, address2 string, district string, "
                "city_id bigint, postal_code string, phone string, last_update timestamp_ntz",
     "city": "city_id bigint, city string, country_id bigint, country string, "
