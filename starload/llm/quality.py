@@ -1,13 +1,14 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 Every rule rejects a document when one measure of its text, in thousandths,
-exceeds a cutoff.  Cutoffs are chosen on documents labelled as good, separately
-in every stratum (by default, language): starting from the most lenient cutoff
+exceeds a cutoff.  The cutoffs of all rules tighten together, in fixed proportions, so
+one level states them all.  It is chosen on documents labelled as good, separately
+in every stratum (by default, language): starting from the most lenient level
 and becoming stricter, each is accepted as long as an exact binomial test shows,
-at the given confidence, that it rejects at most the allowed share of good
-documents.  Testing in this fixed order needs no correction; testing several rules
-in several strata does, so the error probability is divided by their number
-(Bonferroni).  A stratum with too few labels gets no cutoffs.
+at the given confidence, that all rules together reject at most the allowed share of good
+documents.  Testing in this fixed order needs no correction; testing several strata
+does, so the error probability is divided by their number (Bonferroni).  A stratum
+with too few labels gets no cutoffs: with the default limits and four strata, under 217.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ RULES = {
     "repeated words": "n_repeat_words * 1000 div greatest(n_words, 1)",
     "repeated lines": "n_dup_lines * 1000 div greatest(n_lines, 1)",
 }
+#: A rule's cutoff at level 1.  Good texts repeat words and lines far more than they use symbols.
+SCALES = {"symbols": 1, "capitals": 2, "repeated words": 10, "repeated lines": 10}
+#: The rules reject a document at every level below this one.
+LEVEL = "greatest({})".format(", ".join(
+    f"({value} + {SCALES[name] - 1}) div {SCALES[name]}" for name, value in RULES.items()))
 STEP = 10
 
 _SYMBOL = np.zeros(256, bool)
@@ -128,7 +134,7 @@ def _base_failed() -> Column:
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = 0.02,
                   error: float = 0.05) -> DataFrame:
-    """One row per stratum: ``stratum, cutoffs`` (rule name to cutoff).
+    """One row per stratum: ``stratum, cutoff``, the strictest level proven for all rules.
 
     ``measured`` holds ``doc_id, stratum`` and the measures; ``labels`` holds
     ``doc_id, quality``, 1 for good.  An id labelled both ways is not good.  With
@@ -136,31 +142,22 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: floa
     at most the share ``false_rejections`` of the good documents that pass the base rules.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
-    rules = F.explode(F.array(*(F.struct(F.lit(name).alias("rule"), F.expr(value).alias("value"))
-                                for name, value in RULES.items())))
     counts = stored(measured.where(~_base_failed()).join(good, "doc_id", "left_semi")
-                    .select("stratum", rules.alias("r")).groupBy("stratum", "r.rule", "r.value")
-                    .count(), "rule-counts")
-    tests = max(1, counts.select("stratum", "rule").distinct().count())
-    share = false_rejections / len(RULES)
+                    .groupBy("stratum", F.expr(LEVEL).alias("level")).count(), "level-counts")
+    strata = max(1, counts.select("stratum").distinct().count())
 
     def choose(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        cutoff = strictest_cutoff(rows["value"].to_numpy(), rows["count"].to_numpy(), share,
-                                  error / tests)
-        return pd.DataFrame({"stratum": [key[0]], "rule": [key[1]],
-                             "cutoff": pd.array([cutoff], "Int64")})
+        cutoff = strictest_cutoff(rows["level"].to_numpy(), rows["count"].to_numpy(),
+                                  false_rejections, error / strata)
+        return pd.DataFrame({"stratum": [key[0]], "cutoff": pd.array([cutoff], "Int64")})
 
     find_package()
-    return (counts.groupBy("stratum", "rule")
-            .applyInPandas(choose, "stratum string, rule string, cutoff long").where("cutoff is not null")
-            .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff")))
-                                    .alias("cutoffs")))
+    return (counts.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff long")
+            .where("cutoff is not null"))
 
 
 def _verdict() -> Column:
-    broken = " or ".join(f"coalesce({value} > cutoffs['{name}'], false)"
-                         for name, value in RULES.items())
-    return ~(_base_failed() | F.expr(broken))
+    return ~(_base_failed() | F.expr(f"coalesce({LEVEL} > cutoff, false)"))
 
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, stratum_column: str) -> DataFrame:

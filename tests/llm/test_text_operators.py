@@ -120,6 +120,18 @@ def test_quality_keeps_columns_and_rejects_what_only_bad_documents_have(spark):
     assert {r[0] for r in kept.select("doc_id").collect()} == {*range(3000), 9000}
 
 
+def test_a_few_hundred_labels_suffice_for_cutoffs_in_every_language(spark):
+    # Made-up texts: some good ones repeat lines, bad ones hold symbols.
+    good, lines = " ".join(f"w{i}" for i in range(60)), "\n".join(f"a{i % 45} b{i % 45} c" for i in range(60))
+    bad = " ".join(f"w{i}#" if i % 3 == 0 else f"w{i}" for i in range(60))
+    rows = [(1000 * n + i, bad if i >= 300 else lines if i < 3 else good, lang)
+            for n, lang in enumerate(("de", "en", "es", "fr")) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 1000 < 300).cast("int").alias("quality"))
+    kept = {r[0] for r in quality.keep_good(docs, labels).select("doc_id").collect()}
+    assert kept == {1000 * n + i for n in range(4) for i in range(300)}
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
