@@ -83,6 +83,15 @@ def test_boilerplate_counts_pages_of_a_site_and_distinct_texts_once(spark):
                      200: "Menu\nelsewhere", 201: None, 202: "Menu", 203: "Menu\nend"}
 
 
+def test_near_copies_of_a_page_keep_the_lines_they_share(spark):
+    # Made-up pages: 60 own ones, and 40 copies of one page with a word changed in a line of each.
+    own = ["The menu\n" + "\n".join(f"own line {i} {k}" for k in range(8)) for i in range(60)]
+    copies = ["The menu\n" + "\n".join(f"copied line {k}" + f" but {i}" * (k == i % 9) for k in range(9)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(own + copies)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs, ratio=0.1, least_pages=3).collect()}
+    assert found == {i: t.removeprefix("The menu\n") for i, t in enumerate(own + copies)}
+
+
 def test_measures_equal_plain_counts():
     texts = ODD + ["a b c a b c d", "x\ny z\nx\n \n \nx", "A #1 | É\n" * 3]
     import pyarrow as pa
