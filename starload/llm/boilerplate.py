@@ -34,7 +34,7 @@ def _boilerplate(texts: DataFrame, ratio: float, least_pages: int) -> DataFrame:
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.1, least_pages: int = 10,
+def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.01, least_pages: int = 3,
                            text_column: str = "text", site_column: str = "source",
                            counts: bool = False) -> DataFrame:
     """``docs`` without the lines found on at least ``ratio`` of their site's pages.

@@ -92,6 +92,17 @@ def test_near_copies_of_a_page_keep_the_lines_they_share(spark):
     assert found == {i: t.removeprefix("The menu\n") for i, t in enumerate(own + copies)}
 
 
+def test_each_header_of_a_site_in_several_languages_is_boilerplate(spark):
+    # Made-up site: every header and footer is on 4 in 100 pages; a small site has one menu.
+    frames = [("Home and news", "All about us"), ("Startseite und Neues", "Über uns"), ("Accueil", "À propos de nous")]
+    rows = [(i, f"own text {i}\nmore of text {i}", "a", frames[i % 25] if i % 25 < 3 else None) for i in range(200)]
+    rows += [(1000 + i, f"own text {i}\nmore of text {i}", "b", ("Menu", "End")) for i in range(4)]
+    docs = spark.createDataFrame([(i, "\n".join([f[0], t, f[1]]) if f else t, s) for i, t, s, f in rows],
+                                 "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs).collect()}
+    assert found == {i: t for i, t, _, _ in rows}
+
+
 def test_measures_equal_plain_counts():
     texts = ODD + ["a b c a b c d", "x\ny z\nx\n \n \nx", "A #1 | É\n" * 3]
     import pyarrow as pa
