@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.boilerplate import drop_boilerplate_lines
 from starload.llm.byte_bpe import encode_documents, read_ranks
-from starload.llm.mixing import REST, WEIGHTS, in_mixed_order, mix_sources
+from starload.llm.mixing import REST, WEIGHTS, mix_sources
 from starload.llm.near_duplicates import near_duplicates
 from starload.llm.quality import keep_good
 from starload.session import stored
@@ -31,16 +31,23 @@ def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that keeps the sources' target weights at every point."""
-    return in_mixed_order(mix_sources(docs, WEIGHTS, REST))
+    """All documents with their ``place`` in an order that keeps the sources' target weights, sorted by it."""
+    return mix_sources(docs.drop("place"), WEIGHTS, REST).sort("place").select("document.*", "place")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packed token ids of each document, and whether they decode to its text."""
+    """Packed token ids of each document, and whether they decode to its text, sorted by ``place``.
+
+    Partitions are even ranges of places, since a plain sort would encode twice to find its ranges.
+    """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return encode_documents(docs, ranks, confirm=True).select(
+    end = (docs.agg(F.max("place")).first()[0] or 0) + 1
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = encode_documents(docs, ranks, confirm=True).select(
         "document.doc_id", "document.source", "document.lang",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "exact")
+        F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "exact", "document.place")
+    return (found.repartitionById(parts, F.expr(f"cast(place * {parts} div {end} as int)"))
+            .sortWithinPartitions("place"))
 
 
 STAGES = [

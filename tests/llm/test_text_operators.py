@@ -11,10 +11,12 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starload.llm import byte_bpe, quality, unigram
 from starload.llm.boilerplate import drop_boilerplate_lines
 from starload.llm.licenses import find_licenses, license_templates
 from starload.llm.near_duplicates import near_duplicates
+from starload.session import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "one", "One TWO", "a\xa0b   é", "x" * 5000, "\U0001f600 \x1c ''s  'll\n\n a"]
@@ -171,6 +173,17 @@ def test_encoding_in_chunks_equals_the_library_and_decodes_to_the_text(spark, ra
         assert decoded == text.encode() and exact
 
 
+def test_token_ids_keep_the_order_of_the_source_mix(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('some words ', if(id % 40 = 0, 4000, 5)) as text",
+                                       "concat('src', id % 3) as source", "'en' as lang")
+    mixed = stored(corpus_pipeline.mixed_sources(spark, docs, ""), "mix")
+    found = stored(corpus_pipeline.token_ids(spark, mixed, ""), "ids")
+    order = [r[0] for r in mixed.orderBy("place").select("doc_id").collect()]
+    assert [r[0] for r in found.orderBy("place").select("doc_id").collect()] == order
+    rows = found.select("_metadata.file_name", "_metadata.row_index", "doc_id").collect()
+    assert [r.doc_id for r in sorted(rows)] == order
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
