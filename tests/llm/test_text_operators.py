@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starload.llm import byte_bpe, quality, unigram
 from starload.llm.boilerplate import drop_boilerplate_lines
-from starload.llm.licenses import find_licenses, license_templates
+from starload.llm.licenses import TEMPLATES, find_licenses, license_templates
 from starload.llm.near_duplicates import near_duplicates
 from starload.session import stored
 
@@ -221,3 +221,18 @@ def test_license_notices_are_found_by_line(spark):
         "doc_id long, text string").withColumn("n", F.lit(1))
     found = {(r.doc_id, r.line, r.license) for r in find_licenses(docs, license_templates(spark)).collect()}
     assert found == {(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (6, -1, "Apache-2.0"), (6, 1, "Apache-2.0")}
+
+
+def test_wrapped_embedded_and_whole_licenses_are_found(spark):
+    notices = [(name, text) for name, text in TEMPLATES if len(text) > 1000]
+    mit = dict(notices)["MIT"].replace("<year> <copyright holders>", "2020 Some Body")
+    inside = "The tool is old. Released under the MIT License. It still works, and many people use it every day."
+    wrapped = "one\ntwo words\nRedistribution and use in source and binary forms, with or\nwithout modification, are " \
+              "permitted provided\nthat the following conditions are met:\n" + "and more text follows here\n" * 3 + " ".join(f"w{i}" for i in range(40))
+    rows = [(100, mit), (101, inside), (102, wrapped), (103, "Text.\nAll rights reserved.")]
+    docs = spark.createDataFrame(rows + [(i, t) for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = {(r.doc_id, r.license): r.line for r in find_licenses(docs, license_templates(spark)).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(notices)} <= set(found)
+    assert {k: v for k, v in found.items() if k[0] > 100} == {
+        (101, "MIT"): 0, (102, "BSD-3-Clause"): 2, (103, "All rights reserved"): 1}
+    assert (100, "MIT") in found
