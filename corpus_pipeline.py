@@ -31,7 +31,10 @@ def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their ``place`` in an order that keeps the sources' target weights, sorted by it."""
+    """All documents with their ``place`` in the mix, sorted by it.
+
+    The sources' target weights hold until the first source runs out.
+    """
     return mix_sources(docs.drop("place"), WEIGHTS, REST).sort("place").select("document.*", "place")
 
 
