@@ -2,7 +2,8 @@
 
 A word is a run of characters other than the six ASCII white-space characters
 (space, tab, newline, vertical tab, form feed, carriage return).  They are all
-single bytes, so the UTF-8 bytes can be cut without decoding them.
+single bytes, so the UTF-8 bytes can be cut without decoding them.  A caller may name
+more ASCII characters that part words.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of ``n_texts`` texts in order: each one's text, hash and length in bytes."""
+    """The words of ``n_texts`` texts in order: each one's text, hash, first byte and length in bytes."""
 
     n_texts: int
     text: np.ndarray
     hash: np.ndarray
+    start: np.ndarray
     n_bytes: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
@@ -60,8 +62,13 @@ class Words:
         return start, h
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of consecutive texts, about ``SLICE_BYTES`` at a time; null counts as empty."""
+def slices(texts: pa.Array, lower: bool = False, apart: bytes = b"") -> Iterator[Words]:
+    """The words of consecutive texts, about ``SLICE_BYTES`` at a time; null counts as empty.
+
+    The characters ``apart`` part words as white space does.
+    """
+    space = _SPACE.copy()
+    space[list(apart)] = True
     values = pc.fill_null(texts.cast(pa.large_binary()), b"")
     buffers = values.buffers()
     if not len(values):
@@ -73,13 +80,13 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = max(first + 1, last)
         own = offsets[first:last + 1]
-        yield _words(data[own[0]:own[-1]], own - own[0], lower)
+        yield _words(data[own[0]:own[-1]], own - own[0], lower, space)
         first = last
     pa.default_memory_pool().release_unused()  # workers live on between stages
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
-    inside = ~_SPACE[data]
+def _words(data: np.ndarray, offsets: np.ndarray, lower: bool, space: np.ndarray) -> Words:
+    inside = ~space[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -88,7 +95,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     n_texts = len(offsets) - 1
     if not len(starts):
         none = np.empty(0, np.int64)
-        return Words(n_texts, none, none.astype(np.uint64), none, data, offsets)
+        return Words(n_texts, none, none.astype(np.uint64), none, none, data, offsets)
     n_bytes = np.add.reduceat(inside, starts, dtype=np.int64)
     chars = data[inside]
     at = np.cumsum(n_bytes) - n_bytes
@@ -96,7 +103,7 @@ def _words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
     powers = np.cumprod(np.full(int(n_bytes.max()), _BASE), dtype=np.uint64)
     keys = _BYTE_KEYS[_LOWER[chars]] if lower else _BYTE_KEYS[chars]
     hashes = mix(np.add.reduceat(keys * powers[place], at) + n_bytes.astype(np.uint64))
-    return Words(n_texts, np.searchsorted(offsets, starts, "right") - 1, hashes, n_bytes,
+    return Words(n_texts, np.searchsorted(offsets, starts, "right") - 1, hashes, starts, n_bytes,
                  data, offsets)
 
 
