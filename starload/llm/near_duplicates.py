@@ -6,17 +6,13 @@
    logarithms of the smallest hash under as many exponential hash functions.  The
    registers of a union are the elementwise maxima (`merge_registers`), and equal
    registers grow likelier with the Jaccard similarity.
-3. Classes that agree in a band of registers share a bucket.  Each is held against its
-   bucket's smallest class: registers estimate the similarity by maximum likelihood, and
-   what could reach the limit is confirmed on the full sets.  Confirmed links make groups.
-4. Where a bucket still holds several groups, its remaining members are held against all
-   others in blocks, so that no link is lost and no task or join sees all pairs of a bucket.
-5. The connected components of all links are the groups of near-duplicates.
+3. Classes that agree in a band of registers share a bucket.  `similar_sets` finds the links within
+   buckets: registers estimate the similarity with a bucket's head by maximum likelihood, and full
+   sets confirm what could reach the limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -24,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.components import connected_components
+from starload.llm.parity import parity_sketches
+from starload.llm.similar_sets import DIGEST, similar_classes, with_groups
 from starload.llm.words import mix, shingles, slices
 from starload.llm.workers import vectorizes
 from starload.session import stored
@@ -36,10 +33,8 @@ REGISTERS = ROWS * BANDS
 SPACING = 1.001
 RATE = 20.0
 LARGEST = 2**16 - 1
-#: Sets per block where members of a bucket are held against each other.
-BLOCK = 64
 
-SKETCH = "struct<n_shingles: long, low: long, high: long, registers: binary>"
+SKETCH = "struct<n_shingles: long, low: long, high: long, registers: binary, parity: binary>"
 
 
 @cache
@@ -62,31 +57,32 @@ def merge_registers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sketch(n_words: int):
-    """A column function: text to set size, set digest and registers (null for an empty set)."""
+    """A column function: text to set size, set digest, registers and parity sketch (null for an empty set)."""
 
     @vectorizes(SKETCH)
     def of(texts: pa.Array) -> pa.Array:
-        sizes, digests, registers = [], [], []
+        sizes, digests, registers, parity = [], [], [], []
         for words in slices(texts, lower=True):
             text, h = shingles(words, n_words)
             n = words.per_text(text)
             full = np.flatnonzero(n)
             first = (np.cumsum(n) - n)[full]
             digest = np.zeros((words.n_texts, 2), np.int64)
-            rows: list[bytes | None] = [None] * words.n_texts
+            rows, bits = ([None] * words.n_texts for _ in range(2))
             if len(h):
                 for k in range(2):
                     digest[full, k] = np.add.reduceat(mix(h, k + 1), first).view(np.int64)
-                for i, r in zip(full, _registers(h, first), strict=True):
-                    rows[i] = r.tobytes()
+                for i, r, b in zip(full, _registers(h, first), parity_sketches(h, n[full]), strict=True):
+                    rows[i], bits[i] = r.tobytes(), b
             sizes.append(n)
             digests.append(digest)
             registers += rows
+            parity += bits
         digest = np.concatenate(digests)
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(sizes)), pa.array(digest[:, 0].copy()),
-             pa.array(digest[:, 1].copy()), pa.array(registers, pa.binary())],
-            ["n_shingles", "low", "high", "registers"])
+             pa.array(digest[:, 1].copy()), pa.array(registers, pa.binary()), pa.array(parity, pa.binary())],
+            ["n_shingles", "low", "high", "registers", "parity"])
 
     return of
 
@@ -133,33 +129,6 @@ def _could_link(percent: int):
     return of
 
 
-def _sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
-    for words in slices(texts, lower=True):
-        text, h = shingles(words, n_words)
-        cuts = np.searchsorted(text, np.arange(words.n_texts + 1))
-        yield from (h[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
-
-
-def _row_pairs(left: pa.Array, right: pa.Array) -> Iterator[tuple[list, list]]:
-    """Values of two columns, one row at a time: a whole batch of blocks as objects is large."""
-    for x, y in zip(left, right, strict=True):
-        yield x.as_py(), y.as_py()
-
-
-def _linked(percent: int, n_words: int):
-    """A column function: whether the full sets of two texts reach the limit."""
-
-    @vectorizes("boolean")
-    def of(a: pa.Array, b: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(_sets(a, n_words), _sets(b, n_words), strict=True):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(found, pa.bool_())
-
-    return of
-
-
 def _bands() -> Column:
     """One bucket key for each band of registers."""
     return F.expr(f"transform(sequence(0, {BANDS - 1}), i -> "
@@ -180,157 +149,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80, id_col
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sketched = stored(texts.select("doc_id", sketch(n_words)("text").alias("s")).select("doc_id", "s.*"),
                       "sketches")
-    digest = ["n_shingles", "low", "high"]
-    full = sketched.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(full.groupBy(*digest).agg(F.min("doc_id").alias("node"),
-                                               F.first("registers").alias("registers")), "classes")
-    nodes = classes.select("node", F.col("n_shingles").alias("n"), "registers")
-    bands = classes.select("node", F.posexplode(_bands()).alias("band", "bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("size"))
-    shared = stored(bands.join(buckets.where("size > 1"), "bucket"), "buckets")
-
-    stars = shared.where("node <> head").select("node", "head").distinct()
-    links = stored(_confirmed(stars, nodes, texts, n_words, percent), "links")
-    groups = connected_components(links)
-    rest = _remaining_links(shared, groups, nodes, texts, n_words, percent)
-    groups = connected_components(links.unionByName(rest))
-
-    named = classes.select(*digest, "node").join(groups, "node", "left").select(
-        *digest, F.coalesce("component", "node").alias("component_id"))
-    found = sketched.select("doc_id", *digest).join(named, digest, "left")
-    name = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", name.alias("component_id"),
-                        F.coalesce(name == F.col("doc_id"), F.lit(True)).alias("kept"))
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n_words: int,
-               percent: int) -> DataFrame:
-    """The pairs ``(node, head)`` that are links, as ``(a, b)``."""
-    heads = nodes.select(F.col("node").alias("head"), F.col("n").alias("head_n"),
-                         F.col("registers").alias("head_registers"))
-    likely = (pairs.join(nodes, "node").join(heads, "head")
-              .where(f"100 * least(n, head_n) >= {percent} * greatest(n, head_n)")
-              .where(_could_link(percent)("registers", "head_registers", "n", "head_n"))
-              .select("node", "head"))
-    likely = stored(likely, "likely")
-    wanted = _texts_of(texts, likely.select(F.explode(F.array("node", "head")).alias("node")))
-    return (likely.join(wanted, "node")
-            .join(wanted.select(F.col("node").alias("head"), F.col("text").alias("head_text")), "head")
-            .where(_linked(percent, n_words)("text", "head_text"))
-            .select(F.col("node").alias("a"), F.col("head").alias("b")))
-
-
-def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    return (texts.withColumnRenamed("doc_id", "node").join(nodes.distinct(), "node", "left_semi"))
-
-
-def _blocks(rows: DataFrame, key: str, item: list[str], size: int = BLOCK) -> DataFrame:
-    """Rows of each key in lists of about ``size``, as ``(key, items)``."""
-    counts = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("blocks"))
-    return (rows.join(counts, key)
-            .withColumn("block", F.pmod(F.xxhash64(item[0]), F.col("blocks")))
-            .groupBy(key, "block").agg(F.collect_list(F.struct(*item)).alias("items"))
-            .select(key, "items"))
-
-
-def _remaining_links(shared: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame,
-                     n_words: int, percent: int) -> DataFrame:
-    """Links between members of one bucket that are in different groups so far."""
-    named = groups.select("node", F.col("component").alias("team"))
-    members = (shared.select("band", "bucket", "node", "head").join(named, "node", "left")
-               .withColumn("team", F.coalesce("team", "node")))
-    mixed = members.groupBy("bucket").agg(
-        F.min("team").alias("low_team"), F.max("team").alias("high_team"),
-        F.min(F.struct("node", "team")).alias("first")).where("low_team <> high_team")
-    members = stored(members.join(mixed.select("bucket", F.col("first.team").alias("main")), "bucket")
-                     .join(nodes, "node")
-                     .select("band", "bucket", "node", "team", "main", "n", "registers"), "mixed")
-    item = ["node", "team", "n", "registers", "band"]
-    left = _blocks(members.where("team <> main"), "bucket", item).withColumnRenamed("items", "others")
-    right = _blocks(members, "bucket", item)
-    tasks = stored(left.join(right, "bucket")
-                   .select(F.explode(_likely_teams(percent)("others", "items")).alias("t"))
-                   .select("t.node", "t.team").distinct(), "tasks")
-
-    teams = tasks.select("team").distinct()
-    inside = (nodes.select("node").join(named, "node", "left")
-              .select("node", F.coalesce("team", "node").alias("team")).join(teams, "team", "left_semi"))
-    wanted = _texts_of(texts, tasks.select("node").union(inside.select("node")))
-    wanted = stored(wanted.select("node", _packed_sets(n_words)("text").alias("shingles")), "sets")
-    size = BLOCK // 4
-    asking = _blocks(tasks.join(wanted, "node"), "team", ["node", "shingles"], size)
-    asked = _blocks(inside.join(wanted, "node"), "team", ["node", "shingles"], size)
-    return (asking.withColumnRenamed("items", "others").join(asked, "team")
-            .select(F.explode(_links_between(percent)("others", "items")).alias("l"))
-            .select("l.a", "l.b"))
-
-
-def _likely_teams(percent: int):
-    """A column function over two blocks of one bucket: members of the first with the teams of
-    the second in which some member could link with them.
-
-    Members that share several bands are compared in the first of them only.
-    """
-
-    @vectorizes("array<struct<node: long, team: long>>")
-    def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for xs, ys in _row_pairs(left, right):
-            b = _matrix([y["registers"] for y in ys])
-            n, team = (np.array([y[k] for y in ys]) for k in ("n", "team"))
-            pairs = []
-            for x in xs:
-                own = _matrix([x["registers"]])
-                first = (b == own).reshape(-1, BANDS, ROWS).all(2).argmax(1)
-                other = ((team != x["team"]) & (first == x["band"])
-                         & (100 * np.minimum(n, x["n"]) >= percent * np.maximum(n, x["n"])))
-                if other.any():
-                    a = np.broadcast_to(own, (int(other.sum()), REGISTERS))
-                    likely = likeliest_similarity(a, b[other], np.full(len(a), x["n"]), n[other])
-                    pairs += [{"node": x["node"], "team": int(t)}
-                              for t in np.unique(team[other][likely >= _least_estimate(percent)])]
-            found.append(pairs)
-        return pa.array(found, pa.list_(pa.struct([("node", pa.int64()), ("team", pa.int64())])))
-
-    return of
-
-
-def _packed_sets(n_words: int):
-    """A column function: the shingle hashes of each text as bytes, made once for many comparisons."""
-
-    @vectorizes("binary")
-    def of(texts: pa.Array) -> pa.Array:
-        return pa.array([x.tobytes() for x in _sets(texts, n_words)], pa.binary())
-
-    return of
-
-
-def _links_between(percent: int):
-    """A column function over two blocks of full shingle sets: the links between them."""
-
-    @vectorizes("array<struct<a: long, b: long>>")
-    def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for xs, ys in _row_pairs(left, right):
-            x_sets, y_sets = ([np.frombuffer(row["shingles"], np.uint64) for row in rows]
-                              for rows in (xs, ys))
-            every = np.concatenate(y_sets)
-            owner = np.repeat(np.arange(len(y_sets)), [len(y) for y in y_sets])
-            order = np.argsort(every)
-            every, owner = every[order], owner[order]
-            n_y = np.array([len(y) for y in y_sets])
-            links = []
-            for x, own in zip(xs, x_sets, strict=True):
-                first, end = (np.searchsorted(every, own, side) for side in ("left", "right"))
-                both = np.zeros(len(ys), np.int64)
-                for k in range(int((end - first).max(initial=0))):
-                    both += np.bincount(owner[first[end - first > k] + k], minlength=len(ys))
-                for i in np.flatnonzero((both > 0) & (100 * both >= percent * (len(own) + n_y - both))):
-                    links.append({"a": x["node"], "b": ys[i]["node"]})
-            found.append(links)
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    return of
+    classes = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*DIGEST).agg(
+        F.min("doc_id").alias("node"), F.first("registers").alias("registers"),
+        F.first("parity").alias("parity")), "classes")
+    nodes = classes.select("node", F.col("n_shingles").alias("n"), "registers", "parity")
+    groups = similar_classes(classes.select(F.explode(_bands()).alias("bucket"), "node"), nodes, texts,
+                             n_words, percent, _could_link(percent), "registers")
+    return with_groups(sketched, classes, groups).withColumn(
+        "kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
 def near_duplicates_by_word_pairs(spark, root: str) -> DataFrame:
