@@ -22,6 +22,7 @@ from starload.plans import stores, warehouse
 from starload.plans.star import facts_with_film_version, star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
+from starload.sources.csv_lake import staged_sources
 from starload.sources.tables import Sources, as_date, snapshot_in_force
 
 
@@ -429,6 +430,19 @@ def backfill_warehouse(spark: SparkSession, root: str, warehouse_root: str | Non
     return warehouse.backfill(_warehouse(spark, warehouse_root), src, first, last)
 
 
+def load_sales_from_csv(spark: SparkSession, lake: str, warehouse_root: str | None = None) -> DataFrame:
+    """The fact table, loaded from a lake of headered CSV files (layout: ``sources.csv_lake``).
+
+    Stages a cleaned copy of every drop, quarantines rows that can't be loaded with their raw text,
+    and appends each batch's facts under its ``insert_date``.
+    """
+    wh = _warehouse(spark, warehouse_root)
+    src = staged_sources(spark, lake, f"{wh.root}/_staging",
+                         ["payment_feed", "rental_feed", "inventory", "staff"])
+    warehouse.load_range(wh, src, *feed_span(src), tables=["fact_sale"])
+    return wh.read("fact_sale")
+
+
 def fact_half_year_partitions(spark: SparkSession, root: str, path: str | None = None
                               ) -> DataFrame:
     """Write the facts partitioned by payment half-year and read the table back."""

@@ -97,14 +97,13 @@ def cache_shared(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return pruned.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def conform_types(df: DataFrame, schema: T.StructType | str) -> tuple[DataFrame, DataFrame]:
-    """(conformed rows, rejected raw rows) after converting to the target types.
+def with_types(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """``df`` with a column ``_c_{name}`` of the target type for each field of ``schema``.
 
-    ``try_cast`` keeps ANSI mode's strictness without failing the job: a
-    non-NULL value that does not convert makes its row a reject.  Integer
-    columns accept a whole-number decimal such as ``1.0`` and reject a
-    fraction such as ``1.5``, which a plain cast would truncate; decimal columns
-    reject values with more places than the column has.
+    ``_bad`` marks rows with a non-NULL value that does not convert; ``try_cast`` keeps ANSI
+    mode's strictness without failing the job.  Integer columns accept a whole-number decimal such
+    as ``1.0`` and refuse a fraction such as ``1.5``, which a plain cast would truncate; decimal
+    columns refuse values with more places than the column has.
     """
     if isinstance(schema, str):
         schema = df.sparkSession.createDataFrame([], schema).schema
@@ -123,7 +122,14 @@ def conform_types(df: DataFrame, schema: T.StructType | str) -> tuple[DataFrame,
             value = raw.try_cast(field.dataType)
         failed = failed | (raw.isNotNull() & value.isNull())
         converted.append(value.alias(f"_c_{field.name}"))
-    marked = df.select("*", *converted, failed.alias("_bad"))
+    return df.select("*", *converted, failed.alias("_bad"))
+
+
+def conform_types(df: DataFrame, schema: T.StructType | str) -> tuple[DataFrame, DataFrame]:
+    """(conformed rows, rejected raw rows) after converting to the target types (see `with_types`)."""
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
+    marked = with_types(df, schema)
     good = marked.where(~F.col("_bad")).select(
         *[F.col(f"_c_{f.name}").alias(f.name) for f in schema.fields])
     bad = marked.where(F.col("_bad")).select(*df.columns)
