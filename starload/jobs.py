@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
-from starload.plans import stores, warehouse
+from starload.plans import mart, stores, warehouse
 from starload.plans.star import facts_with_film_version, star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
@@ -430,6 +430,32 @@ def backfill_warehouse(spark: SparkSession, root: str, warehouse_root: str | Non
     return warehouse.backfill(_warehouse(spark, warehouse_root), src, first, last)
 
 
+def published_mart(spark: SparkSession, root: str, mart_root: str | None = None,
+                   warehouse_root: str | None = None) -> mart.Mart:
+    """Bring a mart up to the last feed day: load the days it lacks and publish a version for each."""
+    src = Sources(spark, root, dated_stores=True)
+    shown = mart.Mart(spark, mart_root or work_dir(spark, "mart"))
+    first, last = feed_span(src)
+    current = shown.current_version()
+    if current is not None:
+        first = current + dt.timedelta(days=1)
+    if first <= last:
+        mart.run_and_publish(_warehouse(spark, warehouse_root), shown, src, first, last)
+    return shown
+
+
+def mart_sales_summary(spark: SparkSession, root: str, mart_root: str | None = None,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Sales by month, store, customer country, category and rating as of the payment, as the mart stores them."""
+    return published_mart(spark, root, mart_root, warehouse_root).sales_summary()
+
+
+def sales_as_published(spark: SparkSession, root: str, mart_root: str | None = None,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Sales by customer country and month as each day's version of the mart shows them."""
+    return mart.sales_as_published(published_mart(spark, root, mart_root, warehouse_root))
+
+
 def load_sales_from_csv(spark: SparkSession, lake: str, warehouse_root: str | None = None) -> DataFrame:
     """The fact table, loaded from a lake of headered CSV files (layout: ``sources.csv_lake``).
 

@@ -50,7 +50,7 @@ def star_query(facts: DataFrame, dims: dict[str, tuple[DataFrame, str, list[str]
     return out.groupBy(*by).agg(*measures)
 
 
-def _version_lookup_sql(alias: str, versions_sql: str, key: str, attr: str) -> str:
+def version_lookup_sql(alias: str, versions_sql: str, key: str, attr: str) -> str:
     return f"""LEFT JOIN LATERAL (
     SELECT {attr} FROM ({versions_sql}) v WHERE v.{key} = f.{key}
     ORDER BY (insert_date <= CAST(f.payment_date AS DATE)) DESC,
@@ -64,7 +64,7 @@ WITH f AS ({REBUILD_FACT_SALE_SQL})
 SELECT f.payment_id, f.film_id, f.payment_date, f.sale_amount, fv.version_from, fv.rating,
        fv.rental_rate, fv.category
 FROM f
-{_version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id",
+{version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id",
                      "insert_date AS version_from, rating, rental_rate, category")}
 """
 
@@ -77,7 +77,7 @@ SELECT fv.category, cv.country, CAST(year(f.payment_date) AS INTEGER) AS year,
        count(DISTINCT f.customer_id) AS n_customers,
        CAST(sum(f.sale_amount) AS DECIMAL(20,2)) AS revenue
 FROM f
-{_version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id", "category")}
-{_version_lookup_sql("cv", SCD2_REBUILD_FROM_SNAPSHOTS_SQL, "customer_id", "country")}
+{version_lookup_sql("fv", FILM_VERSIONS_SQL, "film_id", "category")}
+{version_lookup_sql("cv", SCD2_REBUILD_FROM_SNAPSHOTS_SQL, "customer_id", "country")}
 GROUP BY ALL
 """

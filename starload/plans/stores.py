@@ -48,6 +48,14 @@ def load_dim_store(built: DataFrame, batch_date, stored: DataFrame | None = None
     return scd2_changes(rows, ["store_id"], STORE_ATTRS, "insert_date", seed=seed)
 
 
+def store_versions(built: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """Versions of dated built rows, dated with their extract; ``seed`` holds those stored before."""
+    if seed is not None:
+        seed = seed.select("store_id", *STORE_ATTRS, F.col("insert_date").alias("snapshot_date"))
+    changes = scd2_changes(built, ["store_id"], STORE_ATTRS, "snapshot_date", seed=seed)
+    return changes.select("store_id", *STORE_ATTRS, F.col("snapshot_date").alias("insert_date"))
+
+
 def store_history(built: DataFrame) -> DataFrame:
     """Versions of dated built rows as validity intervals with a current flag.
 

@@ -22,7 +22,6 @@ of one job per table instead of one per table and day.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -168,9 +167,14 @@ def table_deltas(wh: Warehouse, src: Sources, first, last,
         out["dim_film"] = films.film_versions(in_range, seed=wh.read("dim_film", before=first),
                                               by_hash=True)
     if "dim_store" in tables:
-        built = stores.built_stores(src.store(), src.address(), src.city())
-        out["dim_store"] = stores.load_dim_store(built, first,
-                                                 stored=wh.read("dim_store", before=first))
+        stored = wh.read("dim_store", before=first)
+        if src.dated_stores:
+            built = stores.built_stores(src.store_snapshot(), src.address(), src.city())
+            in_range = built.where(F.col("snapshot_date").between(first, last))
+            out["dim_store"] = stores.store_versions(in_range, seed=stored)
+        else:
+            built = stores.built_stores(src.store(), src.address(), src.city())
+            out["dim_store"] = stores.load_dim_store(built, first, stored=stored)
     if "dim_customer" in tables:
         built = customers.built_customers(src.renter(), src.address(), src.city())
         in_range = built.where(F.col("snapshot_date").between(first, last))
@@ -436,60 +440,6 @@ def run_daily_batch(wh: Warehouse, src: Sources, batch_date, stage_root: str,
         rows, "table_name string, rows_in bigint, rows_written bigint, rows_rejected bigint")
 
 
-# ------------------------------------------------------------------ mart
-
-VERSIONS_DDL = "number int, version date, folder string"
-
-
-@dataclass
-class Mart:
-    """Versioned copies of the warehouse's sales for analysts.
-
-    Each publication writes a folder of its own, then appends that folder to
-    ``_versions``; readers only ever open the one listed last, so a half-written or
-    failed publication is never visible, also not when a day is published again.
-    """
-
-    spark: SparkSession
-    root: str
-
-    def _versions_path(self) -> str:
-        return f"{self.root.rstrip('/')}/_versions"
-
-    def publish(self, wh: Warehouse, batch_date) -> None:
-        b = as_date(batch_date)
-        current = self._current()
-        number = current["number"] + 1 if current else 1
-        folder = f"version={b}/publication-{uuid.uuid4().hex}"
-        wh.read("fact_sale", upto=b).write.parquet(f"{self.root.rstrip('/')}/{folder}")
-        marker = self.spark.createDataFrame([(number, b, folder)], VERSIONS_DDL)
-        marker.write.mode("append").parquet(self._versions_path())
-
-    def _current(self):
-        return (read_or_empty(self.spark, self._versions_path(), VERSIONS_DDL)
-                .orderBy(F.desc("number")).first())
-
-    def current_version(self):
-        current = self._current()
-        return current["version"] if current else None
-
-    def read(self) -> DataFrame:
-        current, ddl = self._current(), spec.WAREHOUSE_DDL["fact_sale"]
-        if current is None:
-            return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(f"{self.root.rstrip('/')}/{current['folder']}")
-
-
-def run_and_publish(wh: Warehouse, mart: Mart, src: Sources, first, last) -> None:
-    """Load batches ``first..last`` and publish the mart once they all succeeded.
-
-    If any write fails the exception propagates before publication, so the
-    mart keeps its previous version.
-    """
-    load_range(wh, src, first, last)
-    mart.publish(wh, last)
-
-
 # ------------------------------------------------------------------ period layout
 
 def write_fact_periods(facts_df: DataFrame, path: str) -> None:

@@ -40,12 +40,14 @@ class Sources:
     """The source tables of one lake, read lazily with their declared schemas.
 
     Either give ``root`` (a folder or any Hadoop URI) or pass DataFrames in
-    ``frames``; tests use the latter to feed hand-made rows.
+    ``frames``; tests use the latter to feed hand-made rows.  With ``dated_stores`` the store
+    dimension is loaded from the dated store extracts, not from the current one.
     """
 
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    dated_stores: bool = False
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
@@ -61,7 +63,7 @@ class Sources:
         """A copy of these sources with one table replaced (for corrected feeds)."""
         frames = dict(self.frames)
         frames[name] = df
-        return Sources(self.spark, self.root, frames)
+        return Sources(self.spark, self.root, frames, self.dated_stores)
 
     # Named accessors keep call sites readable.
     def payment_feed(self) -> DataFrame:

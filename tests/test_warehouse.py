@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starload import jobs
 from starload.operators.merge import MergeTable
 from starload.plans import rentals, warehouse
-from starload.plans.warehouse import (Mart, Warehouse, backfill, load_range, read_fact_periods, replay,
+from starload.plans.mart import Mart, run_and_publish
+from starload.plans.warehouse import (Warehouse, backfill, load_range, read_fact_periods, replay,
                                       write_fact_periods)
 from starload.sources.tables import Sources
 
@@ -80,8 +81,8 @@ def test_corrected_empty_batch_loses_its_rows(spark, small_root, scratch):
 def test_failed_publication_keeps_previous_mart(spark, small_root, scratch):
     src = Sources(spark, small_root)
     wh = warehouse.Warehouse(spark, f"{scratch}/wh")
-    mart = warehouse.Mart(spark, f"{scratch}/mart")
-    warehouse.run_and_publish(wh, mart, src, FIRST, dt.date(2026, 3, 3))
+    mart = Mart(spark, f"{scratch}/mart")
+    run_and_publish(wh, mart, src, FIRST, dt.date(2026, 3, 3))
     shown = mart.read().count()
 
     class Broken(warehouse.Warehouse):
@@ -89,7 +90,7 @@ def test_failed_publication_keeps_previous_mart(spark, small_root, scratch):
             raise OSError("made-up write failure for the test")
 
     try:
-        warehouse.run_and_publish(Broken(spark, wh.root), mart, src, dt.date(2026, 3, 4),
+        run_and_publish(Broken(spark, wh.root), mart, src, dt.date(2026, 3, 4),
                                   dt.date(2026, 3, 4))
     except OSError:
         pass
