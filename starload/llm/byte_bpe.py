@@ -32,6 +32,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 REACH = 3
 CHUNK = 1 << 15
 OVERLAP = 1 << 9
+#: The library's own cutting fails on white space of several hundred thousand characters.
+SAFE = 1 << 17
 
 
 def read_ranks(path: str) -> bytes:
@@ -59,7 +61,10 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text that begins at a boundary and ends where the whole text does."""
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        if len(text) <= SAFE:
+            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        pieces = (self.encoding._encode_single_piece(m[0]) for m in self.pattern.finditer(text))
+        return b"".join([np.array(ids, "<u4").tobytes() for ids in pieces])
 
     def encode_chunks(self, chunks: list[tuple[str, list[int]]], size: int) -> bytes:
         """The packed ids of a text given as chunks that begin ``size`` characters apart, each with its

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 #: The group of all sources without a weight of their own.
 OTHER = "other sources"
 
+#: The most slots that a cycle of the schedule may have; the driver plans them one by one.
+LONGEST = 10_000
+
 PHASES = ("array<struct<first: long, last: long, share: long, cycle: long, start: long, "
           "slots: array<long>>>")
 
@@ -66,12 +69,15 @@ def fair_phases(blocks: dict[str, int], weights: dict[str, int]) -> dict[str, li
 
 
 def whole_weights(weights: dict[str, float | int], rest: float | int) -> dict[str, int]:
-    """The weights as whole numbers in the same proportions, to within a thousandth."""
+    """The weights as whole numbers in the same proportions, to within a thousandth.
+
+    Weights without a small common denominator are rounded to parts of ``LONGEST``.
+    """
     exact = {s: Fraction(w).limit_denominator(1000) for s, w in {**weights, OTHER: rest}.items()}
     if any(w <= 0 for w in exact.values()):
         raise ValueError("weights must be above 0: a source without a share would lose its documents")
-    scale = math.lcm(*(w.denominator for w in exact.values()))
-    return {s: int(w * scale) for s, w in exact.items()}
+    scale = min(math.lcm(*(w.denominator for w in exact.values())), LONGEST / sum(exact.values()))
+    return {s: max(1, round(w * scale)) for s, w in exact.items()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float | int], rest: float | int,

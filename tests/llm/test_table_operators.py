@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
-from starload.llm.mixing import OTHER, fair_cycle, in_mixed_order, mix_sources
+from starload.llm.mixing import OTHER, fair_cycle, in_mixed_order, mix_sources, whole_weights
 from starload.llm.near_duplicates import REGISTERS, _registers, likeliest_similarity, merge_registers
 from starload.llm.sharding import shuffle_into_shards, write_shards
 from starload.llm.top_k import exact_top_k, whole_components
@@ -30,6 +30,15 @@ def test_registers_merge_and_estimate_similarity():
     assert abs(estimate - 2 / 3) < 4 * (2 / 9 / REGISTERS) ** 0.5
 
 
+def test_uneven_weights_make_a_short_cycle():
+    weights = {"a": 0.31415, "b": 0.27182, "c": 0.14142, "d": 0.1732}
+    whole = whole_weights(weights, 0.0987)
+    total = sum(whole.values())
+    assert total < 10_010
+    assert all(abs(whole[s] / total - w / 0.99929) < 0.001 for s, w in weights.items())
+    assert whole_weights({"a": 3, "b": 1}, 2) == {"a": 3, "b": 1, OTHER: 2}
+
+
 def test_every_prefix_of_a_cycle_is_within_one_block():
     shares = {"a": 7, "b": 5, "c": 1, "d": 1}
     cycle, done = fair_cycle(shares), dict.fromkeys(shares, 0)

@@ -159,6 +159,13 @@ def ranks():
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def test_very_long_white_space_is_encoded(ranks):
+    codec = byte_bpe.Codec(ranks)
+    for text in ("a" + " " * 2_000_000 + "b's", "word  " * 40_000 + "\n\n" * 9):
+        assert codec.decode(codec.encode(text)) == text.encode()
+    assert codec.encode(text) == np.array(codec.encoding.encode_ordinary(text), "<u4").tobytes()
+
+
 def test_encoding_in_chunks_equals_the_library_and_decodes_to_the_text(spark, ranks):
     texts = ODD + ["it's   a\n\n\n  test 'll " * 40, "word " * 90, "x" * 300 + " end", "  \n" * 100 + "a", "é" * 200]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 2)], "ids long, text string")
