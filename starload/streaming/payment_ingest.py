@@ -4,7 +4,7 @@ Both feeds' drops are read as one stream of arrivals.  Each micro-batch
 records which (feed, day) drops arrived, then loads every payment day whose
 drop is new, once the rental feed has reached that day, with the same range
 load as the daily batch (reading the landed drops with partition pruning).
-If a drop arrives for a day before days already loaded, the load replays
+If a file arrives for a day already loaded, or for one before it, the load replays
 from that day on, so the fact table never depends on arrival order or on
 micro-batch boundaries.
 
@@ -48,12 +48,12 @@ def rejected_payments(payments: DataFrame, first: dt.date, last: dt.date) -> Dat
 
 
 def plan_days(arrived: list[tuple[str, dt.date]], ingested: set[dt.date],
-              new_rentals: tuple[dt.date, ...] | list[dt.date] = ()
+              new: tuple[dt.date, ...] | list[dt.date] = ()
               ) -> tuple[list[dt.date], dt.date | None, dt.date | None]:
     """(new payment days ready to load, first and last day of the range to (re)load).
 
-    A rental drop that arrives after payments of its day or later were loaded
-    has those days loaded again.
+    ``new`` lists the days of the files that just arrived.  A file of either feed that arrives after
+    payments of its day or later were loaded has those days loaded again.
     """
     pay_days = sorted({d for f, d in arrived if f == "payment_feed"})
     rental_days = [d for f, d in arrived if f == "rental_feed"]
@@ -61,7 +61,7 @@ def plan_days(arrived: list[tuple[str, dt.date]], ingested: set[dt.date],
         return [], None, None
     reached = max(rental_days)
     ready = [d for d in pay_days if d not in ingested and d <= reached]
-    late = [d for d in new_rentals if any(done >= d for done in ingested)]
+    late = [d for d in new if any(done >= d for done in ingested)]
     if not ready and not late:
         return [], None, None
     first = min([*ready, *late])
@@ -84,9 +84,8 @@ def start_fact_ingest(spark: SparkSession, landing: str, warehouse_root: str, ch
             .select("feed", "batch_date").distinct().collect()]
         done = {r["batch_date"] for r in read_or_empty(
             spark, ingested_path, "batch_date date").distinct().collect()}
-        new_rentals = [r["batch_date"] for r in
-                       marks.where("feed = 'rental_feed'").select("batch_date").collect()]
-        ready, first, last = plan_days(arrived, done, new_rentals)
+        new = [r["batch_date"] for r in marks.select("batch_date").distinct().collect()]
+        ready, first, last = plan_days(arrived, done, new)
         if first is None:
             return
         src = Sources(spark, frames={
