@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
-from starload.plans import mart, stores, warehouse
+from starload.plans import erasure, mart, stores, warehouse
 from starload.plans.star import facts_with_film_version, star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
@@ -430,6 +430,19 @@ def backfill_warehouse(spark: SparkSession, root: str, warehouse_root: str | Non
     return warehouse.backfill(_warehouse(spark, warehouse_root), src, first, last)
 
 
+def erase_departed_customers(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """The customer dimension, loaded up to the last feed day and then without the names and street
+    addresses of customers who are missing from the newest extract."""
+    src, wh = sources(spark, root), _warehouse(spark, warehouse_root)
+    first, last = feed_span(src)
+    done = set(wh.completed_days(["dim_customer"]))
+    todo = [d for d in warehouse.day_range(first, last) if d not in done]
+    if todo:
+        warehouse.load_range(wh, src, todo[0], last, tables=["dim_customer"])
+    erasure.erase_customers(wh, erasure.departed_customers(src.renter()))
+    return wh.read("dim_customer")
+
+
 def published_mart(spark: SparkSession, root: str, mart_root: str | None = None,
                    warehouse_root: str | None = None) -> mart.Mart:
     """Bring a mart up to the last feed day: load the days it lacks and publish a version for each."""

@@ -115,6 +115,12 @@ class Mart:
         """A table as a version shows it; empty before the first publication."""
         return self._read(table, self._folders(self._version(version)))
 
+    def stored_paths(self, table: str) -> list[str]:
+        """The folders in which any publication keeps batches of a table."""
+        found = read_or_empty(self.spark, self._path("_manifests"), MANIFEST_DDL).where(F.col("table_name") == table)
+        return [self._path(f"publication={r[0]}/table_name={table}")
+                for r in found.select("publication").distinct().collect()]
+
     def sales_summary(self) -> DataFrame:
         """The stored summary of the current version."""
         return self.read(SUMMARY).drop("insert_date")

@@ -41,6 +41,11 @@ from starload.sources.tables import Sources, as_date, read_or_empty, snapshot_in
 LOG_TABLE = "_batch_log"
 LOG_DDL = "table_name string, rows_written bigint, batch_date date"
 
+#: Customers whose personal data was erased, with the day up to which extracts must not bring it back.
+ERASED_TABLE = "_erased_customers"
+ERASED_DDL = "customer_id bigint, erased_on date"
+PERSONAL = ["first_name", "last_name", "address"]
+
 
 def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -74,6 +79,13 @@ class Warehouse:
             df = df.where(F.col(part) <= F.lit(as_date(upto)))
         return df
 
+    def read_path(self, table: str, path: str) -> DataFrame:
+        """Rows of a table's layout under another folder."""
+        return read_or_empty(self.spark, path, spec.WAREHOUSE_DDL[table])
+
+    def erased(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path(ERASED_TABLE), ERASED_DDL)
+
     def write_batches(self, table: str, rows: DataFrame) -> set[dt.date]:
         """Overwrite the batches present in ``rows`` (dynamic partition overwrite).
 
@@ -177,9 +189,7 @@ def table_deltas(wh: Warehouse, src: Sources, first, last,
             out["dim_store"] = stores.load_dim_store(built, first, stored=stored)
     if "dim_customer" in tables:
         built = customers.built_customers(src.renter(), src.address(), src.city())
-        in_range = built.where(F.col("snapshot_date").between(first, last))
-        out["dim_customer"] = customers.customer_versions(
-            in_range, seed=wh.read("dim_customer", before=first))
+        out["dim_customer"] = customer_deltas(wh, built, first, last)
     if "fact_sale" in tables:
         if attempts is None:
             attempts = range_attempts(wh, src, first, last)
@@ -187,6 +197,30 @@ def table_deltas(wh: Warehouse, src: Sources, first, last,
     return out
 
 
+def without_personal_data(versions: DataFrame, erased: DataFrame) -> DataFrame:
+    """Customer versions with NULL personal data where their day is covered by an erasure."""
+    last = erased.groupBy("customer_id").agg(F.max("erased_on").alias("_erased_on"))
+    covered = F.coalesce(F.col("insert_date") <= F.col("_erased_on"), F.lit(False))
+    return (versions.join(last, "customer_id", "left")
+            .withColumns({c: F.when(~covered, F.col(c)) for c in PERSONAL}).select(*versions.columns))
+
+
+def customer_deltas(wh: Warehouse, built: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Customer versions of batches ``first..last``.
+
+    Stored versions of erased customers lack the data that extracts are compared by.  Their
+    history is therefore found among the extracts alone and erased again.
+    """
+    erased = wh.erased()
+    ids = erased.select("customer_id")
+    in_range = built.where(F.col("snapshot_date").between(first, last))
+    others = customers.customer_versions(in_range.join(ids, "customer_id", "left_anti"),
+                                         seed=wh.read("dim_customer", before=first))
+    upto = built.where(F.col("snapshot_date") <= F.lit(last)).join(ids, "customer_id", "left_semi")
+    again = customers.customer_versions(upto).where(F.col("insert_date") >= F.lit(first))
+    return others.unionByName(without_personal_data(again, erased))
+
+
 def range_attempts(wh: Warehouse, src: Sources, first, last) -> DataFrame:
     """Fact attempts of batches ``first..last`` against the facts stored before them."""
     loaded = wh.read("fact_sale", before=first).select("payment_id")
@@ -207,7 +241,8 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     """
     first, last = as_date(first), as_date(last)
     tables = tables or spec.WAREHOUSE_TABLES
-    upsert_rental_state(wh, src, first, last)
+    if "fact_sale" in tables:
+        upsert_rental_state(wh, src, first, last)
     previous = wh.stored_counts(tables, first, last)
     deltas = table_deltas(wh, src, first, last, tables, attempts)
     for table in tables:
