@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starload.session import stored
 
 WHITE_SPACE = "' \\t\\u000B\\f\\r'"
+#: Where repeated lines (b) frame a page: from its ends on, with one other line (o) between, or three in a row.
+FRAME = ("(?<=^[ b]{0,9}o?[ b]{0,9})b|b(?=[ b]{0,9}o?[ b]{0,9}$)|"
+         "b(?= ?b ?b)|(?<=b ?)b(?= ?b)|(?<=b ?b ?)b")
 
 
 def _boilerplate(texts: DataFrame, ratio: float, least_pages: int) -> DataFrame:
@@ -41,7 +44,10 @@ def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.01, least_pages: in
 
     Lines are compared without white space around them.  Copies of a page count as
     about one page, so that they don't turn its lines into boilerplate, and a line must be on
-    ``least_pages`` pages.  Copies may differ: pages are copies if more than three quarters of
+    ``least_pages`` pages.  Only lines that frame a page go: those with at most one line of
+    content between them and its start or end, and three or more repeated lines in a row.  So a common line
+    within the content stays, and so do lines without a letter or digit, such as the closing braces of
+    code.  Copies may differ: pages are copies if more than three quarters of
     their text is in lines that they share.  Blank lines stay.  A
     page that would lose all its lines stays as it is: it is a copy, not a frame
     around content.  Null texts and pages without a site stay as they are.
@@ -60,9 +66,13 @@ def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.01, least_pages: in
                         F.col(text_column).alias("body"))
     texts = pages.where("site is not null and body is not null").select(
         "site", F.xxhash64("body").alias("text_key"), F.expr(f"array_distinct({sized})").alias("lines"))
-    frequent = _boilerplate(texts, ratio, least_pages)
-    left = (f"filter(split(body, '\\n'), l -> {line} = '' "
-            f"or not array_contains(boilerplate, xxhash64({line})))")
+    # Stored, so that Spark knows its size: a small table reaches the pages without moving them.
+    frequent = stored(_boilerplate(texts, ratio, least_pages), "boilerplate")
+    marks = (f"transform(split(body, '\\n'), l -> case when {line} = '' then ' ' "
+             f"when array_contains(boilerplate, xxhash64({line})) and l rlike '[\\\\p{{L}}\\\\p{{N}}]' then 'b' "
+             "else 'o' end)")
+    left = (f"filter(zip_with(split(body, '\\n'), split(regexp_replace(array_join({marks}, ''), '{FRAME}', 'x'), ''), "
+            "(l, mark) -> if(mark = 'x', null, l)), l -> l is not null)")
     some = f"exists(rest, l -> {line} <> '')"
     cleaned = (pages.join(frequent, "site", "left")
                .withColumn("rest", F.expr(f"if(boilerplate is null, null, {left})"))

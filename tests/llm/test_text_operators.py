@@ -94,6 +94,15 @@ def test_near_copies_of_a_page_keep_the_lines_they_share(spark):
     assert found == {i: t.removeprefix("The menu\n") for i, t in enumerate(own + copies)}
 
 
+def test_lines_within_code_stay(spark):
+    # Made-up site: 10 pages of code among 200, all with a menu.
+    code = "\n".join(f"int f{{0}}_{k}() {{{{\n  if (x{{0}} == {k}) {{{{\n    return null;\n  }}}}\n}}}}" for k in range(6))
+    texts = [code.format(i) if i < 10 else f"own text {i}\nmore of text {i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, f"Menu\n{t}\nAbout us", "a") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs).collect()} == dict(enumerate(texts))
+
+
 def test_each_header_of_a_site_in_several_languages_is_boilerplate(spark):
     # Made-up site: every header and footer is on 4 in 100 pages; a small site has one menu.
     frames = [("Home and news", "All about us"), ("Startseite und Neues", "Über uns"), ("Accueil", "À propos de nous")]
