@@ -1,10 +1,10 @@
 """Exact search for the vectors with the highest inner products, by sorted lists.
 
 Every component is a list: the block's vectors sorted by it.  A query reads the lists in the order of
-falling contributions to its score, deeper and deeper.  What has been read bounds each vector's score
-from below and above (no-random-access aggregation); reading stops once no vector that
-is on none of the read parts can reach the k-th best lower bound.  The vectors whose upper bound still
-can are then scored in full.
+falling contributions to its score, a part at a time.  What has been read bounds each vector's score
+from below and above (no-random-access aggregation).  Reading stops once no vector that is on none of the
+read parts can reach the k-th best lower bound, and at most an eighth of the others still can by
+their upper bound.  Only these are then scored in full.
 """
 
 from __future__ import annotations
@@ -35,28 +35,37 @@ class SortedLists:
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
 
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but the query's own; ties go to smaller ids."""
+    def candidates(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
+        """Places of the vectors that may still be among the ``k`` best when reading stops."""
         n = len(self.ids)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        order = np.concatenate([self.order[up, ::-1], self.order[down]])
-        weights = np.concatenate([query[up], query[down]]).astype(float)[:, None]
-        given = np.concatenate([self.values[up, ::-1], self.values[down]]) * weights
-        others, depth = self.ids != query_id, max(k + 1, n // 16)
-        possible = others
-        while len(given) and depth < n:
-            read, seen = given[:, :depth], order[:, :depth].ravel()
-            last, least = read[:, -1:], given[:, -1:]
-            upper = np.bincount(seen, (read - last).ravel(), n) + last.sum()
-            lower = np.bincount(seen, (read - least).ravel(), n) + least.sum()
+        weights = query[np.concatenate([up, down])].astype(float)
+        # What the lists give at most and at least; sums of floats may be off by the margin.
+        ends = np.concatenate([self.values[up][:, [-1, 0]], self.values[down][:, [0, -1]]]) * weights[:, None]
+        least, margin = ends[:, 1], 1e-9 * np.abs(ends).max(initial=0) * len(ends)
+        others = self.ids != query_id
+        known, unread = np.zeros(n), np.ones((len(weights), n))
+        start, stop, possible = 0, min(n, max(k + 1, n // 2)), others
+        while len(weights) and start < n and k < n:
+            seen, read = (np.concatenate([lists[up, n - stop:n - start][:, ::-1], lists[down, start:stop]])
+                          for lists in (self.order, self.values))
+            read = read * weights[:, None]
+            known += np.bincount(seen.ravel(), read.ravel(), n)
+            np.put_along_axis(unread, seen, 0, 1)
+            last = read[:, -1]
+            upper, lower = known + np.stack([last, least]) @ unread
             lower[~others] = -np.inf
-            margin = 1e-9 * np.abs(given).max() * len(given)  # of floating-point sums
             enough = np.partition(lower, n - k)[n - k] - margin
             if last.sum() < enough:  # outsiders can't qualify
                 possible = others & (upper >= enough)
-                break
-            depth *= 2
-        left = np.flatnonzero(possible)
+                if possible.sum() <= max(k, n // 8):
+                    break
+            start, stop = stop, min(n, stop + max(1, n // 16))
+        return np.flatnonzero(possible)
+
+    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors but the query's own; ties go to smaller ids."""
+        left = self.candidates(query_id, query, k)
         scores = self.vectors[left] @ query
         best = np.lexsort((self.ids[left], -scores))[:k]
         return self.ids[left][best], scores[best]

@@ -9,7 +9,7 @@ from starload.llm.components import connected_components
 from starload.llm.mixing import OTHER, fair_cycle, in_mixed_order, mix_sources, whole_weights
 from starload.llm.near_duplicates import REGISTERS, _registers, likeliest_similarity, merge_registers
 from starload.llm.sharding import shuffle_into_shards, write_shards
-from starload.llm.top_k import exact_top_k, whole_components
+from starload.llm.top_k import SortedLists, exact_top_k, whole_components
 from starload.llm.warc import audit, warc_records
 from starload.llm.words import mix
 
@@ -77,8 +77,9 @@ def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, scratch):
         assert ids != sorted(ids)
     eight = {r.document.doc_id: r.shard for r in shuffle_into_shards(docs, 8, seed=5).collect()}
     assert all(eight[r.document.doc_id] == r.grown_shard for r in rows)
-    write_shards(shuffle_into_shards(docs.drop("shard"), 3), f"{scratch}/shards")
-    assert spark.read.parquet(f"{scratch}/shards").count() == 3000
+    again = shuffle_into_shards(docs.orderBy(F.desc("text")), 7, seed=5, bucket_bytes=4000)
+    written = write_shards(again, f"{scratch}/shards").select("document.doc_id", "shard", "slot").collect()
+    assert {tuple(r) for r in written} == {(r.document.doc_id, r.shard, r.slot) for r in rows}
     assert shuffle_into_shards(docs.limit(0), 7).count() == 0
 
 
@@ -100,6 +101,16 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
             assert found.get(q, []) == [(i, -s) for s, i in sorted(scores)[:4]]
 
 
+def test_reading_sorted_lists_leaves_few_vectors_to_score():
+    vectors = np.floor(np.random.default_rng(2).normal(size=(2000, 32)) * 256).astype(int)
+    lists = SortedLists(np.arange(2000), vectors)
+    for i in range(0, 2000, 100):
+        scores = vectors @ vectors[i]
+        scores[i] = scores.min()
+        left = lists.candidates(i, vectors[i], 5)
+        assert len(left) <= 250 and {*np.argsort(-scores)[:5]} <= {*left}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(5000).selectExpr("id as page_id", "if(id = 9, null, concat('http://h/', id)) as url",
                                          "repeat('ab', cast(id % 700 as int)) as html")
