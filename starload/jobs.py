@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload import spec
 from starload.plans import calendar, customers, facts, films, payments, quality, rentals, reports
-from starload.plans import erasure, mart, stores, warehouse
+from starload.plans import compaction, erasure, mart, stores, warehouse
 from starload.plans.star import facts_with_film_version, star_query
 from starload.session import work_dir
 from starload.operators.checks import check_nonempty as nonempty
@@ -430,6 +430,14 @@ def backfill_warehouse(spark: SparkSession, root: str, warehouse_root: str | Non
     return warehouse.backfill(_warehouse(spark, warehouse_root), src, first, last)
 
 
+def compact_warehouse(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Merge the small files of all daily loads, laid out for analysts' lookups, and report rows and ids per table."""
+    wh = _warehouse(spark, warehouse_root)
+    backfill_warehouse(spark, root, wh.root)
+    compaction.compact(wh)
+    return compaction.table_sizes(wh)
+
+
 def erase_departed_customers(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """The customer dimension, loaded up to the last feed day and then without the names and street
     addresses of customers who are missing from the newest extract."""

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload import spec
 from starload.plans.customers import SCD2_REBUILD_FROM_SNAPSHOTS_SQL
 from starload.plans.mart import Mart
-from starload.plans.warehouse import ERASED_TABLE, PERSONAL, Warehouse, without_personal_data
+from starload.plans.warehouse import COPIES, ERASED_TABLE, PERSONAL, Warehouse, without_personal_data
 from starload.session import stored
+from starload.sources.tables import read_or_empty
 
 
 def departed_customers(renter: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def departed_customers(renter: DataFrame) -> DataFrame:
 
 
 def erase_customers(wh: Warehouse, departed: DataFrame, marts: tuple[Mart, ...] = ()) -> None:
-    """Erase customers from the stored dimension, and from all versions of the given marts.
+    """Erase customers from the stored dimension with its compacted copies, and from all versions of the marts.
 
     Only batches that still hold such data are rewritten, so a second run writes nothing.
     """
@@ -37,19 +39,21 @@ def erase_customers(wh: Warehouse, departed: DataFrame, marts: tuple[Mart, ...]
         new.write.mode("append").parquet(wh.path(ERASED_TABLE))
     folders = [wh.path("dim_customer"), *(path for mart in marts for path in mart.stored_paths("dim_customer"))]
     for path in folders:
-        _erase_stored(wh, path)
+        _erase_stored(wh, wh.read_path("dim_customer", path), path, "insert_date")
+    copies = f"{wh.path(COPIES)}/dim_customer"
+    ddl = f"{spec.WAREHOUSE_DDL['dim_customer']}, copy string"
+    _erase_stored(wh, read_or_empty(wh.spark, copies, ddl), copies, "copy")
 
 
-def _erase_stored(wh: Warehouse, path: str) -> None:
-    """Rewrite the batches under ``path`` in which an erased customer still has personal data."""
-    rows = wh.read_path("dim_customer", path)
+def _erase_stored(wh: Warehouse, rows: DataFrame, path: str, part: str) -> None:
+    """Rewrite the partitions under ``path`` in which an erased customer still has personal data."""
     held = F.coalesce(*PERSONAL).isNotNull()
     last = wh.erased().groupBy("customer_id").agg(F.max("erased_on").alias("erased_on"))
-    days = (rows.where(held).join(last, "customer_id").where("insert_date <= erased_on")
-            .select("insert_date").distinct())
-    changed = stored(without_personal_data(rows.join(days, "insert_date", "left_semi"), wh.erased()), "erased-rows")
+    parts = (rows.where(held).join(last, "customer_id").where("insert_date <= erased_on")
+             .select(part).distinct())
+    changed = stored(without_personal_data(rows.join(parts, part, "left_semi"), wh.erased()), "erased-rows")
     (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("insert_date").parquet(path))
+     .partitionBy(part).parquet(path))
 
 
 # Reference SQL (DuckDB dialect): the whole history, without the personal data of customers who left.

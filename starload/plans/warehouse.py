@@ -4,6 +4,8 @@ Layout under a warehouse root::
 
     {root}/{table}/insert_date=YYYY-MM-DD/part-*.parquet   one folder per batch
     {root}/_batch_log/batch_date=YYYY-MM-DD/               rows written, per table
+    {root}/_compacted/{table}/copy=ID/                     merged copies for lookups (see `compaction`)
+    {root}/_layout/                                        which copy readers use
 
 A load of days ``first..last`` reads only what earlier batches stored
 (partitions before ``first``), computes every table's rows for the whole
@@ -46,6 +48,11 @@ ERASED_TABLE = "_erased_customers"
 ERASED_DDL = "customer_id bigint, erased_on date"
 PERSONAL = ["first_name", "last_name", "address"]
 
+#: Compacted copies of tables, ``{COPIES}/{table}/copy=ID``, and the log of which one holds batches up to which day.
+COPIES = "_compacted"
+LAYOUT_TABLE = "_layout"
+LAYOUT_DDL = "change bigint, table_name string, copy string, upto date"
+
 
 def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -68,11 +75,16 @@ class Warehouse:
         """A stored table, optionally only batches before ``before`` or up to ``upto``.
 
         The filters are on the partition column, so only those folders are listed
-        and read.  A table not written yet reads as empty.
+        and read.  A table not written yet reads as empty.  Batches in a compacted copy are read from there.
         """
         ddl = LOG_DDL if table == LOG_TABLE else spec.WAREHOUSE_DDL[table]
         part = "batch_date" if table == LOG_TABLE else "insert_date"
         df = read_or_empty(self.spark, self.path(table), ddl)
+        copy, last = (None, None) if table == LOG_TABLE else self.layout().get(table, (None, None))
+        if last is not None:
+            compacted = self.read_path(table, f"{self.path(COPIES)}/{table}/copy={copy}")
+            df = (compacted.where(F.col(part) <= F.lit(last))
+                  .unionByName(df.where(F.col(part) > F.lit(last))))
         if before is not None:
             df = df.where(F.col(part) < F.lit(as_date(before)))
         if upto is not None:
@@ -83,6 +95,25 @@ class Warehouse:
         """Rows of a table's layout under another folder."""
         return read_or_empty(self.spark, path, spec.WAREHOUSE_DDL[table])
 
+    def layout(self) -> dict[str, tuple[str, dt.date | None]]:
+        """The compacted copy of each table, and the last batch that readers take from it."""
+        changes = read_or_empty(self.spark, self.path(LAYOUT_TABLE), LAYOUT_DDL).collect()
+        return {r["table_name"]: (r["copy"], r["upto"]) for r in sorted(changes, key=lambda r: r["change"])}
+
+    def use_copies(self, copies: dict[str, tuple[str, dt.date | None]]) -> None:
+        """Change the layout of some tables at once: a single file names all their copies."""
+        if copies:
+            log = read_or_empty(self.spark, self.path(LAYOUT_TABLE), LAYOUT_DDL)
+            change = (log.agg(F.max("change")).first()[0] or 0) + 1
+            rows = [(change, table, copy, upto) for table, (copy, upto) in copies.items()]
+            (self.spark.createDataFrame(rows, LAYOUT_DDL).coalesce(1)
+             .write.mode("append").parquet(self.path(LAYOUT_TABLE)))
+
+    def use_daily_batches(self, tables: list[str], first: dt.date) -> None:
+        """Let readers take batches from ``first`` on from the daily folders, where loads write."""
+        self.use_copies({t: (copy, first - dt.timedelta(days=1)) for t, (copy, upto) in self.layout().items()
+                         if t in tables and upto is not None and upto >= first})
+
     def erased(self) -> DataFrame:
         return read_or_empty(self.spark, self.path(ERASED_TABLE), ERASED_DDL)
 
@@ -140,6 +171,8 @@ class Warehouse:
             (self._empty(ddl).write.mode("overwrite" if reset else "append")
              .option("partitionOverwriteMode", "static").partitionBy(*part)
              .parquet(self.path(table)))
+        if reset:
+            self.use_copies({t: (copy, None) for t, (copy, upto) in self.layout().items() if upto is not None})
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every star table as a temporary view for SQL users."""
@@ -248,6 +281,7 @@ def load_range(wh: Warehouse, src: Sources, first, last,
     for table in tables:
         written = wh.write_batches(table, deltas[table])
         wh.clear_batches(table, [d for d in previous[table] if d not in written])
+    wh.use_daily_batches(tables, first)
     stored = wh.stored_counts(tables, first, last)
     report = {t: {d: int(stored[t].get(d, 0)) for d in day_range(first, last)}
               for t in tables}
