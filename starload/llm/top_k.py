@@ -1,10 +1,12 @@
 """Exact search for the vectors with the highest inner products, by sorted lists.
 
 Every component is a list: the block's vectors sorted by it.  A query reads the lists in the order of
-falling contributions to its score, a part at a time.  What has been read bounds each vector's score
-from below and above (no-random-access aggregation).  Reading stops once no vector that is on none of the
-read parts can reach the k-th best lower bound, and at most an eighth of the others still can by
-their upper bound.  Only these are then scored in full.
+falling contributions to its score.  What has been read bounds each vector's score from below and above
+(no-random-access aggregation).  Reading stops once at most an eighth of the vectors can still reach the
+k-th best lower bound by their upper bound.  Only these are then scored in full.
+
+Many queries read to one depth together: what a list has told of a vector is then the same for
+all of them, so their bounds are matrix products.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.workers import vectorized
+from starload.llm.workers import find_package
 
-VECTORS = 4096
-QUERIES = 512
-FOUND = "array<struct<query_id: long, vec_id: long, score: long>>"
+#: Vectors, and queries, that meet in one task at a time.
+BLOCK = 16384
+#: Queries that read the lists together.
+TOGETHER = 128
+FOUND = "query_id long, vec_id long, score long"
 
 
 def whole_components(column: str, scale: int = 256) -> Column:
@@ -32,71 +36,83 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(float)
+        self.values = vectors.astype(np.float32)
+        self.lists = np.sort(self.values, axis=0)
+        # Where reading is first checked: half of the lists, then where the queries before stopped.
+        self.step = max(1, len(ids) // 16)
+        self.depth = 8 * self.step
+        self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def read(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest that each component can be, after ``depth`` entries of its list.
+
+        The first half of the columns is for lists read from their largest value, where it adds most to
+        a score, the second for those read from their smallest.  Each bound is the one on the score's side.
+        """
+        if depth not in self.known:
+            high, low = self.lists[-depth], self.lists[depth - 1]
+            least = np.hstack([np.where(self.values >= high, self.values, self.lists[0]),
+                               np.where(self.values <= low, self.values, self.lists[-1])])
+            most = np.hstack([np.maximum(self.values, high), np.minimum(self.values, low)])
+            self.known[depth] = least.T.copy(), most.T.copy()
+        return self.known[depth]
+
+    def possible(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, whether each vector may still be among its ``k`` best when reading stops."""
+        n = len(self.ids)
+        possible = self.ids != query_ids[:, None]
+        if n <= k + 1:
+            return possible
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float32)
+        # The sums of two bounds may be off by the margin, as floats are rounded at each component.
+        off = 2 * (weights.shape[1] + 3) * np.finfo(np.float32).eps
+        margin = off * np.abs(weights).sum(1) * np.abs(self.lists[[0, -1]]).max(initial=0)
+        reading, depth, stops = np.arange(len(queries)), self.depth, []
+        while len(reading) and depth < n:
+            least, most = self.read(depth)
+            lower = weights[reading] @ least
+            lower[self.ids == query_ids[reading, None]] = -np.inf
+            enough = np.partition(lower, n - k, axis=1)[:, n - k] - margin[reading]
+            possible[reading] &= weights[reading] @ most >= enough[:, None]
+            done = possible[reading].sum(1) <= max(k, n // 8)
+            stops += [depth] * int(done.sum())
+            reading, depth = reading[~done], depth + self.step
+        if stops:
+            self.depth = sorted(stops)[len(stops) // 2]
+        return possible
 
     def candidates(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
-        """Places of the vectors that may still be among the ``k`` best when reading stops."""
-        n = len(self.ids)
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        weights = query[np.concatenate([up, down])].astype(float)
-        # What the lists give at most and at least; sums of floats may be off by the margin.
-        ends = np.concatenate([self.values[up][:, [-1, 0]], self.values[down][:, [0, -1]]]) * weights[:, None]
-        least, margin = ends[:, 1], 1e-9 * np.abs(ends).max(initial=0) * len(ends)
-        others = self.ids != query_id
-        known, unread = np.zeros(n), np.ones((len(weights), n))
-        start, stop, possible = 0, min(n, max(k + 1, n // 2)), others
-        while len(weights) and start < n and k < n:
-            seen, read = (np.concatenate([lists[up, n - stop:n - start][:, ::-1], lists[down, start:stop]])
-                          for lists in (self.order, self.values))
-            read = read * weights[:, None]
-            known += np.bincount(seen.ravel(), read.ravel(), n)
-            np.put_along_axis(unread, seen, 0, 1)
-            last = read[:, -1]
-            upper, lower = known + np.stack([last, least]) @ unread
-            lower[~others] = -np.inf
-            enough = np.partition(lower, n - k)[n - k] - margin
-            if last.sum() < enough:  # outsiders can't qualify
-                possible = others & (upper >= enough)
-                if possible.sum() <= max(k, n // 8):
-                    break
-            start, stop = stop, min(n, stop + max(1, n // 16))
-        return np.flatnonzero(possible)
-
-    def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors but the query's own; ties go to smaller ids."""
-        left = self.candidates(query_id, query, k)
-        scores = self.vectors[left] @ query
-        best = np.lexsort((self.ids[left], -scores))[:k]
-        return self.ids[left][best], scores[best]
-
-
-def _matrix(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and components of a list of structs."""
-    ids = rows.field("id").to_numpy()
-    return ids, rows.field("v").flatten().to_numpy().reshape(len(ids), -1)
+        """Places of the vectors that may still be among one query's ``k`` best when reading stops."""
+        return np.flatnonzero(self.possible(np.array([query_id]), query[None], k)[0])
 
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Rows of query id, vector id and score: the ``k`` best but the query's own, ties to smaller ids."""
+        found = []
+        for query_id, query, possible in zip(query_ids, queries, self.possible(query_ids, queries, k), strict=True):
+            left = np.flatnonzero(possible)
+            scores = self.vectors[left] @ query
+            best = np.lexsort((self.ids[left], -scores))[:k]
+            found.append(np.column_stack([np.full(len(best), query_id), self.ids[left][best], scores[best]]))
+        return np.concatenate(found)
 
-def _search(k: int):
-    def search(queries: pa.Array, vectors: pa.Array) -> pa.Array:
-        found, block, lists = [], None, None
-        for asking, own in zip(queries, vectors, strict=True):
-            if block is None or own != block:
-                block, lists = own, SortedLists(*_matrix(own.values))
-            rows = []
-            for query_id, query in zip(*_matrix(asking.values), strict=True):
-                for vec_id, score in zip(*lists.top(query_id, query, k), strict=True):
-                    rows.append({"query_id": int(query_id), "vec_id": int(vec_id), "score": int(score)})
-            found.append(rows)
-        return pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("query_id", "vec_id", "score")])))
 
-    return vectorized(search, FOUND)
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and components of rows."""
+    vectors = rows.column("v").combine_chunks().flatten().to_numpy()
+    return rows.column("id").to_numpy(), vectors.reshape(rows.num_rows, -1)
+
 
+def _search(k: int):
+    def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        found = [np.empty((0, 3), np.int64)]
+        if queries.num_rows and vectors.num_rows:
+            lists, (ids, asking) = SortedLists(*_matrix(vectors)), _matrix(queries)
+            for i in range(0, len(ids), TOGETHER):
+                found.append(lists.top(ids[i:i + TOGETHER], asking[i:i + TOGETHER], k))
+        columns = np.concatenate(found).T.copy()
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
-def _blocks(rows: DataFrame, count: int, size: int) -> DataFrame:
-    blocks = max(1, -(-count // size))
-    return (rows.groupBy("dims", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("id", "v")).alias("rows")))
+    return search
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -106,18 +122,24 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     inner product.  A query doesn't find its own id, and only vectors of its length.  Ties
     go to smaller ids; a query with fewer candidates returns them all.  Null vectors and ids take no part.
 
-    Queries and vectors meet in blocks; each pair of blocks returns k rows per query.
+    Both tables are dealt into blocks of about ``BLOCK`` rows.  Each pair of blocks meets in a group of
+    its own, so memory doesn't grow with the tables, and returns k rows per query.
     """
     usable = "id is not null and v is not null and size(v) > 0"
     vectors, queries = (t.where(usable).select("id", "v", F.size("v").alias("dims"))
                         for t in (vectors, queries))
-    n = vectors.count()
-    stored = _blocks(vectors, n, VECTORS)
-    asking = (_blocks(queries, queries.count(), QUERIES)
-              .select("dims", F.col("rows").alias("queries"),
-                      F.explode(F.sequence(F.lit(0), F.lit(max(0, -(-n // VECTORS) - 1)))).alias("block")))
-    found = (asking.join(stored, ["dims", "block"])
-             .select(F.explode(_search(k)("queries", "rows")).alias("f")).select("f.*"))
+    n_vectors, n_queries = (max(1, -(-t.count() // BLOCK)) for t in (vectors, queries))
+
+    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Rows in their own block, once for each block of the other table."""
+        return (rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>")))
+                .groupBy("dims", "vector_block", "query_block"))
+
+    find_package()
+    found = (dealt(queries, "query_block", n_queries, "vector_block", n_vectors)
+             .cogroup(dealt(vectors, "vector_block", n_vectors, "query_block", n_queries))
+             .applyInArrow(_search(k), FOUND))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

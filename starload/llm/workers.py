@@ -17,8 +17,10 @@ def find_package() -> None:
     """Let workers import this package from the folder the driver imported it from.
 
     That is all a local session needs; a cluster gets the package installed or by ``--py-files``.
+    Each worker computes matrix products in one thread, since Spark runs a task per core.
     """
     environment = SparkSession.active().sparkContext.environment
+    environment.setdefault("OMP_NUM_THREADS", "1")
     paths = environment.get("PYTHONPATH", "").split(":")
     if ROOT not in paths:
         environment["PYTHONPATH"] = ":".join(filter(None, [*paths, ROOT]))

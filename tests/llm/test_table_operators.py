@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from starload.llm import top_k
 from starload.llm.components import connected_components
 from starload.llm.mixing import OTHER, fair_cycle, in_mixed_order, mix_sources, whole_weights
 from starload.llm.near_duplicates import REGISTERS, _registers, likeliest_similarity, merge_registers
@@ -111,6 +112,19 @@ def test_reading_sorted_lists_leaves_few_vectors_to_score():
         assert len(left) <= 250 and {*np.argsort(-scores)[:5]} <= {*left}
 
 
+def test_top_k_over_many_blocks_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK", 64)
+    draw = np.random.default_rng(8).integers(-300, 300, (900, 5))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "id long, v array<long>")
+    found = exact_top_k(table, table.where("id % 3 = 0"), 3)
+    # A row that crosses to a task must never hold a whole block.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    rows = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    for q in range(0, 900, 3):
+        scores = sorted((-int(draw[q] @ v), i) for i, v in enumerate(draw) if i != q)
+        assert [rows[q, n] for n in (1, 2, 3)] == [(i, -s) for s, i in scores[:3]]
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.range(5000).selectExpr("id as page_id", "if(id = 9, null, concat('http://h/', id)) as url",
                                          "repeat('ab', cast(id % 700 as int)) as html")
