@@ -52,3 +52,12 @@ def test_batch_candidates_reject_conflicting_ids(spark):
     got = {r["payment_id"]: (r["conflict"], r["n_clean"]) for r in cands.collect()}
     assert got == {1: (False, 2), 2: (True, 2)}
     assert cands.where(F.col("conflict")).select("amount").first()[0] is None
+
+
+def test_payments_are_grouped_after_they_are_dealt_by_id(spark):
+    rows = spark.createDataFrame([], "payment_id bigint, customer_id bigint, staff_id bigint, rental_id bigint, "
+                                     "amount decimal(10,2), payment_date timestamp_ntz, batch_date date")
+    for job in (payments.dedup_payment_feed, payments.batch_candidates):
+        plan = job(rows)._jdf.queryExecution().sparkPlan().toString()
+        above, _ = plan.split("Exchange hashpartitioning(payment_id")
+        assert "SortAggregate" in above and "HashAggregate" not in plan
