@@ -36,6 +36,8 @@ ALL = 1
 MARKS = b".,;:!?"
 #: Triples that a task holds before it counts them together.
 HELD = 1 << 21
+#: Rows that a task hands on at once; Spark holds a whole batch outside its heap.
+SENT = 1 << 15
 COUNTS = "w1 long, w2 long, w3 long, n long, lang string, word string"
 _SCHEMA = pa.schema([(c, pa.int64()) for c in ("w1", "w2", "w3", "n")]
                     + [("lang", pa.string()), ("word", pa.string())])
@@ -65,24 +67,37 @@ def _summed(rows: np.ndarray, keys: int) -> np.ndarray:
 
 def _batch(rows: np.ndarray, names: dict[int, tuple[str, str | None]]) -> pa.RecordBatch:
     """Rows as a batch in which the rows of words have their names."""
-    named = [names[w] if other == ALL else (None, None) for w, other in rows[:, :2].tolist()]
-    langs, words = zip(*named, strict=True) if named else ((), ())
+    named = rows[:, 1] == ALL
+    at = pa.array(np.cumsum(named) - 1, mask=~named)
+    langs, words = zip(*[names[w] for w in rows[named, 0].tolist()], strict=True) if named.any() else ((), ())
     w3 = pa.array(rows[:, 2].copy(), mask=rows[:, 2] == ALL)
     return pa.RecordBatch.from_arrays(
         [pa.array(rows[:, 0].copy()), pa.array(rows[:, 1].copy()), w3, pa.array(rows[:, 3].copy()),
-         pa.array(langs, pa.string()), pa.array(words, pa.string())], schema=_SCHEMA)
+         pa.array(langs, pa.string()).take(at), pa.array(words, pa.string()).take(at)], schema=_SCHEMA)
 
 
-def _part(triples: list[np.ndarray], totals: Counter, names: dict[int, tuple[str, str | None]]) -> pa.RecordBatch:
-    """The counts of one part of the input: distinct triples, the flows of words, and languages."""
+def _part(triples: list[np.ndarray], totals: Counter,
+          names: dict[int, tuple[str, str | None]]) -> Iterator[pa.RecordBatch]:
+    """The counts of one part of the input: distinct triples, the flows of words, and languages.
+
+    Empties ``triples``, so that they are held only once, and hands on ``SENT`` rows at a time.
+    """
     found = np.concatenate(triples)
-    rows = np.ones((len(found), 4), np.int64)
-    rows[:, :3] = found[np.lexsort(found.T[::-1])]
-    rows = _summed(rows, 3)
+    triples.clear()
+    found = found[np.lexsort(found.T[::-1])]
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:, 0] != found[:-1, 0]
+    for k in (1, 2):
+        new[1:] |= found[1:, k] != found[:-1, k]
+    first = np.flatnonzero(new)
+    rows = np.column_stack([found[first], np.diff(first, append=len(found))])
+    del found
     words = _summed(rows, 1)
     words[:, 1:3] = ALL
     whole = np.array([(i, ALL, ALL, n) for i, n in totals.items()], np.int64)
-    return _batch(np.concatenate([rows, words, whole]), names)
+    for counts in (rows, words, whole):
+        for at in range(0, len(counts), SENT):
+            yield _batch(counts[at:at + SENT], names)
 
 
 def count_triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,20 +121,20 @@ def count_triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             held.append(_triples(words, own))
             size += len(own)
             data = words.data.tobytes()
-            for i, at in zip(*(x.tolist() for x in np.unique(own, return_index=True)), strict=True):
-                if i not in names:
-                    start = int(words.start[at])
-                    word = data[start:start + int(words.n_bytes[at])].lower().decode()
-                    names[i] = (known[code[at]], word)
+            places = dict(zip(*(x.tolist() for x in np.unique(own, return_index=True)), strict=True))
+            for i in places.keys() - names.keys():
+                start = int(words.start[at := places[i]])
+                word = data[start:start + int(words.n_bytes[at])].lower().decode()
+                names[i] = (known[code[at]], word)
             for k, n in enumerate(np.bincount(code).tolist()):
                 i = int(seeds[k].view(np.int64))
                 totals[i] += n
                 names[i] = (known[k], None)
             if size >= HELD:
-                yield _part(held, totals, names)
+                yield from _part(held, totals, names)
                 held, totals, names, size = [], Counter(), {}, 0
     if held:
-        yield _part(held, totals, names)
+        yield from _part(held, totals, names)
 
 
 def merge_counts(least: int):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starload.llm import phrases
 from starload.llm.phrases import collocations, passages
@@ -70,6 +72,23 @@ def test_counts_of_parts_add_up(monkeypatch):
     assert whole[0].equals(whole[1]) and len(whole[0]) > 100
 
 
+def test_a_part_takes_little_memory_and_leaves_in_small_batches():
+    words = np.random.default_rng(3).integers(0, 50_000, 200_000)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 100, "text": [
+        " ".join(f"w{x}" for x in own) for own in words.reshape(100, -1)]})
+    sent = [(x.num_rows, pc.sum(x["n"]).as_py()) for x in phrases.count_triples([batch])]
+    assert sum(n for _, n in sent) == 3 * len(words)  # as triples, words and the language
+    assert max(rows for rows, _ in sent) < len(words) / 4
+    triples = [np.random.default_rng(i).integers(2, 50_000, (50_000, 3)) for i in range(4)]
+    names = {int(i): ("en", "w") for i in range(50_000)}
+    tracemalloc.start()
+    for _ in phrases._part(triples, Counter({1: 1}), names):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * len(words)
+
+
 def test_unbranched_paths_are_compacted(spark):
     edges = [(1, 2, 3, 20), (2, 3, 4, 20), (3, 4, 5, 20), (4, 5, 6, 12), (4, 5, 7, 11),  # branches after (4, 5)
              (8, 8, 8, 30),  # closed loops
