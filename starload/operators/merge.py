@@ -43,23 +43,30 @@ class MergeTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by ``rows``, merged by key."""
-        self._write(rows, self._n_buckets(self._stored()), "static")
+        n = self._n_buckets(self._stored())
+        self._write(self._merged(self._in_buckets(rows, n), n), "static")
 
-    def _write(self, rows: DataFrame, n: int, mode: str) -> None:
-        merged = (rows.groupBy(self.key).agg(*self.merge()).withColumn("buckets", F.lit(n))
-                  .withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(n)).cast("int")))
-        # One writer per bucket keeps each bucket folder to one file.
-        (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", mode)
+    def _in_buckets(self, rows: DataFrame, n: int) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(n)).cast("int"))
+
+    def _merged(self, rows: DataFrame, n: int) -> DataFrame:
+        """One row per key.  A single shuffle, by bucket, serves the merge and the write."""
+        return (rows.repartition("bucket").groupBy("bucket", self.key).agg(*self.merge())
+                .withColumn("buckets", F.lit(n)))
+
+    def _write(self, merged: DataFrame, mode: str) -> None:
+        """Write merged rows; each bucket is in one task, which keeps its folder to one file."""
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("bucket").parquet(self.path))
 
     def upsert(self, updates: DataFrame) -> None:
+        """Merge ``updates``, which may hold a key more than once."""
         stored = self._stored()
         n = self._n_buckets(stored)
-        updates = updates.withColumn(
-            "bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(n)).cast("int"))
+        updates = self._in_buckets(updates, n)
         touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
         if not touched:
             return
-        # The buckets are read and rewritten by one job, so the rows are stored first.
+        # The buckets are read and rewritten by one job, so the merged rows are stored first.
         rows = stored.drop("buckets").where(F.col("bucket").isin(touched)).unionByName(updates)
-        self._write(rows.drop("bucket").checkpoint(eager=True), n, "dynamic")
+        self._write(self._merged(rows, n).checkpoint(eager=True), "dynamic")

@@ -40,11 +40,12 @@ def csv_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     if widest is None:
         raise ValueError(f"{path}: no file has a header with {columns}")
 
+    # There is one header per file, so the headers go to the lines, which stay where they were read.
     # Lines of narrower files get empty fields at the end, so that one schema parses them all.
     schema = ", ".join(f"_f{i} string" for i in range(widest)) + ", _corrupt string"
     padded = F.concat("value", F.expr(f"repeat(',', {widest} - size(_titles))"))
     parsed = F.from_csv(padded, schema, {"columnNameOfCorruptRecord": "_corrupt", "escape": '"'})
-    rows = (lines.where(~is_header & (F.trim("value") != "")).join(headers, "_file", "left")
+    rows = (lines.where(~is_header & (F.trim("value") != "")).join(F.broadcast(headers), "_file", "left")
             .withColumn("_row", parsed).withColumn("_fields", F.array(*[f"_row._f{i}" for i in range(widest)])))
 
     def field(name: str) -> Column:

@@ -69,3 +69,13 @@ def test_staging_again_replaces_and_extra_columns_are_ignored(spark, scratch):
     assert first == sorted(stage_csv(spark, lake, f"{scratch}/stage", "payment_feed").collect())
     notes = csv_rows(spark, f"{lake}/payment_feed/batch_date=2026-03-01", ["payment_id", "note"]).collect()
     assert {r["note"] for r in notes} == {'said "hi", left', "x", None}
+
+
+def test_lines_are_not_shuffled_to_meet_their_headers(spark, scratch):
+    lake = _lake(f"{scratch}/lake")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = csv_rows(spark, f"{lake}/payment_feed", ["payment_id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

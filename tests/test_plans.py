@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
 from starload import jobs, spec
+from starload.plans.facts import build_facts
 from starload.plans.quality import validate_feed
 from starload.sources.tables import Sources
 
@@ -42,3 +44,17 @@ def test_batch_filter_reaches_the_scan(spark, small_root):
 def test_scans_read_only_needed_columns(spark, small_root):
     plan = _plan(jobs.idle_inventory(spark, small_root))
     assert "ReadSchema: struct<inventory_id:bigint>" in plan
+
+
+def test_rental_rows_are_shuffled_once_for_the_facts(spark, small_root):
+    src = Sources(spark, small_root)
+    plan = _plan(build_facts(src.payment_feed(), src.rental_feed(), src.inventory(), src.staff()))
+    lines = plan.split("== Initial Plan ==")[-1].splitlines()
+    at = next(i for i, line in enumerate(lines) if "rental_feed.parquet" in line)
+    depth, above = lines[at].index("FileScan"), []  # the steps that the scanned rows go through
+    for line in reversed(lines[:at]):
+        start = re.search(r"\w", line)
+        if start and start.start() < depth:
+            depth = start.start()
+            above.append(line[depth:].split(" ")[0])
+    assert above[:above.index("Window")].count("Exchange") == 1
